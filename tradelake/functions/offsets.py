@@ -18,9 +18,24 @@ def _as_col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _canonical(c: Column) -> Column:
+    """True for the source's fixed-width form ``YYYY-MM-DD HH:MM:SS.fffffff +HH:MM``."""
+    return ((F.length(c) == 34) & (F.substring(c, 20, 1) == ".") & (F.substring(c, 28, 1) == " ")
+            & F.substring(c, 29, 1).isin("+", "-") & (F.substring(c, 32, 1) == ":"))
+
+
 def wall_clock(col: Column | str) -> Column:
-    """The local wall clock of an offset text, truncated to microseconds."""
+    """The local wall clock of an offset text, truncated to microseconds.
+
+    The source's fixed-width form is cut by position; any other layout goes
+    through the general pattern.
+    """
     c = _as_col(col)
+    fast = F.substring(c, 1, 26).try_cast("timestamp_ntz")
+    return F.when(_canonical(c), fast).otherwise(_wall_clock_general(c))
+
+
+def _wall_clock_general(c: Column) -> Column:
     base = F.regexp_extract(c, _OFFSET_TEXT, 1)
     frac = F.regexp_extract(c, _OFFSET_TEXT, 2)
     micro = F.rpad(F.substring(F.concat(frac, F.lit(".")), 2, 6), 6, "0")
@@ -31,6 +46,12 @@ def wall_clock(col: Column | str) -> Column:
 def offset_minutes(col: Column | str) -> Column:
     """The offset from UTC in minutes, east positive."""
     c = _as_col(col)
+    fast_sign = F.when(F.substring(c, 29, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    fast = fast_sign * (F.substring(c, 30, 2).try_cast("int") * 60 + F.substring(c, 33, 2).try_cast("int"))
+    return F.when(_canonical(c), fast).otherwise(_offset_minutes_general(c))
+
+
+def _offset_minutes_general(c: Column) -> Column:
     sign = F.when(F.regexp_extract(c, _OFFSET_TEXT, 3) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.regexp_extract(c, _OFFSET_TEXT, 4).cast("int")
     minutes = F.regexp_extract(c, _OFFSET_TEXT, 5).cast("int")

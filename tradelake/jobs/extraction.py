@@ -23,7 +23,7 @@ from tradelake.plans.marts import orders_delivery, price_list
 from tradelake.session import new_work_dir, read_table
 from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
-from tradelake.sources.lake import ingest_with_lineage, land_raw, read_raw_zone, write_dataset
+from tradelake.sources.lake import ingest_with_lineage, land_raw, read_raw_zone, replace_keyed_rows, write_dataset
 from tradelake.sources.messages import decode_value, publish_messages, read_messages, to_messages
 
 SOURCE_TABLES = ["promos", "deliveries", "materials", "incidents", "order_lines", "promo_products", "supports"]
@@ -179,10 +179,10 @@ def _entity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity audit rows written per run id (a rerun replaces that run's rows)."""
-    path = f"{new_work_dir(spark, 'entity-audit')}/entity_audit"
-    _entity_audit(spark, root).write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select("run_id", "schema_name", "entity_name", "status", "duration_ms", "results")
+    """Entity audit rows, keyed by run id: a run's new rows replace its earlier ones."""
+    store = f"{new_work_dir(spark, 'entity-audit')}/entity_audit"
+    return replace_keyed_rows(spark, store, "entity_audit", _entity_audit(spark, root), "run_id",
+                              audit.ENTITY_AUDIT_SCHEMA)
 
 
 def _run_audit(spark: SparkSession, root: str) -> DataFrame:

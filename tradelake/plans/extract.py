@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,7 @@ class RunSettings:
     deny: str = ""
     keep_days: int = 2
     fmt: str = "CSV"
+    parallel: int = 4
 
 
 def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None], catalog: DataFrame,
@@ -159,12 +161,17 @@ def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None
     entries = manifest.select("schema_name", "table_name", "method").orderBy("schema_name", "table_name").collect()
     store.open_entities(settings.run_id, [(e["schema_name"], e["table_name"]) for e in entries],
                         settings.raw_root, settings.fmt)
-    results = []
-    for e in entries:
+
+    def one(e) -> EntityResult:
         rules = entity_rules(selected, e["schema_name"], e["table_name"])
-        results.append(land_entity(spark, tables(e["table_name"]), rules, e["schema_name"], e["table_name"],
-                                   e["method"], settings.raw_root, settings.load_date, settings.lo, settings.hi,
-                                   settings.fmt))
+        return land_entity(spark, tables(e["table_name"]), rules, e["schema_name"], e["table_name"],
+                           e["method"], settings.raw_root, settings.load_date, settings.lo, settings.hi,
+                           settings.fmt)
+
+    # Entities are independent Spark jobs; submitting them from a few
+    # threads lets small tables share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=max(1, min(settings.parallel, len(entries)))) as pool:
+        results = list(pool.map(one, entries))
     store.close_entities(settings.run_id, results)
     ok = all(r.status == "COMPLETE" for r in results)
     ended = dt.datetime.now(dt.UTC).replace(tzinfo=None)
@@ -282,19 +289,28 @@ def raw_quality_check(spark: SparkSession, landed: dict[str, str], catalog: Data
 # ---------------------------------------------------------------- profile
 
 
-def raw_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def raw_column_profile(df: DataFrame, rsd: float = 0.0125) -> DataFrame:
     """Per column: rows, exact nulls and approximate distinct non-null values.
 
-    One pass over the table computes every column's counts; the single
-    result row is then unpivoted into one row per column.
+    Each row is unpivoted into one (column, value hash) pair per column and
+    the pairs are grouped by column: one pass, a handful of groups, and one
+    HyperLogLog++ sketch per group merged across tasks (many sketches in a
+    single aggregate would make its row buffer, and the generated code,
+    huge). The 64-bit hash keeps each value's own type; nulls stay null.
+    The default ``rsd`` gives 2^13 registers, a standard error of about
+    1.2%, so a 5% error is more than four standard errors away; small
+    counts are exact.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(col, rsd).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                      F.col(f"_n{i}").cast("long").alias("nulls"),
-                      F.col(f"_d{i}").cast("double").alias("approx_distinct")) for i, c in enumerate(df.columns)]
-    return wide.select(F.inline(F.array(*items)))
+    names = df.columns
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("i"),
+                 F.when(F.col(f"`{c}`").isNull(), F.lit(None).cast("long"))
+                 .otherwise(F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+        for i, c in enumerate(names)])
+    long = df.select(F.inline(pairs))
+    prof = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("h").isNull()).alias("nulls"),
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    label = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("i") + 1)
+    return prof.select(label.alias("column_name"), F.col("rows").cast("long"), F.col("nulls").cast("long"),
+                       F.col("approx_distinct").cast("double"))

@@ -253,3 +253,16 @@ def read_current(spark: SparkSession, root: str, name: str, schema: str | Struct
             raise FileNotFoundError(f"nothing published under {root}")
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{root.rstrip('/')}/{version.strip()}/{name}")
+
+
+def replace_keyed_rows(spark: SparkSession, root: str, name: str, rows: DataFrame, key: str,
+                       schema: str | StructType) -> DataFrame:
+    """Publish a new version of a table in which ``rows`` replace all rows of their keys.
+
+    Rows of other keys are kept; the keys' earlier rows are dropped. Returns
+    the new current table.
+    """
+    current = read_current(spark, root, name, schema)
+    kept = current.join(rows.select(key).distinct(), key, "left_anti")
+    publish_versions(spark, root, {name: kept.unionByName(rows)})
+    return read_current(spark, root, name)
