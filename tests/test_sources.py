@@ -94,7 +94,9 @@ def test_versions_switch_atomically(spark, workdir):
     new = replace_keyed_rows(spark, root, "t", spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), "k",
                              "k int, v string")
     assert sorted(new.collect()) == [(1, "a"), (2, "c"), (3, "d")]
-    assert os.path.exists(fs.read_text(spark, f"{root}/_CURRENT") and f"{root}/" + fs.read_text(spark, f"{root}/_CURRENT"))
+    version = fs.read_text(spark, f"{root}/_CURRENT")
+    assert os.path.isdir(f"{root}/{version}/t")
+    assert sorted(read_current(spark, root, "t").collect()) == sorted(new.collect())
 
 
 def test_messages_round_trip(spark, workdir):
