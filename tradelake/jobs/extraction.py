@@ -130,15 +130,19 @@ def run_raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return extract.raw_column_profile(read_table(spark, root, "deliveries"))
 
 
+# Delivery delta windows landed in order; the third lands the first load date again.
+LAND_WINDOWS = [("2024-01-01 00:00:00", "2024-01-15 00:00:00", "2024-01-15"),
+                ("2024-01-15 00:00:00", "2024-02-01 00:00:00", "2024-02-01"),
+                ("2024-01-05 00:00:00", "2024-01-10 00:00:00", "2024-01-15")]
+
+
 def run_land_raw(spark: SparkSession, root: str) -> DataFrame:
     """Three landings of delivery deltas; the third repeats the first load date."""
     work = new_work_dir(spark, "land-raw")
     deliveries = read_table(spark, root, "deliveries")
     rules = catalog.entity_rules(read_table(spark, root, "catalog_columns"), "dbo", "deliveries")
     keep = [r for r in rules if r.name == "STAMP"]
-    for lo, hi, day in (("2024-01-01 00:00:00", "2024-01-15 00:00:00", "2024-01-15"),
-                        ("2024-01-15 00:00:00", "2024-02-01 00:00:00", "2024-02-01"),
-                        ("2024-01-05 00:00:00", "2024-01-10 00:00:00", "2024-01-15")):
+    for lo, hi, day in LAND_WINDOWS:
         rows = extract.extract(deliveries, keep, "DELTA", lo, hi)
         land_raw(rows, f"{work}/raw", day, "dbo", "deliveries", "DELTA")
     schema = deliveries.withColumn("STAMP", stamp_to_utc("STAMP")).schema
@@ -291,3 +295,16 @@ def run_publish_json(spark: SparkSession, root: str) -> DataFrame:
     publish_messages(to_messages(incidents, "incident_id", "incidents"), sink)
     back = read_messages(spark, sink)
     return decode_value(back, spark.createDataFrame([], INCIDENT_SCHEMA).schema)
+
+
+def land_raw_sql() -> str:
+    """DuckDB statement of ``run_land_raw``'s result (for tests)."""
+    from tradelake.plans.current import stamp_sql
+
+    utc = stamp_sql("STAMP")
+    parts = []
+    for lo, hi, day in LAND_WINDOWS[1:]:
+        parts.append(f"SELECT * REPLACE ({utc} AS STAMP), DATE '{day}' AS load_date, 'dbo' AS schema_name, "
+                     f"'deliveries' AS entity, 'DELTA' AS method FROM deliveries "
+                     f"WHERE {utc} BETWEEN TIMESTAMP '{lo}' AND TIMESTAMP '{hi}'")
+    return " UNION ALL ".join(parts)

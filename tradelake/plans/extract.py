@@ -314,3 +314,66 @@ def raw_column_profile(df: DataFrame, rsd: float = 0.0125) -> DataFrame:
     label = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("i") + 1)
     return prof.select(label.alias("column_name"), F.col("rows").cast("long"), F.col("nulls").cast("long"),
                        F.col("approx_distinct").cast("double"))
+
+
+# ---------------------------------------------------------------- test SQL
+
+def _stamp_utc_sql(col: str) -> str:
+    from tradelake.plans.current import stamp_sql
+
+    return stamp_sql(col)
+
+
+# Source counts of the tables with data: (table, full count, count in the stamp window).
+_SOURCE_COUNTS_SQL = f"""
+SELECT 'promos' AS t, (SELECT count(*) FROM promos) AS full_n,
+       (SELECT count(*) FROM promos WHERE {_stamp_utc_sql('STAMP')} BETWEEN TIMESTAMP '{{lo}}' AND TIMESTAMP '{{hi}}') AS delta_n
+UNION ALL SELECT 'deliveries', (SELECT count(*) FROM deliveries),
+       (SELECT count(*) FROM deliveries WHERE {_stamp_utc_sql('STAMP')} BETWEEN TIMESTAMP '{{lo}}' AND TIMESTAMP '{{hi}}')
+UNION ALL SELECT 'materials', (SELECT count(*) FROM materials), NULL
+UNION ALL SELECT 'incidents', (SELECT count(*) FROM incidents), NULL
+UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines), NULL
+UNION ALL SELECT 'promo_products', (SELECT count(*) FROM promo_products), NULL
+UNION ALL SELECT 'supports', (SELECT count(*) FROM supports), NULL
+"""
+
+RAW_UPLOAD_RUN_SQL = f"""
+WITH e AS (SELECT schema_name, table_name,
+                  CASE WHEN bool_or(field_name = 'STAMP') THEN 'DELTA' ELSE 'FULL' END AS method
+           FROM catalog_columns
+           WHERE schema_name IS DISTINCT FROM 'sys' AND (schema_name || '.' || table_name) LIKE '{{allow}}'
+           GROUP BY schema_name, table_name),
+c AS ({_SOURCE_COUNTS_SQL})
+SELECT e.schema_name, e.table_name, e.method,
+       CASE WHEN c.t IS NULL THEN NULL WHEN e.method = 'DELTA' THEN c.delta_n ELSE c.full_n END AS qc_count,
+       coalesce(CASE WHEN e.method = 'DELTA' THEN c.delta_n ELSE c.full_n END, 0) AS rows_landed,
+       CASE WHEN c.t IS NULL THEN 'FAILURE' ELSE 'COMPLETE' END AS status
+FROM e LEFT JOIN c ON c.t = e.table_name
+"""
+
+DELTA_LAND_RECONCILE_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM promos
+           WHERE {_stamp_utc_sql('STAMP')} BETWEEN TIMESTAMP '{{lo}}' AND TIMESTAMP '{{hi}}')
+SELECT 'promos' AS table_name, n AS qc_count, n AS landed_rows, true AS text_clean, true AS passed FROM n
+"""
+
+NIGHTLY_INPUT_COPY_SQL = """
+SELECT 'promos' AS table_name, count(*) AS rows_copied, count(*) AS source_rows, 'COMPLETE' AS status FROM promos
+UNION ALL SELECT 'promo_products', count(*), count(*), 'COMPLETE' FROM promo_products
+UNION ALL SELECT 'supports', count(*), count(*), 'COMPLETE' FROM supports
+UNION ALL SELECT 'incidents', count(*), count(*), 'COMPLETE' FROM incidents
+"""
+
+RAW_QUALITY_CHECK_SQL = f"""
+WITH q AS (
+  SELECT 'deliveries' AS table_name, count(*) AS n, count(*) FILTER (WHERE delivery_id IS NULL OR line_no IS NULL
+         OR shipto_id IS NULL OR product_id IS NULL OR ship_ts IS NULL OR qty IS NULL
+         OR {_stamp_utc_sql('STAMP')} IS NULL) AS nulls FROM deliveries
+  UNION ALL SELECT 'promos', count(*), count(*) FILTER (WHERE promo_id IS NULL OR budget_year IS NULL
+         OR start_ts IS NULL OR {_stamp_utc_sql('STAMP')} IS NULL) FROM promos
+  UNION ALL SELECT 'order_lines', count(*), count(*) FILTER (WHERE order_id IS NULL OR line_no IS NULL
+         OR shipto_id IS NULL OR product_id IS NULL OR order_ts IS NULL OR qty IS NULL) FROM order_lines)
+SELECT table_name, n AS landed_rows, CASE WHEN n > 0 THEN n END AS qc_count, CAST([] AS VARCHAR[]) AS missing_columns,
+       CAST([] AS VARCHAR[]) AS extra_columns, nulls AS null_violations, 0 AS bad_rows, nulls = 0 AS passed
+FROM q
+"""

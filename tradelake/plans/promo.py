@@ -458,3 +458,19 @@ SELECT incident_id, client_id, promo_id, kind, created_ts,
        CASE WHEN processed_ts IS NULL AND created_ts <= TIMESTAMP '{ts}' THEN TIMESTAMP '{ts}' ELSE processed_ts END AS processed_ts
 FROM incidents
 """
+
+SELECTION_IDS_SUBQUERY = f"""
+SELECT DISTINCT p.promo_id FROM ({CURRENT_PROMOS_SUBQUERY}) p
+WHERE p.disabled = 0 AND p.client_id IS NOT NULL AND p.client_id IN (
+  SELECT client_id FROM incidents
+  WHERE created_ts <= TIMESTAMP '{{ts}}' AND (processed_ts IS NULL OR processed_ts > TIMESTAMP '{{ts}}'))
+"""
+
+BLOCKS_AFTER_TWO_RUNS_SQL = f"""
+WITH s1 AS ({SELECTION_IDS_SUBQUERY.replace('{ts}', '{ts1}')}),
+     s2 AS ({SELECTION_IDS_SUBQUERY.replace('{ts}', '{ts2}')})
+SELECT promo_id, '{{h1}}' AS handler_id, TIMESTAMP '{{ts1}}' AS blocked_ts,
+       CASE WHEN {{release}} THEN TIMESTAMP '{{ts3}}' END AS released_ts FROM s1
+UNION ALL
+SELECT promo_id, '{{h2}}', TIMESTAMP '{{ts2}}', CAST(NULL AS TIMESTAMP) FROM s2 WHERE promo_id NOT IN (SELECT promo_id FROM s1)
+"""

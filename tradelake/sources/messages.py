@@ -76,3 +76,7 @@ def decode_value(messages: DataFrame, schema: StructType) -> DataFrame:
             c = json_time(c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return parsed.select("key", *cols)
+
+
+# Incidents published and decoded again: the rows themselves, keyed by their id's JSON text.
+PUBLISH_INCIDENTS_SQL = "SELECT CAST(incident_id AS VARCHAR) AS key, * FROM incidents"
