@@ -139,3 +139,22 @@ def test_scenario_collision_fails_with_no_rows(spark):
     replaced = {(r["promo_id"], r["origin"]): r["disabled"] for r in
                 scenario.replace_scenario(promos, ok.promos, 2024).collect()}
     assert replaced == {(1, "LIVE"): 1, (1_000_001, "LIVE"): 0, (11, "SCENARIO"): 0}
+
+
+def test_nightly_baseline_applies_pending_files_in_order(spark):
+    key = (1, 2, T(2024, 1, 1))
+    rows = [("done.dat", *key, 5.0, 1, T(2024, 1, 1)), ("late.dat", *key, 7.0, 1, T(2024, 1, 2)),
+            ("early.dat", *key, None, 0, T(2024, 3, 1)), ("late.dat", 9, 9, T(2024, 1, 1), 3.0, 1, T(2024, 1, 2)),
+            ("unregistered.dat", *key, 99.0, 1, T(2025, 1, 1))]
+    b = spark.createDataFrame(rows, "file_name string, product_id long, client_id long, week_start timestamp_ntz, "
+                                    "qty double, need_processing int, loaded_ts timestamp_ntz")
+    ledger = spark.createDataFrame([("done.dat", "BASELINE", T(2023, 1, 1), False),
+                                    ("early.dat", "BASELINE", T(2024, 1, 5), True),
+                                    ("late.dat", "BASELINE", T(2024, 1, 6), True)],
+                                   "file_name string, interface_name string, registered_ts timestamp_ntz, pending boolean")
+    final = {(r["product_id"]): (r["qty"], r["file_name"]) for r in baseline.nightly_baseline(b, ledger).collect()}
+    assert final == {1: (7.0, "late.dat"), 9: (3.0, "late.dat")}
+    splits = {(r["file_name"], r["product_id"]): (r["previous_qty"], r["tag"])
+              for r in baseline.nightly_splits(b, ledger).collect()}
+    assert splits == {("early.dat", 1): (5.0, "CHANGED"), ("late.dat", 1): (None, "CHANGED"),
+                      ("late.dat", 9): (None, "NEW")}

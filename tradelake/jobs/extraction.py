@@ -8,9 +8,7 @@ result as a DataFrame.
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.decimals import wide_decimal_text
@@ -18,7 +16,7 @@ from tradelake.functions.offsets import repair_offset_timestamp, stamp_to_utc
 from tradelake.functions.text import strip_newlines
 from tradelake.jobs import params as P
 from tradelake.plans import audit, catalog, extract, ledger
-from tradelake.plans.audit_store import AuditStore
+from tradelake.plans.audit_store import AuditStore, audited_build
 from tradelake.plans.marts import orders_delivery, price_list
 from tradelake.session import new_work_dir, read_table
 from tradelake.sources import fs
@@ -244,34 +242,19 @@ def expire_day_folders(spark: SparkSession, path: str, column: str, as_of: str,
 
 
 def run_audit_outputs(spark: SparkSession, root: str) -> DataFrame:
-    """Output audit of one mart run building orders_delivery and price_list."""
-    import datetime as dt
-
+    """Output audit of one mart run building orders_delivery (Parquet) and price_list (CSV)."""
     work = new_work_dir(spark, "output-audit")
-    builds = [
-        ("orders_delivery", orders_delivery(read_table(spark, root, "order_lines"), read_table(spark, root, "deliveries")),
-         f"{work}/marts/orders_delivery/{P.RUN_DATE}", "PARQUET"),
-        ("price_list", price_list(read_table(spark, root, "conditions")), f"{work}/marts/price_list", "CSV"),
-    ]
-    rows = []
-    for name, df, path, fmt in builds:
-        start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        t0 = time.monotonic()
-        obs = Observation(f"written_{name}")
-        try:
-            write_dataset(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
-            written = int(obs.get["rows"])
-            back = (spark.read.parquet(path) if fmt == "PARQUET" else read_delimited(spark, path, df.schema)).count()
-            status = "COMPLETE" if back == written else "FAILURE"
-        except Exception:  # a failed build is audited, not raised
-            written, status = None, "FAILURE"
-        rows.append(("marts-" + P.RUN_DATE, name, path, fmt, status, written if status == "COMPLETE" else None,
-                     start, int(time.monotonic() - t0)))
-    audit_df = spark.createDataFrame(rows, "run_id string, entity_name string, target_path string, "
-                                           "target_format string, status string, rows_written bigint, "
-                                           "start_ts timestamp_ntz, duration_s bigint")
-    audit_df.write.mode("append").parquet(f"{work}/audit/outputs")
-    return spark.read.parquet(f"{work}/audit/outputs")
+    audit_path = f"{work}/audit/outputs"
+    run_id = "marts-" + P.RUN_DATE
+    od_path = f"{work}/marts/orders_delivery/{P.RUN_DATE}"
+    od = orders_delivery(read_table(spark, root, "order_lines"), read_table(spark, root, "deliveries"))
+    audited_build(spark, run_id, "orders_delivery", od, lambda d: d.write.mode("overwrite").parquet(od_path),
+                  lambda: spark.read.parquet(od_path), od_path, "PARQUET", audit_path)
+    pl_path = f"{work}/marts/price_list"
+    pl = price_list(read_table(spark, root, "conditions"))
+    audited_build(spark, run_id, "price_list", pl, lambda d: write_dataset(d, pl_path, "CSV"),
+                  lambda: read_delimited(spark, pl_path, pl.schema), pl_path, "CSV", audit_path)
+    return spark.read.parquet(audit_path)
 
 
 # ------------------------------------------------------------ ledger

@@ -15,6 +15,7 @@ from tradelake.jobs import params as P
 from tradelake.plans import baseline, marts, promo, scenario
 from tradelake.plans.current import current_deliveries, current_promo_products, current_promos
 from tradelake.plans.ledger import file_events, file_ledger
+from tradelake.plans.audit_store import audited_build
 from tradelake.session import new_work_dir, read_table
 from tradelake.sources import fs
 from tradelake.sources.files import client_snapshot_tasks, fan_out_snapshot
@@ -26,9 +27,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, purpose: str, name: str, df: DataFrame) -> DataFrame:
-    """Fully reload a planning table (a new published version) and read it back."""
+    """Fully reload a planning table (a new published version), audit the build, read it back."""
     root = new_work_dir(spark, purpose)
-    publish_versions(spark, root, {name: df})
+    audited_build(spark, f"{purpose}-{P.RUN_DATE}", name, df, lambda d: publish_versions(spark, root, {name: d}),
+                  lambda: read_current(spark, root, name), root, "PARQUET", f"{root}/_audit/outputs")
     return read_current(spark, root, name)
 
 
@@ -69,8 +71,12 @@ def run_materials_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def run_orders_delivery(spark: SparkSession, root: str) -> DataFrame:
     """The orders and deliveries mart, written as Parquet under a dated folder."""
-    path = f"{new_work_dir(spark, 'orders-delivery')}/orders_delivery/{P.RUN_DATE}"
-    marts.orders_delivery(_t(spark, root, "order_lines"), _t(spark, root, "deliveries")).write.parquet(path)
+    work = new_work_dir(spark, "orders-delivery")
+    path = f"{work}/orders_delivery/{P.RUN_DATE}"
+    mart = marts.orders_delivery(_t(spark, root, "order_lines"), _t(spark, root, "deliveries"))
+    audited_build(spark, f"orders-delivery-{P.RUN_DATE}", "orders_delivery", mart,
+                  lambda d: d.write.mode("overwrite").parquet(path), lambda: spark.read.parquet(path), path,
+                  "PARQUET", f"{work}/audit/outputs")
     return spark.read.parquet(path)
 
 
@@ -147,6 +153,9 @@ def run_baseline_nightly(spark: SparkSession, root: str) -> DataFrame:
     base_in = _t(spark, root, "baseline_in")
     ledger = file_ledger(file_events(bus))
     try:
+        splits = baseline.nightly_splits(base_in, ledger)
+        splits.write.parquet(f"{work}/splits")
+        spark.read.parquet(f"{work}/splits").where(F.col("tag") != "UNCHANGED").write.parquet(f"{work}/staged_changes")
         merged = baseline.nightly_baseline(base_in, ledger)
         pending_files = ledger.where((F.col("interface_name") == "BASELINE") & F.col("pending")).select(
             "file_name", "interface_name")
@@ -341,8 +350,12 @@ def run_merge_scenario(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_replace_scenario(spark: SparkSession, root: str) -> DataFrame:
+    """Soft-delete the affected live data, append the staged rows, publish all tables together."""
     merged = _merged(spark, root)
-    return scenario.replace_scenario(_t(spark, root, "promos"), merged.promos, P.SCENARIO_YEAR)
+    work = new_work_dir(spark, "replace-scenario")
+    return scenario.publish_scenario(spark, f"{work}/live", _t(spark, root, "promos"),
+                                     _t(spark, root, "promo_products"), _t(spark, root, "supports"), merged,
+                                     P.SCENARIO_YEAR)
 
 
 def run_scenario_upload(spark: SparkSession, root: str) -> DataFrame:

@@ -92,3 +92,37 @@ class AuditStore:
         row = row.withColumn("bookmark", F.col("bookmark").cast("timestamp_ntz"))
         publish_versions(self.spark, f"{self.root}/bookmarks",
                          {"bookmarks": state.where(~mine).unionByName(row)})
+
+
+OUTPUT_AUDIT_SCHEMA = ("run_id string, entity_name string, target_path string, target_format string, status string, "
+                       "rows_written bigint, start_ts timestamp_ntz, duration_s bigint")
+
+
+def audited_build(spark: SparkSession, run_id: str, entity: str, df: DataFrame, write, read_back,
+                  target_path: str, target_format: str, audit_path: str) -> tuple:
+    """Build one dataset and append its output audit row.
+
+    ``write(df)`` writes the dataset and ``read_back()`` returns what was
+    written. The rows written are counted while writing (an observed metric,
+    no second pass); the build is COMPLETE when the dataset reads back with
+    that many rows. Returns the audit row.
+    """
+    import time
+
+    from pyspark.sql import Observation
+
+    start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    t0 = time.monotonic()
+    obs = Observation(f"rows_{entity}_{abs(hash((run_id, target_path))) % 10**8}")
+    try:
+        write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        written = int(obs.get["rows"])
+        status = "COMPLETE" if read_back().count() == written else "FAILURE"
+    except Exception:  # a failed build is audited as FAILURE, then raised
+        row = (run_id, entity, target_path, target_format, "FAILURE", None, start, int(time.monotonic() - t0))
+        spark.createDataFrame([row], OUTPUT_AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+        raise
+    row = (run_id, entity, target_path, target_format, status, written if status == "COMPLETE" else None, start,
+           int(time.monotonic() - t0))
+    spark.createDataFrame([row], OUTPUT_AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+    return row

@@ -202,3 +202,31 @@ SELECT product_id, client_id, week_start, qty, need_processing, file_name, loade
     CASE WHEN pending THEN file_name END DESC NULLS LAST,
     loaded_ts DESC, file_name DESC, qty DESC NULLS LAST, need_processing DESC) AS rn FROM r) WHERE rn = 1
 """
+
+
+def nightly_splits(baseline_in: DataFrame, ledger: DataFrame, interface: str = "BASELINE") -> DataFrame:
+    """Each pending file's rows tagged NEW, CHANGED or UNCHANGED as the night applies them.
+
+    A file's row is compared with the key's baseline just before that file:
+    the latest row of the done files, or of the pending files applied
+    earlier. Per key the steps are few (one per file holding the key), so
+    a window over the key orders them.
+    """
+    from pyspark.sql import Window
+
+    files = ledger.where(F.col("interface_name") == interface).select("file_name", "registered_ts", "pending")
+    rows = baseline_in.select(*BASELINE_COLUMNS).join(broadcast_if_small(files), "file_name")
+    per_file = latest_per_key(rows, [*BASELINE_KEY, "file_name"], baseline_order())
+    start = latest_per_key(per_file.where(~F.col("pending")), BASELINE_KEY, baseline_order())
+    steps = start.unionByName(per_file.where(F.col("pending"))).withColumn(
+        "_step", F.struct(F.col("pending").cast("int").alias("p"),
+                          F.when(F.col("pending"), F.col("registered_ts")).alias("r"),
+                          F.when(F.col("pending"), F.col("file_name")).alias("f")))
+    w = Window.partitionBy(*BASELINE_KEY).orderBy("_step")
+    steps = steps.withColumn("previous_qty", F.lag("qty").over(w)).withColumn(
+        "_seen", F.lag(F.lit(1)).over(w).isNotNull())
+    tag = (F.when(~F.col("_seen"), F.lit("NEW"))
+           .when(F.col("qty").eqNullSafe(F.col("previous_qty")), F.lit("UNCHANGED")).otherwise(F.lit("CHANGED")))
+    return steps.where(F.col("pending")).select("file_name", *BASELINE_KEY, "qty",
+                                                F.when(F.col("_seen"), F.col("previous_qty")).alias("previous_qty"),
+                                                tag.alias("tag"))

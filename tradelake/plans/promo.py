@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import brand_key
+from tradelake.operators.joins import broadcast_if_small
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import (
     active_pairs,
@@ -43,8 +44,9 @@ def select_for_recalculation(promos: DataFrame, incidents: DataFrame, ts: str) -
         incidents.where((F.col("created_ts") <= at) & (F.col("processed_ts").isNull() | (F.col("processed_ts") > at)))
         .groupBy("client_id").agg(F.count_distinct("incident_id").alias("n_incidents"))
     )
-    return active_promos(promos).select("promo_id", "client_id").join(open_incidents, "client_id").select(
-        "promo_id", "client_id", "n_incidents")
+    # One row per client: a dimension-sized side, broadcast once its size is proven.
+    return active_promos(promos).select("promo_id", "client_id").join(
+        broadcast_if_small(open_incidents), "client_id").select("promo_id", "client_id", "n_incidents")
 
 
 def block_promos(blocks: DataFrame, selection: DataFrame, handler_id: str, ts: str) -> DataFrame:
@@ -83,7 +85,7 @@ def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materia
         lo = F.greatest(F.col("size_min"), F.lit(bounds["lo"]))
         hi = F.least(F.col("size_max"), F.lit(bounds["hi"]))
         sizes = promo.where(lo <= hi).select("promo_id", "bkey", F.explode(F.sequence(lo, hi)).alias("size"))
-    resolved = sizes.join(products, ["bkey", "size"]).select("promo_id", "product_id").distinct()
+    resolved = sizes.join(broadcast_if_small(products), ["bkey", "size"]).select("promo_id", "product_id").distinct()
     existing = (current_promo_products(promo_products).where(F.col("disabled") == 0)
                 .select("promo_id", "product_id", F.lit(True).alias("_existing")))
     return resolved.join(existing, ["promo_id", "product_id"], "left").select(
@@ -199,10 +201,12 @@ def apply_rates(promos: DataFrame, conditions: DataFrame) -> DataFrame:
         F.col("kind").alias("_kind"), F.col("budget_year").alias("_year"), F.col("client_id").alias("_client"),
         "valid_from", "loaded_ts", "cond_id", "value")
     on_time = F.col("valid_from") <= F.col("start_ts")
-    own = wanted.join(rates.where(F.col("_client").isNotNull()),
+    # Rate conditions are a small dimension; broadcasting them keeps the low-cardinality
+    # (kind, year) key of the default rates from gathering a year's promotions in one task.
+    own = wanted.join(broadcast_if_small(rates.where(F.col("_client").isNotNull())),
                       (F.col("kind") == F.col("_kind")) & (F.col("budget_year") == F.col("_year"))
                       & (F.col("client_id") == F.col("_client")) & on_time)
-    default = wanted.join(rates.where(F.col("_client").isNull()),
+    default = wanted.join(broadcast_if_small(rates.where(F.col("_client").isNull())),
                           (F.col("kind") == F.col("_kind")) & (F.col("budget_year") == F.col("_year")) & on_time)
     own_best = _best_candidate(own).withColumnRenamed("rate", "_own")
     default_best = _best_candidate(default).withColumnRenamed("rate", "_default")
