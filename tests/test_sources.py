@@ -110,3 +110,11 @@ def test_messages_round_trip(spark, workdir):
     publish_messages(msgs, f"{workdir}/sink", batch_id="b1")
     back = decode_value(read_messages(spark, f"{workdir}/sink"), df.schema)
     assert sorted(back.drop("key").collect()) == sorted(df.collect())
+
+
+def test_landing_layouts():
+    from tradelake.sources.lake import landing_path
+
+    assert landing_path("/r/", "2024-01-01", "dbo", "t", "FULL") == "/r/2024-01-01/dbo/t/FULL"
+    assert landing_path("/r", "2024-01-01", "dbo", "t", "FULL", "current") == "/r/t"
+    assert landing_path("/r", "2024-01-01", "dbo", "t", "FULL", "flat") == "/r/dbo.t"

@@ -271,6 +271,17 @@ def run_promo_totals(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "promo-totals", "promo_totals", _totals(spark, root))
 
 
+def run_promo_roi(spark: SparkSession, root: str) -> DataFrame:
+    """Return per active promotion, from the published totals."""
+    return promo.promo_roi(run_promo_totals(spark, root))
+
+
+def run_baseline_file_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Each pending baseline file's rows tagged against the baseline just before it is applied."""
+    ledger = file_ledger(file_events(_t(spark, root, "bus_messages")))
+    return baseline.nightly_splits(_t(spark, root, "baseline_in"), ledger)
+
+
 def run_daily_difference(spark: SparkSession, root: str) -> DataFrame:
     """Changed pairs of the day; the day's values are kept as the next day's previous."""
     pp = _t(spark, root, "promo_products")

@@ -230,3 +230,26 @@ def nightly_splits(baseline_in: DataFrame, ledger: DataFrame, interface: str = "
     return steps.where(F.col("pending")).select("file_name", *BASELINE_KEY, "qty",
                                                 F.when(F.col("_seen"), F.col("previous_qty")).alias("previous_qty"),
                                                 tag.alias("tag"))
+
+
+def nightly_splits_sql(ledger_sql: str) -> str:
+    """DuckDB statement of ``nightly_splits`` over a ledger query (for tests)."""
+    return f"""
+WITH l AS ({ledger_sql}),
+f AS (SELECT file_name, registered_ts, pending FROM l WHERE interface_name = 'BASELINE'),
+r AS (SELECT b.product_id, b.client_id, b.week_start, b.qty, b.need_processing, b.file_name, b.loaded_ts,
+             f.pending, f.registered_ts FROM baseline_in b JOIN f USING (file_name)),
+pf AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id, client_id, week_start, file_name
+         ORDER BY loaded_ts DESC, file_name DESC, qty DESC NULLS LAST, need_processing DESC) AS rn FROM r) WHERE rn = 1),
+st AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id, client_id, week_start
+         ORDER BY loaded_ts DESC, file_name DESC, qty DESC NULLS LAST, need_processing DESC) AS rn
+       FROM pf WHERE NOT pending) WHERE rn = 1),
+steps AS (SELECT * FROM st UNION ALL SELECT * FROM pf WHERE pending),
+seq AS (SELECT *, lag(qty) OVER w AS prev, lag(1) OVER w IS NOT NULL AS seen FROM steps
+        WINDOW w AS (PARTITION BY product_id, client_id, week_start
+                     ORDER BY CAST(pending AS INTEGER), CASE WHEN pending THEN registered_ts END NULLS FIRST,
+                              CASE WHEN pending THEN file_name END NULLS FIRST))
+SELECT file_name, product_id, client_id, week_start, qty, CASE WHEN seen THEN prev END AS previous_qty,
+       CASE WHEN NOT seen THEN 'NEW' WHEN qty IS NOT DISTINCT FROM prev THEN 'UNCHANGED' ELSE 'CHANGED' END AS tag
+FROM seq WHERE pending
+"""

@@ -237,6 +237,21 @@ def promo_totals(promos: DataFrame, plan: DataFrame, actual: DataFrame, support:
     return out.select("promo_id", "client_id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols])
 
 
+def promo_roi(totals: DataFrame) -> DataFrame:
+    """Return of each active promotion: planned incremental value per unit of support cost.
+
+    ``roi`` is null when the promotion carries no support cost; ``actual_roi``
+    values the actual increment at the planned value per unit.
+    """
+    unit_value = F.when(F.col("plan_incremental_qty") != 0,
+                        F.col("plan_incremental_value") / F.col("plan_incremental_qty"))
+    actual_value = F.col("actual_incremental_qty") * unit_value
+    cost = F.when(F.col("support_cost") != 0, F.col("support_cost"))
+    return totals.select("promo_id", "client_id", "plan_incremental_value", "support_cost",
+                         (F.col("plan_incremental_value") / cost).alias("roi"),
+                         actual_value.alias("actual_incremental_value"), (actual_value / cost).alias("actual_roi"))
+
+
 # ------------------------------------------------------------- difference
 
 
@@ -457,6 +472,15 @@ SELECT promo_id, product_id, coalesce(c, 0.0) AS current_qty, coalesce(p, 0.0) A
 FROM v WHERE coalesce(c, 0.0) <> coalesce(p, 0.0)
 """
 
+PROMO_ROI_SQL = f"""
+WITH t AS ({PROMO_TOTALS_SQL})
+SELECT promo_id, client_id, plan_incremental_value, support_cost,
+       plan_incremental_value / nullif(support_cost, 0) AS roi,
+       actual_incremental_qty * (plan_incremental_value / nullif(plan_incremental_qty, 0)) AS actual_incremental_value,
+       actual_incremental_qty * (plan_incremental_value / nullif(plan_incremental_qty, 0)) / nullif(support_cost, 0) AS actual_roi
+FROM t
+"""
+
 CLOSE_INCIDENTS_SQL = """
 SELECT incident_id, client_id, promo_id, kind, created_ts,
        CASE WHEN processed_ts IS NULL AND created_ts <= TIMESTAMP '{ts}' THEN TIMESTAMP '{ts}' ELSE processed_ts END AS processed_ts

@@ -48,19 +48,35 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "PARQUET",
 # ----------------------------------------------------------------- landing
 
 
-def landing_path(root: str, load_date: str, schema_name: str, entity: str, method: str) -> str:
-    """``root/load_date/schema/entity/method``: one folder per landed extract."""
-    return f"{root.rstrip('/')}/{load_date}/{schema_name}/{entity}/{method}"
+LAYOUTS = ("dated", "current", "flat")
+
+
+def landing_path(root: str, load_date: str, schema_name: str, entity: str, method: str,
+                 layout: str = "dated") -> str:
+    """The folder of one landed extract.
+
+    ``dated``: ``root/load_date/schema/entity/method``, one folder per load;
+    ``current``: ``root/entity``, the current copy of each entity;
+    ``flat``: ``root/schema.entity``.
+    """
+    root = root.rstrip("/")
+    if layout == "dated":
+        return f"{root}/{load_date}/{schema_name}/{entity}/{method}"
+    if layout == "current":
+        return f"{root}/{entity}"
+    if layout == "flat":
+        return f"{root}/{schema_name}.{entity}"
+    raise ValueError(f"unknown layout {layout!r}; use one of {LAYOUTS}")
 
 
 def land_raw(df: DataFrame, root: str, load_date: str, schema_name: str, entity: str, method: str,
-             fmt: str = "CSV") -> str:
+             fmt: str = "CSV", layout: str = "dated") -> str:
     """Land one extract under its own folder; a rerun replaces that folder only.
 
     Overwriting the extract's own path (not a dynamic partition overwrite)
     also replaces the old rows when the new extract is empty.
     """
-    path = landing_path(root, load_date, schema_name, entity, method)
+    path = landing_path(root, load_date, schema_name, entity, method, layout)
     write_dataset(df, path, fmt)
     return path
 
