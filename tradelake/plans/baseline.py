@@ -51,7 +51,7 @@ def derive_baselines(baseline: DataFrame, materials: DataFrame, coefficients: Da
     flagged = baseline.where(F.col("need_processing") == 1)
     cat = materials.select("product_id", "category").dropDuplicates(["product_id"])
     j = (flagged.join(broadcast_if_small(cat), "product_id", "left")
-         .join(F.broadcast(coefficients), "category", "left"))
+         .join(broadcast_if_small(coefficients), "category", "left"))
     sell_in = F.col("qty") * F.coalesce("k_in", F.lit(1.0))
     return j.select("product_id", "client_id", "week_start", "qty", sell_in.alias("sell_in_qty"),
                     (sell_in * F.coalesce("k_out", F.lit(1.0))).alias("sell_out_qty"),
