@@ -8,7 +8,7 @@ state of the change-recorded tables (``tradelake.plans.current``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import brand_key
@@ -172,11 +172,12 @@ def allocate_support(supports: DataFrame, promos: DataFrame, promo_products: Dat
     weights = (current_promo_products(promo_products).where(F.col("disabled") == 0)
                .groupBy("promo_id").agg(F.sum(F.coalesce("plan_qty", F.lit(0.0))).alias("weight")))
     links = links.join(weights, "promo_id", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-    w = Window.partitionBy("support_id")
-    total = F.sum("weight").over(w)
-    n = F.count(F.lit(1)).over(w)
+    # Totals per support are combined map-side and joined back, so a support linked to a
+    # large share of the promotions is a skewed join key AQE can split, not one window task.
+    totals = links.groupBy("support_id").agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    total, n = F.col("_total"), F.col("_n")
     allocated = F.when(total != 0, F.col("cost") * F.col("weight") / total).otherwise(F.col("cost") / n)
-    return links.select("support_id", "promo_id", "weight", allocated.alias("allocated"))
+    return links.join(totals, "support_id").select("support_id", "promo_id", "weight", allocated.alias("allocated"))
 
 
 # ------------------------------------------------------------- rates
