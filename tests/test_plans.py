@@ -119,6 +119,31 @@ def test_support_allocations_add_up(spark):
     assert got == {(100, 1): 75.0, (100, 2): 25.0}
 
 
+def test_rates_pick_the_latest_valid_condition_client_first(spark):
+    promos = spark.createDataFrame([(p, None, c, 2024, T(2024, 3, 1), T(2024, 4, 1), "B", 1, 5, 10.0, 0, "n", None,
+                                     "2024-01-01 00:00:00.0000000 +00:00") for p, c in ((1, 9), (2, 8))],
+                                   "promo_id long, scenario_id long, client_id long, budget_year int, start_ts timestamp_ntz, "
+                                   "end_ts timestamp_ntz, brand string, size_min int, size_max int, uplift_pct double, "
+                                   "disabled int, name string, created_at string, STAMP string")
+    rows = [
+        (1, "COGS", None, 9, 2024, T(2024, 1, 1), 0.1, T(2024, 1, 1)),
+        (2, "COGS", None, 9, 2024, T(2024, 2, 1), 0.2, T(2024, 1, 1)),   # same start as 3, loaded earlier
+        (3, "COGS", None, 9, 2024, T(2024, 2, 1), 0.3, T(2024, 1, 5)),
+        (4, "COGS", None, 9, 2024, T(2024, 3, 2), 0.4, T(2024, 1, 9)),   # starts after the promotion
+        (5, "COGS", None, 9, 2024, None, 0.5, T(2024, 1, 9)),            # no start: never valid
+        (6, "COGS", None, None, 2024, T(2024, 1, 1), 0.6, T(2024, 1, 1)),  # default
+        (7, "TI", None, None, 2024, T(2024, 1, 1), 0.7, T(2024, 1, 1)),
+        (8, "TI", None, None, 2024, T(2024, 2, 1), None, T(2024, 1, 1)),   # no value: ignored
+        (9, "RA", None, None, 2023, T(2023, 1, 1), 0.9, T(2023, 1, 1)),    # other budget year
+    ]
+    cond = spark.createDataFrame(rows, "cond_id long, kind string, product_id long, client_id long, budget_year int, "
+                                       "valid_from timestamp_ntz, value double, loaded_ts timestamp_ntz")
+    got = {(r["promo_id"], r["kind"]): (r["rate"], r["source"]) for r in promo.apply_rates(promos, cond).collect()}
+    assert got == {(1, "COGS"): (0.3, "CLIENT"), (1, "TI"): (0.7, "DEFAULT"), (1, "RA"): (None, None),
+                   (1, "SHOPPER"): (None, None), (2, "COGS"): (0.6, "DEFAULT"), (2, "TI"): (0.7, "DEFAULT"),
+                   (2, "RA"): (None, None), (2, "SHOPPER"): (None, None)}
+
+
 def test_scenario_collision_fails_with_no_rows(spark):
     schema = ("promo_id long, scenario_id long, client_id long, budget_year int, start_ts timestamp_ntz, "
               "end_ts timestamp_ntz, brand string, size_min int, size_max int, uplift_pct double, disabled int, "

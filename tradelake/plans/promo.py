@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.text import brand_key
+from tradelake.operators.intervals import in_interval, validity_intervals
 from tradelake.operators.joins import broadcast_if_small
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import (
@@ -183,36 +184,37 @@ def allocate_support(supports: DataFrame, promos: DataFrame, promo_products: Dat
 # ------------------------------------------------------------- rates
 
 
-def _best_candidate(candidates: DataFrame) -> DataFrame:
-    best = F.max(F.struct(F.col("valid_from"), F.col("loaded_ts"), F.col("cond_id"), F.col("value")))
-    return candidates.groupBy("promo_id", "kind").agg(best.alias("_best")).select(
-        "promo_id", "kind", F.col("_best.value").alias("rate"))
-
-
 def apply_rates(promos: DataFrame, conditions: DataFrame) -> DataFrame:
     """Per active promotion and rate kind, the rate valid on its start date.
 
     A rate of the promotion's client wins over the default; among those,
-    the greatest valid_from, then loaded_ts, then cond_id.
+    the greatest valid_from, then loaded_ts, then cond_id. The rates become
+    validity intervals per (kind, year, client), so each promotion matches
+    at most one interval of its own and one default: no candidate pairs.
     """
     p = active_promos(promos).select("promo_id", "client_id", "budget_year", "start_ts")
     wanted = p.select("promo_id", "client_id", "budget_year", "start_ts",
                       F.explode(F.array(*[F.lit(k) for k in RATE_KINDS])).alias("kind"))
-    rates = conditions.where(F.col("kind").isin(RATE_KINDS) & F.col("value").isNotNull()).select(
+    rates = conditions.where(F.col("kind").isin(RATE_KINDS) & F.col("value").isNotNull())
+    intervals = validity_intervals(rates, ["kind", "budget_year", "client_id"], "valid_from", [
+        F.col("loaded_ts").desc_nulls_last(), F.col("cond_id").desc_nulls_last(), F.col("value").desc_nulls_last()])
+    own = intervals.where(F.col("client_id").isNotNull()).select(
         F.col("kind").alias("_kind"), F.col("budget_year").alias("_year"), F.col("client_id").alias("_client"),
-        "valid_from", "loaded_ts", "cond_id", "value")
-    on_time = F.col("valid_from") <= F.col("start_ts")
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), F.col("value").alias("_own"))
+    default = intervals.where(F.col("client_id").isNull()).select(
+        F.col("kind").alias("_dkind"), F.col("budget_year").alias("_dyear"),
+        F.col("valid_from").alias("_dfrom"), F.col("valid_to").alias("_dto"), F.col("value").alias("_default"))
+    start = F.col("start_ts")
     # Rate conditions are a small dimension; broadcasting them keeps the low-cardinality
     # (kind, year) key of the default rates from gathering a year's promotions in one task.
-    own = wanted.join(broadcast_if_small(rates.where(F.col("_client").isNotNull())),
+    # Past the size bound the joins shuffle, and AQE splits a skewed key of the promotions.
+    out = wanted.join(broadcast_if_small(own),
                       (F.col("kind") == F.col("_kind")) & (F.col("budget_year") == F.col("_year"))
-                      & (F.col("client_id") == F.col("_client")) & on_time)
-    default = wanted.join(broadcast_if_small(rates.where(F.col("_client").isNull())),
-                          (F.col("kind") == F.col("_kind")) & (F.col("budget_year") == F.col("_year")) & on_time)
-    own_best = _best_candidate(own).withColumnRenamed("rate", "_own")
-    default_best = _best_candidate(default).withColumnRenamed("rate", "_default")
-    out = (wanted.select("promo_id", "kind").join(own_best, ["promo_id", "kind"], "left")
-           .join(default_best, ["promo_id", "kind"], "left"))
+                      & (F.col("client_id") == F.col("_client")) & in_interval(start, F.col("_from"), F.col("_to")),
+                      "left")
+    out = out.join(broadcast_if_small(default),
+                   (F.col("kind") == F.col("_dkind")) & (F.col("budget_year") == F.col("_dyear"))
+                   & in_interval(start, F.col("_dfrom"), F.col("_dto")), "left")
     return out.select(
         "promo_id", "kind",
         F.when(F.col("_own").isNotNull(), F.col("_own")).otherwise(F.col("_default")).alias("rate"),
