@@ -67,21 +67,60 @@ def run_strip_newlines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ship_to_nodes").select("node_id", strip_newlines("name").alias("name"))
 
 
+STRIP_NEWLINES_SQL = "SELECT node_id, replace(replace(name, chr(13), ''), chr(10), '') AS name FROM ship_to_nodes"
+
+
 def run_wide_decimal_text(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "deliveries").select(
         "delivery_id", "line_no", "STAMP", wide_decimal_text("value").alias("value_text"))
 
 
+# DuckDB renders a decimal(38,10) with its full scale and no exponent.
+WIDE_DECIMAL_TEXT_SQL = "SELECT delivery_id, line_no, STAMP, CAST(value AS VARCHAR) AS value_text FROM deliveries"
+
+
 def run_repair_offset_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return (read_table(spark, root, "promos").select("created_at").distinct()
             .select("created_at", repair_offset_timestamp("created_at").alias("repaired")))
 
 
+def _offset_parts_sql(col: str) -> str:
+    """DuckDB struct of an offset text's parts: wall clock text, sign and offset minutes (for test SQL)."""
+    pattern = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?\s*([+-])(\d{2}):?(\d{2})\s*$"
+    m = f"regexp_extract({col}, '{pattern}', ['d', 't', 'f', 'sign', 'oh', 'om'])"
+    return f"""(SELECT {{
+        'wall': CASE WHEN x.d <> '' THEN x.d || ' ' || x.t || '.' || rpad(substr(x.f || '.', 2, 6), 6, '0') END,
+        'minutes': CASE WHEN x.d <> '' THEN (CASE WHEN x.sign = '-' THEN -1 ELSE 1 END)
+                                            * (CAST(x.oh AS INTEGER) * 60 + CAST(x.om AS INTEGER)) END}}
+        FROM (SELECT UNNEST({m})) x)"""
+
+
+REPAIR_OFFSET_TIMESTAMP_SQL = f"""
+WITH t AS (SELECT DISTINCT created_at FROM promos),
+p AS (SELECT created_at, {_offset_parts_sql('created_at')} AS o FROM t),
+w AS (SELECT created_at, o.minutes AS minutes, TRY_CAST(o.wall AS TIMESTAMP) AS wall,
+             CASE WHEN substr(o.wall, 6, 5) = '02-29' THEN '1900-02-28' || substr(o.wall, 11)
+                  ELSE '1900' || substr(o.wall, 5) END AS wall_1900 FROM p)
+SELECT created_at,
+       CASE WHEN year(wall) < 1900 THEN CAST(wall_1900 AS TIMESTAMP) - CASE WHEN minutes < 0 THEN INTERVAL 3 HOUR
+                                                                             ELSE INTERVAL 0 HOUR END
+            WHEN minutes < 0 THEN wall - INTERVAL 3 HOUR
+            ELSE wall - minutes * INTERVAL 1 MINUTE END AS repaired
+FROM w
+"""
+
+
 def run_stamp_to_utc(spark: SparkSession, root: str) -> DataFrame:
     return (read_table(spark, root, "deliveries").select("STAMP").distinct()
             .select("STAMP", stamp_to_utc("STAMP").alias("stamp_utc")))
 
 
+STAMP_TO_UTC_SQL = f"""
+WITH p AS (SELECT STAMP, {_offset_parts_sql('STAMP')} AS o FROM (SELECT DISTINCT STAMP FROM deliveries))
+SELECT STAMP, TRY_CAST(o.wall AS TIMESTAMP) - o.minutes * INTERVAL 1 MINUTE AS stamp_utc FROM p
+"""
+
+
 # ------------------------------------------------------------ extraction
 
 
