@@ -63,6 +63,14 @@ def run_normalize_columns(spark: SparkSession, root: str) -> DataFrame:
     return catalog.normalize_columns(read_table(spark, root, "materials"), rules)
 
 
+# The catalog types dbo.materials' brand and name as nvarchar; every other column passes unchanged.
+NORMALIZE_COLUMNS_SQL = """
+SELECT product_id, ean, replace(replace(brand, chr(13), ''), chr(10), '') AS brand, size, category,
+       replace(replace(name, chr(13), ''), chr(10), '') AS name, disabled, created_ts
+FROM materials
+"""
+
+
 def run_strip_newlines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ship_to_nodes").select("node_id", strip_newlines("name").alias("name"))
 
