@@ -70,22 +70,20 @@ def unblock_promos(blocks: DataFrame, handler_id: str, ts: str) -> DataFrame:
 def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materials: DataFrame) -> DataFrame:
     """Products covered by each active promotion's brand and size rule.
 
-    The size range is expanded into single sizes (clipped to the sizes that
-    exist), so the join key is (brand, size) rather than brand alone, and no
-    brand's promotions and products meet in one task.
+    Each promotion's size range is expanded into the sizes its brand has
+    (one row per brand lists them, combined map-side), so the join key is
+    (brand, size) rather than brand alone: a popular brand's promotions and
+    products never meet in one task, and no size without products is made.
     """
     products = (materials.where((F.col("disabled") == 0) & F.col("size").isNotNull())
                 .select("product_id", brand_key("brand").alias("bkey"), "size")
                 .where(F.col("bkey").isNotNull()))
-    bounds = products.agg(F.min("size").alias("lo"), F.max("size").alias("hi")).first()
+    brand_sizes = products.groupBy("bkey").agg(F.array_sort(F.collect_set("size")).alias("_sizes"))
     promo = (active_promos(promos).select("promo_id", brand_key("brand").alias("bkey"), "size_min", "size_max")
              .where(F.col("bkey").isNotNull() & F.col("size_min").isNotNull() & F.col("size_max").isNotNull()))
-    if bounds is None or bounds["lo"] is None:
-        sizes = promo.select("promo_id", "bkey", F.lit(None).cast("int").alias("size")).where(F.lit(False))
-    else:
-        lo = F.greatest(F.col("size_min"), F.lit(bounds["lo"]))
-        hi = F.least(F.col("size_max"), F.lit(bounds["hi"]))
-        sizes = promo.where(lo <= hi).select("promo_id", "bkey", F.explode(F.sequence(lo, hi)).alias("size"))
+    in_range = F.filter("_sizes", lambda x: (x >= F.col("size_min")) & (x <= F.col("size_max")))
+    sizes = promo.join(broadcast_if_small(brand_sizes), "bkey").select(
+        "promo_id", "bkey", F.explode(in_range).alias("size"))
     resolved = sizes.join(broadcast_if_small(products), ["bkey", "size"]).select("promo_id", "product_id").distinct()
     existing = (current_promo_products(promo_products).where(F.col("disabled") == 0)
                 .select("promo_id", "product_id", F.lit(True).alias("_existing")))
