@@ -125,18 +125,19 @@ def promo_actuals(promos: DataFrame, promo_products: DataFrame, deliveries: Data
                   ship_to_nodes: DataFrame) -> DataFrame:
     """Actual shipped volume and value of each active pair within its dates.
 
-    Deliveries are first reduced to one row per (client, product, day), so
-    the range join with the pairs meets days, not delivery lines.
+    Deliveries are first reduced to one row per (client, product, day), and
+    each pair is expanded into the days of its own period, so the join is an
+    equi-join on (client, product, day): every match is a hit, and a long
+    delivery history adds no candidate rows to a short promotion.
     """
     pairs = active_pairs(promos, promo_products)
     daily = (deliveries_with_client(deliveries, ship_to_nodes).where(F.col("client_id").isNotNull())
              .groupBy("client_id", "product_id", F.to_date("ship_ts").alias("_day"))
              .agg(F.sum("qty").alias("_qty"), F.sum("value").alias("_value")))
-    hits = pairs.join(
-        daily,
-        (pairs["product_id"] == daily["product_id"]) & (pairs["client_id"] == daily["client_id"])
-        & (F.col("_day") >= F.to_date(pairs["start_ts"])) & (F.col("_day") <= F.to_date(pairs["end_ts"])),
-    ).groupBy(pairs["promo_id"], pairs["product_id"]).agg(
+    first, last = F.to_date("start_ts"), F.to_date("end_ts")
+    period_days = pairs.where(first <= last).select(
+        "promo_id", "product_id", "client_id", F.explode(F.sequence(first, last)).alias("_day"))
+    hits = period_days.join(daily, ["client_id", "product_id", "_day"]).groupBy("promo_id", "product_id").agg(
         F.sum("_qty").alias("_qty"), F.sum("_value").alias("_value"))
     return pairs.select("promo_id", "product_id").join(hits, ["promo_id", "product_id"], "left").select(
         "promo_id", "product_id", F.coalesce("_qty", F.lit(0.0)).alias("actual_qty"),
