@@ -104,12 +104,14 @@ def plan_parameters(promos: DataFrame, promo_products: DataFrame, baseline_in: D
     """
     pairs = active_pairs(promos, promo_products)
     base = current_baseline(baseline_in).where(F.col("qty").isNotNull()).select(
-        "product_id", "client_id", F.to_date("week_start").alias("_week"), F.col("qty").alias("_qty"))
-    in_period = pairs.join(
-        base,
-        (pairs["product_id"] == base["product_id"]) & (pairs["client_id"] == base["client_id"])
-        & (F.col("_week") >= F.to_date(pairs["start_ts"])) & (F.col("_week") <= F.to_date(pairs["end_ts"])),
-    ).groupBy(pairs["promo_id"], pairs["product_id"]).agg(F.sum("_qty").alias("_base"))
+        "product_id", "client_id", F.to_date("week_start").alias("_day"), F.col("qty").alias("_qty"))
+    # Each pair meets only the weeks starting on a day of its own period: an equi-join
+    # on (product, client, day) instead of every week of the pair's history.
+    first, last = F.to_date("start_ts"), F.to_date("end_ts")
+    period_days = pairs.where(first <= last).select(
+        "promo_id", "product_id", "client_id", F.explode(F.sequence(first, last)).alias("_day"))
+    in_period = period_days.join(base, ["product_id", "client_id", "_day"]).groupBy("promo_id", "product_id").agg(
+        F.sum("_qty").alias("_base"))
     priced = price_at(pairs, price_list(conditions), "start_ts", "price")
     out = priced.join(in_period, ["promo_id", "product_id"], "left").withColumn(
         "baseline_qty", F.coalesce("_base", F.lit(0.0)))
