@@ -37,7 +37,6 @@ def nearest_flagged_ancestor(nodes: DataFrame, id_col: str, parent_col: str, fla
         .groupBy("node_id")
         .agg(F.max("flagged").alias("flagged"), F.min("parent_id").alias("parent_id"))
     )
-    n_nodes = base.count()
     state = base.select(
         "node_id",
         F.when(F.col("flagged"), F.lit(FOUND)).when(F.col("parent_id").isNull(), F.lit(ENDED))
@@ -46,6 +45,7 @@ def nearest_flagged_ancestor(nodes: DataFrame, id_col: str, parent_col: str, fla
         F.when(F.col("flagged"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
     )
     state = cut_lineage(state)
+    n_nodes = state.count()
     while True:
         open_rows = state.where(F.col("status") == OPEN)
         if open_rows.isEmpty():
