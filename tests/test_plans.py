@@ -119,6 +119,31 @@ def test_support_allocations_add_up(spark):
     assert got == {(100, 1): 75.0, (100, 2): 25.0}
 
 
+def test_actuals_count_whole_days_of_the_period_only(spark):
+    import decimal
+    promos = spark.createDataFrame([(p, None, 9, 2024, a, b, "B", 1, 5, 10.0, 0, "n", None,
+                                     "2024-01-01 00:00:00.0000000 +00:00") for p, a, b in (
+        (1, T(2024, 3, 1, 10), T(2024, 3, 3, 8)), (2, T(2024, 3, 5), T(2024, 3, 2)), (3, T(2024, 3, 1), None))],
+        "promo_id long, scenario_id long, client_id long, budget_year int, start_ts timestamp_ntz, "
+        "end_ts timestamp_ntz, brand string, size_min int, size_max int, uplift_pct double, "
+        "disabled int, name string, created_at string, STAMP string")
+    pp = spark.createDataFrame([(p, None, 10, 1.0, None, 0, T(2024, 1, 1)) for p in (1, 2, 3)],
+                               "promo_id long, scenario_id long, product_id long, plan_qty double, correction_qty double, "
+                               "disabled int, STAMP timestamp_ntz")
+    nodes = spark.createDataFrame([(9, None, "CLIENT", 1), (500, 9, "SHIPTO", 0)],
+                                  "node_id long, parent_id long, node_type string, is_client int")
+    stamp = "2024-01-01 00:00:00.0000000 +00:00"
+    shipped = [(1, T(2024, 2, 29, 23), 1.0), (2, T(2024, 3, 1, 0), 2.0), (3, T(2024, 3, 3, 23, 59), 4.0),
+               (4, T(2024, 3, 4), 8.0)]   # the day before, the first and last day, the day after
+    deliveries = spark.createDataFrame(
+        [(d, 1, None, None, 500, 10, ts, q, decimal.Decimal(q), stamp) for d, ts, q in shipped],
+        "delivery_id long, line_no int, order_id long, order_line_no int, shipto_id long, product_id long, "
+        "ship_ts timestamp_ntz, qty double, value decimal(38,10), STAMP string")
+    got = {r["promo_id"]: (r["actual_qty"], float(r["actual_value"]))
+           for r in promo.promo_actuals(promos, pp, deliveries, nodes).collect()}
+    assert got == {1: (6.0, 6.0), 2: (0.0, 0.0), 3: (0.0, 0.0)}
+
+
 def test_rates_pick_the_latest_valid_condition_client_first(spark):
     promos = spark.createDataFrame([(p, None, c, 2024, T(2024, 3, 1), T(2024, 4, 1), "B", 1, 5, 10.0, 0, "n", None,
                                      "2024-01-01 00:00:00.0000000 +00:00") for p, c in ((1, 9), (2, 8))],
