@@ -80,7 +80,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 8, visits: float = 1.0,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = 8, visits: float = 1.5,
                        least_depth: int = 6, leaf_rows: int = 4096, sample_rows: int = 20_000, id_column: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score`` of the ``k`` nearest vectors found for every row that ``is_query`` marks.
@@ -110,7 +110,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, trees:
 
     count = nodes.count()
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(sample_rows).select("vector").toArrow()
-    depth = min(max(least_depth, math.ceil(math.log2(max(count, 1) / leaf_rows))), int(math.log2(max(sample.num_rows, 8) / 4)))
+    # Too few vectors for the least depth share one leaf and are all ranked.
+    depth = max(least_depth, math.ceil(math.log2(max(count, 1) / leaf_rows)))
+    depth = min(depth, int(math.log2(sample.num_rows / 4))) if count >= 4 * 2**least_depth else 0
     forest = spark.sparkContext.broadcast(grow_forest(_matrix(sample["vector"]) if size else np.zeros((0, 1)), trees, depth))
     parts, most = math.ceil(max(count, 1) / 2**depth / leaf_rows), max(1, round(visits * 2**depth))
 

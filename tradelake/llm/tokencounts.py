@@ -182,12 +182,12 @@ def apply_edits(counted: DataFrame, ranks: str, edits: str = "edits", id_column:
 
 
 def _in_order(edits: list[dict] | None, length: int) -> list[tuple[int, int, str]]:
-    """Edits inside the text, sorted by place, without those that overlap an earlier one."""
-    out: list[tuple[int, int, str]] = []
+    """Edits sorted by place and moved into the text, without those that overlap an earlier one as given."""
+    out, last = [], (-1, -1)
     known = [e for e in edits or [] if e and e["start"] is not None and e["end"] is not None]
     for e in sorted(known, key=lambda e: (e["start"], e["end"], e["text"] or "")):
-        start = min(max(e["start"], 0), length)
-        end = min(max(e["end"], start), length)
-        if not out or start > out[-1][0] and start >= out[-1][1]:
-            out.append((start, end, e["text"] or ""))
+        if e["start"] > last[0] and e["start"] >= last[1]:
+            last = e["start"], e["end"]
+            start = min(max(e["start"], 0), length)
+            out.append((start, min(max(e["end"], start), length), e["text"] or ""))
     return out
