@@ -9,7 +9,6 @@ and offending offsets follow from those chances.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -125,57 +124,74 @@ def document_summary(chance: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.minimum(np.add.reduceat(np.where(chance > LIKELY, chance, 0), bounds[:-1]), ENOUGH)[:, None]
 
 
-def label_words(sample: Sample, support: float = 0.02) -> tuple[list[list[bytes]], list[np.ndarray]]:
-    """Words of every sampled text and their 0/1 label.
+@dataclass
+class Tokens:
+    """All words of a sample in a row, by number; 0 ends a sentence, and every document."""
+
+    ids: np.ndarray
+    document: np.ndarray
+    names: list[bytes]
+    #: The features of every word by number, filled up with -1.
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Tokens:
+        numbers, names, ids, sizes = {b".": 0}, {}, [], []
+        for t in texts:
+            before = len(ids)
+            ids += [numbers.setdefault(w, len(numbers)) for w in sentence_words(t)]
+            ids.append(0)
+            sizes.append(len(ids) - before)
+        table = np.full((len(numbers), 1 + len(PREFIXES)), -1)
+        for word, n in numbers.items():
+            own = [names.setdefault(f, len(names)) for f in features(word)] if n else []
+            table[n, :len(own)] = own
+        return cls(np.array(ids, np.int64), np.repeat(np.arange(len(texts)), sizes), list(names), table)
+
+
+def toxic_words(tokens: Tokens, labels: np.ndarray, support: float = 0.02) -> np.ndarray:
+    """Whether each word in the row counts as toxic.
 
     A word of a toxic document is toxic if one of its features is found in
     toxic documents far more often than chance allows, in at least a share of
-    ``support`` of them, and hardly elsewhere. A word after the same neighbour counts once in the sample, so that passages
-    that documents copy from each other are no evidence.
+    ``support`` of them, and hardly elsewhere. A word after the same neighbour
+    counts once in the sample, so that passages that documents copy from each
+    other are no evidence.
     """
-    words = [sentence_words(t) for t in sample.texts]
-    found: tuple[Counter, Counter] = (Counter(), Counter())
-    pairs: set[tuple[bytes, bytes]] = set()
-    for own, y in zip(words, sample.labels, strict=True):
-        new = {*zip([b".", *own], own, strict=False)} - pairs
-        pairs |= new
-        found[y].update({f for w in {w for _, w in new} - {b"."} for f in features(w)})
-    total = [max(c.total(), 1) for c in found]
-    share = total[1] / sum(total)
-    chance = np.log(len(found[0].keys() | found[1].keys()) + 1) - 1
-    toxic = set()
-    for feature, n in found[1].items():
-        rate = min(n / (n + found[0][feature]), 1 - 1e-9)
-        evidence = rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))
-        if rate > 0.5 and n >= support * sample.labels.sum() and evidence * n / rate > chance:
-            toxic.add(feature)
-    marked = {w for w in {w for _, w in pairs} if not toxic.isdisjoint(features(w))}
-    return words, [np.array([y and w in marked for w in own], float) for own, y in zip(words, sample.labels, strict=True)]
+    size = max(len(tokens.names), 1)
+    pairs = np.append(0, tokens.ids[:-1])[:len(tokens.ids)] * len(tokens.table) + tokens.ids
+    new = np.unique(pairs, return_index=True)[1]
+    own = tokens.table[tokens.ids[new]]
+    seen = np.unique((tokens.document[new][:, None] * size + own)[own >= 0])
+    found = [np.bincount(seen[labels[seen // size] == y] % size, minlength=size) for y in (0, 1)]
+    n = np.maximum(found[0] + found[1], 1)
+    share = np.clip(found[1].sum() / n.sum(), 1e-6, 1 - 1e-6)
+    rate = np.clip(found[1] / n, 1e-9, 1 - 1e-9)
+    evidence = n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
+    toxic = (rate > 0.5) & (found[1] >= support * labels.sum()) & (evidence > np.log(size + 1) - 1)
+    marked = np.append(toxic, False)[tokens.table].any(axis=1)
+    return marked[tokens.ids] & (labels == 1)[tokens.document]
 
 
 def train(sample: Sample, rounds: int = 30, sentences: int = 20_000, step: float = 1.0) -> ToxicityModel:
     """Fit the field to the labelled words of at most ``sentences`` sentences, then the score to whole documents."""
-    words, marks = label_words(sample)
-    flat = [w for own in words for w in [*own, b"."]]
-    y = np.concatenate([*(np.append(m, 0) for m in marks), np.zeros(1)])[:len(flat)]
+    tokens = Tokens.of(sample.texts)
+    names, y = tokens.names, toxic_words(tokens, sample.labels).astype(float)
     model = ToxicityModel({}, -3.0, np.zeros((2, 2)), np.zeros(2))
-    start, length = chains(np.array([w == b"." for w in flat], bool))
+    start, length = chains(tokens.ids == 0)
     # Sentences with toxic words first, then others spread over the sample.
-    hot = np.array([y[s:s + n].any() for s, n in zip(start, length, strict=True)], bool)
-    chosen = np.lexsort((np.random.default_rng(0).random(len(start)), ~hot))[:sentences]
+    before = np.append(0, np.cumsum(y))
+    chosen = np.lexsort((np.random.default_rng(0).random(len(start)), before[start + length] == before[start]))[:sentences]
     chosen.sort()
     start, length = start[chosen], length[chosen]
-    used = np.concatenate([np.arange(s, s + n) for s, n in zip(start, length, strict=True)]) if len(start) else np.zeros(0, int)
-    y = y[used]
-    names: dict[bytes, int] = {}
-    ids = [[names.setdefault(f, len(names)) for f in features(flat[i])] for i in used]
-    row, column = np.repeat(np.arange(len(ids)), [len(f) for f in ids]), np.array([i for f in ids for i in f], int)
-    weights = np.zeros(len(names))
-    start = np.cumsum(length) - length
+    used = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+    y, own = y[used], tokens.table[tokens.ids[used]]
+    row, column = np.nonzero(own >= 0)[0], own[own >= 0]
+    weights, start = np.zeros(len(names)), np.cumsum(length) - length
     inner = np.ones(len(used), bool)
     inner[start] = False
-    before, here = y[np.flatnonzero(inner) - 1].astype(int), y[inner].astype(int)
-    seen = np.bincount(2 * before + here, minlength=4).reshape(2, 2)
+    last, here = y[np.flatnonzero(inner) - 1].astype(int), y[inner].astype(int)
+    seen = np.bincount(2 * last + here, minlength=4).reshape(2, 2)
     square, square_bias, square_moves = np.full(len(names), 1e-3), 1e-3, np.full((2, 2), 1e-3)
     for _ in range(rounds if len(used) else 0):
         weight = np.bincount(row, weights[column], len(used)) + model.bias
@@ -199,7 +215,7 @@ def train(sample: Sample, rounds: int = 30, sentences: int = 20_000, step: float
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean: int = 3_000,
+def train_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 800, clean: int = 2_400,
                    id_column: str = "doc_id", text: str = "text") -> ToxicityModel:
     """A model from at most ``toxic`` and ``clean`` documents that ``labels.toxic`` marks."""
     return train(labelled_sample(docs, labels, "toxic", {1: toxic, 0: clean}, id_column, text))
