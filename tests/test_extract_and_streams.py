@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tradelake.plans import extract
+from tradelake.plans.audit_store import AuditStore
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_deliveries
 from tradelake.sources.delimited import write_delimited
@@ -24,11 +25,11 @@ def _source(spark):
 
 def test_quality_check_passes_then_fails_on_damage(spark, workdir):
     src = _source(spark)
-    r = extract.land_entity(spark, src, RULES, "dbo", "t", "FULL", f"{workdir}/raw", "2024-01-05", None, None)
+    r = extract.land_entity(spark, lambda: src, RULES, "dbo", "t", "FULL", f"{workdir}/raw", "2024-01-05", None, None)
     assert (r.qc_count, r.rows_landed, r.status) == (3, 3, "COMPLETE")
     ok = extract.quality_check(spark, r.target_path, RULES, "t")
     assert ok[-1] is True and ok[1:3] == (3, 3)
-    empty = extract.land_entity(spark, src, RULES, "dbo", "e", "DELTA", f"{workdir}/raw", "2024-01-05",
+    empty = extract.land_entity(spark, lambda: src, RULES, "dbo", "e", "DELTA", f"{workdir}/raw", "2024-01-05",
                                 "2030-01-01 00:00:00", "2030-01-02 00:00:00")
     assert extract.quality_check(spark, empty.target_path, RULES, "e")[-1] is True
     landed = spark.read.option("sep", "\x01").option("header", "true").option("multiLine", "true").csv(r.target_path)
@@ -41,14 +42,36 @@ def test_quality_check_passes_then_fails_on_damage(spark, workdir):
 
 def test_delta_counts_at_source(spark, workdir):
     src = _source(spark)
-    r = extract.land_entity(spark, src, RULES, "dbo", "t", "DELTA", f"{workdir}/raw", "2024-01-05",
+    r = extract.land_entity(spark, lambda: src, RULES, "dbo", "t", "DELTA", f"{workdir}/raw", "2024-01-05",
                             "2024-01-02 00:00:00", "2024-01-02 23:00:00")
     assert (r.qc_count, r.rows_landed) == (3, 3)
-    r = extract.land_entity(spark, src, RULES, "dbo", "t", "DELTA", f"{workdir}/raw", "2024-01-05",
+    r = extract.land_entity(spark, lambda: src, RULES, "dbo", "t", "DELTA", f"{workdir}/raw", "2024-01-05",
                             "2024-01-02 00:00:00", "2024-01-02 22:59:59")
     assert (r.qc_count, r.rows_landed) == (1, 1)
 
 
+def test_a_table_that_fails_does_not_stop_the_run(spark, workdir):
+    names = [f"t{i}" for i in range(8)]
+    columns = [("dbo", t, c, i, kind, size, null, dt.date(2024, 1, 1), scale) for t in names for i, (c, kind, size, null, scale) in
+               enumerate([("id", "bigint", 19, 0, 0), ("name", "nvarchar", 50, 1, None)], 1)]
+    catalog = spark.createDataFrame(columns, "schema_name string, table_name string, field_name string, position int, "
+                                             "field_type string, size int, is_null int, update_date date, scale int")
+
+    def tables(name):
+        if name == "t3":
+            raise ValueError("unreadable " + "x" * 5000)
+        return spark.createDataFrame([(1, "a"), (2, None)], "id long, name string") if name != "t5" else None
+
+    settings = extract.RunSettings("r1", "job", "source", "2024-01-01 00:00:00", "2024-01-02 00:00:00", "2024-01-02",
+                                   f"{workdir}/raw", f"{workdir}/audit", fmt="PARQUET")
+    got = {r["table_name"]: (r["rows_landed"], r["status"]) for r in extract.raw_upload_run(spark, tables, catalog, settings).collect()}
+    assert got == {t: (0, "FAILURE") if t in ("t3", "t5") else (2, "COMPLETE") for t in names}
+    store = AuditStore(spark, f"{workdir}/audit")
+    audit = {r["EntityName"]: r for r in store.entity_audit("r1").collect()}
+    assert audit["t3"]["ErrorDescription"] == "unreadable " + "x" * 5000 and audit["t1"]["TargetFormat"] == "PARQUET"
+    assert [r["Status"] for r in store.run_audit().collect()] == ["FAILURE"] and store.bookmarks().count() == 0
+
+
 DELIVERY_SCHEMA = ("delivery_id long, line_no int, order_id long, order_line_no int, shipto_id long, product_id long, "
                    "ship_ts timestamp_ntz, qty double, value decimal(38,10), STAMP string")
 

@@ -81,6 +81,14 @@ def test_patterns(spark):
     assert kept("dbo.%", "dbo.a%") == [("dbo", "AXB")]
 
 
+def test_a_json_object_stands_alone(spark):
+    # Made-up message values for the test.
+    values = {' {"a": 1}': True, '{"a": {"b": []}}\n': True, "{}": True, '{"a": 1} junk': False, '{"a": 1},{"b": 2}': False,
+              "null": False, "": False, '"a"': False, "[]": False}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", is_json_object("v").alias("o")).collect()
+    assert {r["v"]: r["o"] for r in rows} == values
+
+
 def test_json_helpers(spark):
     # Made-up message keys and values for the test.
     df = spark.createDataFrame([('"run-1"', '{"a": 1}'), ("7", "[1]"), ("x", '{"a": 1'), (None, None)],

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tradelake.plans import audit, baseline, catalog, extract, promo, scenario
 from tradelake.plans.catalog import ColumnRule
+from tradelake.plans.current import current_promo_products, current_promos
+from tradelake.session import read_table
+from tradelake.sources.lake import read_current
 
 T = dt.datetime
 
@@ -187,10 +190,31 @@ def test_scenario_collision_fails_with_no_rows(spark):
     ok = scenario.merge_scenario(promos, pp, sup, 2024, [1], shift=10)
     assert ok.ok and [r["promo_id"] for r in ok.promos.collect()] == [11]
     replaced = {(r["promo_id"], r["origin"]): r["disabled"] for r in
-                scenario.replace_scenario(promos, ok.promos, 2024).collect()}
+                scenario.replace_scenario(promos, ok, 2024).collect()}
     assert replaced == {(1, "LIVE"): 1, (1_000_001, "LIVE"): 0, (11, "SCENARIO"): 0}
 
 
+def test_published_scenario_tables_are_complete(spark, data_root, workdir):
+    promos, products, supports = (read_table(spark, f"{data_root}/sf0.01", t) for t in ("promos", "promo_products", "supports"))
+    merged = scenario.merge_scenario(promos, products, supports, 2023, [1, 2])
+    assert merged.ok
+    scenario.publish_scenario(spark, workdir, promos, products, supports, merged, 2023)
+    live = read_current(spark, workdir, "promos")
+    assert set(promos.columns) - {"scenario_id"} | {"origin"} == set(live.columns)
+    hit = {r[0] for r in merged.promos.select("client_id").distinct().collect()} - {None}
+    before = {r["promo_id"]: r for r in current_promos(promos).collect()}
+    gone = {i for i, r in before.items() if r["client_id"] in hit and r["budget_year"] == 2023}
+    after = {r["promo_id"]: r for r in live.where("origin = 'LIVE'").collect()}
+    assert gone and after.keys() == before.keys()
+    for i, r in before.items():
+        assert {**r.asDict(), "disabled": 1 if i in gone else r["disabled"], "origin": "LIVE"} == after[i].asDict()
+    flags = {(r["promo_id"], r["product_id"]): r["disabled"] for r in current_promo_products(products).collect()}
+    kept = read_current(spark, workdir, "promo_products").where("origin = 'LIVE'").collect()
+    assert len(kept) == len(flags)
+    assert all(r["disabled"] == (1 if r["promo_id"] in gone else flags[r["promo_id"], r["product_id"]]) for r in kept)
+    assert read_current(spark, workdir, "corrections").count() and read_current(spark, workdir, "support_promos").count()
+
+
 def test_nightly_baseline_applies_pending_files_in_order(spark):
     key = (1, 2, T(2024, 1, 1))
     rows = [("done.dat", *key, 5.0, 1, T(2024, 1, 1)), ("late.dat", *key, 7.0, 1, T(2024, 1, 2)),

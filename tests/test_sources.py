@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
+from tradelake.sources.files import fan_out_snapshot
 from tradelake.sources.lake import (
     append_select,
     archive_snapshot,
     archive_summary,
     copy_target,
+    current_version,
     land_raw,
     publish_versions,
     read_current,
@@ -94,7 +96,7 @@ def test_versions_switch_atomically(spark, workdir):
     new = replace_keyed_rows(spark, root, "t", spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), "k",
                              "k int, v string")
     assert sorted(new.collect()) == [(1, "a"), (2, "c"), (3, "d")]
-    version = fs.read_text(spark, f"{root}/_CURRENT")
+    version = current_version(spark, root)
     assert os.path.isdir(f"{root}/{version}/t")
     assert sorted(read_current(spark, root, "t").collect()) == sorted(new.collect())
 
@@ -118,3 +120,32 @@ def test_landing_layouts():
     assert landing_path("/r/", "2024-01-01", "dbo", "t", "FULL") == "/r/2024-01-01/dbo/t/FULL"
     assert landing_path("/r", "2024-01-01", "dbo", "t", "FULL", "current") == "/r/t"
     assert landing_path("/r", "2024-01-01", "dbo", "t", "FULL", "flat") == "/r/dbo.t"
+
+
+def test_readers_find_a_whole_version_while_the_next_is_written(spark, workdir, monkeypatch):
+    root, schema = f"{workdir}/v", "k int"
+    publish_versions(spark, root, {"a": spark.createDataFrame([(1,)], schema), "b": spark.createDataFrame([(1,)], schema)})
+    seen, write = [], fs.write_new
+
+    def watched(*args):
+        seen.append([r["k"] for n in ("a", "b") for r in read_current(spark, root, n).collect()])
+        done = write(*args)
+        seen.append([r["k"] for n in ("a", "b") for r in read_current(spark, root, n).collect()])
+        return done
+
+    monkeypatch.setattr(fs, "write_new", watched)
+    publish_versions(spark, root, {"a": spark.createDataFrame([(2,)], schema), "b": spark.createDataFrame([(2,)], schema)})
+    assert seen == [[1, 1], [2, 2]]
+    assert not write(spark, f"{root}/_versions/{1:012d}", "other")
+
+
+def test_text_like_the_null_marker_survives(spark, workdir):
+    rows = [("\\N",), ("\\\\N",), ("\\",), (None,), ("",), ("a\\N",)]
+    write_delimited(spark.createDataFrame(rows, "s string"), f"{workdir}/n")
+    assert sorted(map(str, read_delimited(spark, f"{workdir}/n", "s string").collect())) == sorted(map(str, spark.createDataFrame(rows, "s string").collect()))
+
+
+def test_clients_sharing_a_prefix_share_one_copy(spark, workdir):
+    tasks = spark.createDataFrame([(1, "P_1"), (2, "P_1"), (3, "Q_1")], "client_id long, snapshot string")
+    got = fan_out_snapshot(spark, spark.range(5), tasks, f"{workdir}/copies").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "P_1", 5, "COMPLETE"), (2, "P_1", 5, "COMPLETE"), (3, "Q_1", 5, "COMPLETE")]

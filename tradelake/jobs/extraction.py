@@ -24,14 +24,11 @@ from tradelake.sources.delimited import read_delimited, write_delimited
 from tradelake.sources.lake import ingest_with_lineage, land_raw, read_raw_zone, replace_keyed_rows, write_dataset
 from tradelake.sources.messages import decode_value, publish_messages, read_messages, to_messages
 
-SOURCE_TABLES = ["promos", "deliveries", "materials", "incidents", "order_lines", "promo_products", "supports"]
-
 
 def _tables(spark: SparkSession, root: str):
+    """Finds a table's data under ``root``; None for a catalogued table without any."""
     def get(name: str) -> DataFrame | None:
-        if name not in SOURCE_TABLES:
-            return None
-        return read_table(spark, root, name)
+        return read_table(spark, root, name) if fs.exists(spark, f"{root.rstrip('/')}/{name}.parquet") else None
     return get
 
 
@@ -164,11 +161,13 @@ def run_raw_quality_check(spark: SparkSession, root: str) -> DataFrame:
     for name in ("deliveries", "promos", "order_lines"):
         src = read_table(spark, root, name)
         rules = catalog.entity_rules(cat, "dbo", name)
-        r = extract.land_entity(spark, src, rules, "dbo", name, "FULL", f"{work}/raw", P.RAW_LOAD_DATE, None, None)
+        r = extract.land_entity(spark, lambda src=src: src, rules, "dbo", name, "FULL", f"{work}/raw", P.RAW_LOAD_DATE, None, None)
         landed[name], sources[name] = r.target_path, src.schema
     result = extract.raw_quality_check(spark, landed, cat, "dbo", sources)
     result.write.mode("overwrite").parquet(f"{work}/audit/quality")
-    return spark.read.parquet(f"{work}/audit/quality")
+    saved = spark.read.parquet(f"{work}/audit/quality")
+    extract.require_passed(saved)
+    return saved
 
 
 def run_raw_column_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -170,7 +170,7 @@ def run_baseline_nightly(spark: SparkSession, root: str) -> DataFrame:
             derived.write.parquet(f"{work}/derived")
         return result
     except Exception as exc:
-        spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + str(exc)[:2000])],
+        spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + str(exc))],
                               "run_id string, seq bigint, log_message string").write.mode("append").parquet(
             f"{work}/log")
         raise
@@ -360,22 +360,49 @@ def run_merge_scenario(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/promos")
 
 
+def _upload(spark: SparkSession, root: str, purpose: str) -> tuple[scenario.StagedScenario, str]:
+    """Merge the year's scenarios and publish the live tables with them; nothing is published if the merge fails."""
+    merged, live = _merged(spark, root), f"{new_work_dir(spark, purpose)}/live"
+    scenario.publish_scenario(spark, live, _t(spark, root, "promos"), _t(spark, root, "promo_products"),
+                              _t(spark, root, "supports"), merged, P.SCENARIO_YEAR)
+    return merged, live
+
+
 def run_replace_scenario(spark: SparkSession, root: str) -> DataFrame:
     """Soft-delete the affected live data, append the staged rows, publish all tables together."""
-    merged = _merged(spark, root)
-    work = new_work_dir(spark, "replace-scenario")
-    return scenario.publish_scenario(spark, f"{work}/live", _t(spark, root, "promos"),
-                                     _t(spark, root, "promo_products"), _t(spark, root, "supports"), merged,
-                                     P.SCENARIO_YEAR)
+    merged, _ = _upload(spark, root, "replace-scenario")
+    return scenario.replace_scenario(_t(spark, root, "promos"), merged, P.SCENARIO_YEAR)
 
 
 def run_scenario_upload(spark: SparkSession, root: str) -> DataFrame:
-    """Merge, stage and publish a year's scenarios; nothing changes if the merge fails."""
-    merged = _merged(spark, root)
+    """Extract live and scenario data, merge and stage a year's scenarios, and publish them from the staged tables."""
     work = new_work_dir(spark, "scenario-upload")
-    return scenario.publish_scenario(spark, f"{work}/live", _t(spark, root, "promos"),
-                                     _t(spark, root, "promo_products"), _t(spark, root, "supports"), merged,
-                                     P.SCENARIO_YEAR)
+    tables = {}
+    for name in ("promos", "promo_products", "supports"):
+        source = _t(spark, root, name)
+        for part, rows in (("live", F.col("scenario_id").isNull()), ("scenario", F.col("scenario_id").isin(P.SCENARIOS))):
+            source.where(rows).write.parquet(f"{work}/extracted/{part}/{name}")
+        tables[name] = spark.read.schema(source.schema).parquet(f"{work}/extracted/live/{name}", f"{work}/extracted/scenario/{name}")
+    merged = scenario.merge_scenario(*tables.values(), P.SCENARIO_YEAR, P.SCENARIOS, P.SCENARIO_SHIFT)
+    if merged.ok:
+        for name in ("promos", "rows", "promo_products", "supports"):
+            staged = getattr(merged, name)
+            staged.write.parquet(f"{work}/staged/{name}")
+            setattr(merged, name, spark.read.schema(staged.schema).parquet(f"{work}/staged/{name}"))
+        scenario.publish_scenario(spark, f"{work}/live", *tables.values(), merged, P.SCENARIO_YEAR)
+    return scenario.replace_scenario(tables["promos"], merged, P.SCENARIO_YEAR)
+
+
+def run_scenario_products_upload(spark: SparkSession, root: str) -> DataFrame:
+    """The promotion products, with their corrections, that an upload of the year's scenarios leaves."""
+    merged, _ = _upload(spark, root, "scenario-products")
+    return scenario.uploaded_products(_t(spark, root, "promos"), _t(spark, root, "promo_products"), merged, P.SCENARIO_YEAR)
+
+
+def run_scenario_supports_upload(spark: SparkSession, root: str) -> DataFrame:
+    """The trade supports, with their links, that an upload of the year's scenarios leaves."""
+    merged, _ = _upload(spark, root, "scenario-supports")
+    return scenario.uploaded_supports(_t(spark, root, "supports"), merged, P.SCENARIO_YEAR)
 
 
 # ------------------------------------------------------------------ copies

@@ -51,7 +51,7 @@ class AuditStore:
             self._entity_path(run_id))
 
     def close_entities(self, run_id: str, results) -> None:
-        rows = [(run_id, r.schema_name, r.table_name, r.target_path, "CSV" if r.method else None, r.start,
+        rows = [(run_id, r.schema_name, r.table_name, r.target_path, r.fmt, r.start,
                  int(r.duration_ms), r.status, r.error) for r in results]
         self.spark.createDataFrame(rows, ENTITY_AUDIT_TABLE_SCHEMA).write.mode("overwrite").parquet(
             self._entity_path(run_id))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.joins import broadcast_if_small
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import BASELINE_KEY, baseline_order, current_baseline
 
@@ -50,8 +49,8 @@ def derive_baselines(baseline: DataFrame, materials: DataFrame, coefficients: Da
     """
     flagged = baseline.where(F.col("need_processing") == 1)
     cat = materials.select("product_id", "category").dropDuplicates(["product_id"])
-    j = (flagged.join(broadcast_if_small(cat), "product_id", "left")
-         .join(broadcast_if_small(coefficients), "category", "left"))
+    j = (flagged.join(cat, "product_id", "left")
+         .join(coefficients, "category", "left"))
     sell_in = F.col("qty") * F.coalesce("k_in", F.lit(1.0))
     return j.select("product_id", "client_id", "week_start", "qty", sell_in.alias("sell_in_qty"),
                     (sell_in * F.coalesce("k_out", F.lit(1.0))).alias("sell_out_qty"),
@@ -178,7 +177,7 @@ def nightly_baseline(baseline_in: DataFrame, ledger: DataFrame, interface: str =
     """
     files = ledger.where(F.col("interface_name") == interface).select(
         "file_name", "registered_ts", "pending")
-    rows = baseline_in.select(*BASELINE_COLUMNS).join(broadcast_if_small(files), "file_name")
+    rows = baseline_in.select(*BASELINE_COLUMNS).join(files, "file_name")
     rank = F.struct(
         F.col("pending").cast("int").alias("p"),
         F.when(F.col("pending"), F.col("registered_ts")).alias("r"),
@@ -215,7 +214,7 @@ def nightly_splits(baseline_in: DataFrame, ledger: DataFrame, interface: str = "
     from pyspark.sql import Window
 
     files = ledger.where(F.col("interface_name") == interface).select("file_name", "registered_ts", "pending")
-    rows = baseline_in.select(*BASELINE_COLUMNS).join(broadcast_if_small(files), "file_name")
+    rows = baseline_in.select(*BASELINE_COLUMNS).join(files, "file_name")
     per_file = latest_per_key(rows, [*BASELINE_KEY, "file_name"], baseline_order())
     start = latest_per_key(per_file.where(~F.col("pending")), BASELINE_KEY, baseline_order())
     steps = start.unionByName(per_file.where(F.col("pending"))).withColumn(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.offsets import stamp_to_utc
 from tradelake.operators.hierarchy import nearest_flagged_ancestor
-from tradelake.operators.joins import broadcast_if_small
+from tradelake.operators.joins import broadcast_ids
 from tradelake.operators.latest import latest_per_key
 
 DELIVERY_KEY = ["delivery_id", "line_no"]
@@ -111,4 +111,4 @@ def shipto_clients(ship_to_nodes: DataFrame) -> DataFrame:
 def deliveries_with_client(deliveries: DataFrame, ship_to_nodes: DataFrame) -> DataFrame:
     """Current delivery lines with the client of their ship-to (null if unmapped)."""
     mapping = shipto_clients(ship_to_nodes).select(F.col("node_id").alias("shipto_id"), "client_id")
-    return current_deliveries(deliveries).join(broadcast_if_small(mapping), "shipto_id", "left")
+    return current_deliveries(deliveries).join(broadcast_ids(mapping), "shipto_id", "left")

@@ -90,28 +90,32 @@ class EntityResult:
     start: dt.datetime
     duration_ms: int
     error: str | None = None
+    fmt: str | None = None
 
 
 ENTITY_RESULT_SCHEMA = ("schema_name string, table_name string, method string, qc_count bigint, "
                         "rows_landed bigint, status string")
 
 
-def land_entity(spark: SparkSession, df: DataFrame | None, rules: list[ColumnRule], schema_name: str, table_name: str,
+def land_entity(spark: SparkSession, find: Callable[[], DataFrame | None], rules: list[ColumnRule], schema_name: str, table_name: str,
                 method: str, raw_root: str, load_date: str, lo: str | None, hi: str | None,
                 fmt: str = "CSV") -> EntityResult:
-    """Extract, count, land and read back one entity."""
-    start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    """Extract, count, land and read back one entity; what goes wrong with it is its result, not an exception."""
+    result = EntityResult(schema_name, table_name, method, None, 0, "FAILURE", None,
+                          dt.datetime.now(dt.UTC).replace(tzinfo=None), 0, "no source data", fmt)
     t0 = time.monotonic()
-    if df is None:
-        return EntityResult(schema_name, table_name, method, None, 0, "FAILURE", None, start, 0, "no source data")
-    rows = extract(df, rules, method, lo, hi)
-    counted, qc = with_qc_count(rows)
-    path = land_raw(counted, raw_root, load_date, schema_name, table_name, method, fmt)
-    back = read_dataset(spark, path, fmt, counted.schema)
-    landed = back.count()
-    ms = int((time.monotonic() - t0) * 1000)
-    status = "COMPLETE" if landed == qc else "FAILURE"
-    return EntityResult(schema_name, table_name, method, qc, landed, status, path, start, ms)
+    try:
+        if (df := find()) is None:
+            return result
+        counted, result.qc_count = with_qc_count(extract(df, rules, method, lo, hi))
+        result.target_path = land_raw(counted, raw_root, load_date, schema_name, table_name, method, fmt)
+        result.rows_landed = read_dataset(spark, result.target_path, fmt, counted.schema).count()
+        complete = result.rows_landed == result.qc_count
+        result.status, result.error = ("COMPLETE", None) if complete else ("FAILURE", "landed rows differ from the source count")
+    except Exception as exc:  # the other entities go on
+        result.error = str(exc)
+    result.duration_ms = int((time.monotonic() - t0) * 1000)
+    return result
 
 
 def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame:
@@ -164,7 +168,7 @@ def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None
 
     def one(e) -> EntityResult:
         rules = entity_rules(selected, e["schema_name"], e["table_name"])
-        return land_entity(spark, tables(e["table_name"]), rules, e["schema_name"], e["table_name"],
+        return land_entity(spark, lambda: tables(e["table_name"]), rules, e["schema_name"], e["table_name"],
                            e["method"], settings.raw_root, settings.load_date, settings.lo, settings.hi,
                            settings.fmt)
 
@@ -190,7 +194,7 @@ def delta_land_reconcile(spark: SparkSession, source: DataFrame, catalog: DataFr
                          text_columns: tuple[str, ...] = ("name", "brand")) -> DataFrame:
     """Delta-extract one table, land it, read it back and reconcile the count."""
     rules = entity_rules(catalog, schema_name, table_name)
-    r = land_entity(spark, source, rules, schema_name, table_name, "DELTA", raw_root, load_date, lo, hi)
+    r = land_entity(spark, lambda: source, rules, schema_name, table_name, "DELTA", raw_root, load_date, lo, hi)
     back = read_dataset(spark, r.target_path, "CSV", landed_schema(rules, source.schema).add(QC_COLUMN, LongType()))
     dirty = F.lit(False)
     for c in text_columns:
@@ -219,21 +223,22 @@ def nightly_input_copy(spark: SparkSession, tables: Callable[[str], DataFrame],
     store = AuditStore(spark, audit_root)
     started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     store.open_entities(run_id, [(schema_name, e) for e in entities], copy_root, "PARQUET")
-    results, rows = [], []
+    results = []
     for name in entities:
         t0 = time.monotonic()
-        start = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        src = tables(name)
-        rules = entity_rules(catalog, schema_name, name)
-        copy = normalize_columns(src, rules) if rules else src
-        path = f"{copy_root.rstrip('/')}/{name}"
-        write_dataset(copy, path, "PARQUET")
-        copied = spark.read.parquet(path).count()
-        source_rows = src.count()
-        status = "COMPLETE" if copied == source_rows else "FAILURE"
-        rows.append((name, copied, source_rows, status))
-        results.append(EntityResult(schema_name, name, "FULL", source_rows, copied, status, path, start,
-                                    int((time.monotonic() - t0) * 1000)))
+        result = EntityResult(schema_name, name, "FULL", None, 0, "FAILURE", f"{copy_root.rstrip('/')}/{name}",
+                              dt.datetime.now(dt.UTC).replace(tzinfo=None), 0, None, "PARQUET")
+        try:
+            source = tables(name)
+            result.qc_count, rules = source.count(), entity_rules(catalog, schema_name, name)
+            write_dataset(normalize_columns(source, rules) if rules else source, result.target_path, "PARQUET")
+            result.rows_landed = spark.read.parquet(result.target_path).count()
+            result.status = "COMPLETE" if result.rows_landed == result.qc_count else "FAILURE"
+        except Exception as exc:  # the other tables are still copied
+            result.error = str(exc)
+        result.duration_ms = int((time.monotonic() - t0) * 1000)
+        results.append(result)
+    rows = [(r.table_name, r.rows_landed, r.qc_count, r.status) for r in results]
     store.close_entities(run_id, results)
     ok = all(r.status == "COMPLETE" for r in results)
     store.append_run(run_id, "nightly-input", started, dt.datetime.now(dt.UTC).replace(tzinfo=None),
@@ -263,7 +268,7 @@ def quality_check(spark: SparkSession, path: str, rules: list[ColumnRule], table
     types = {f.name: f.dataType for f in landed_schema(rules, source).fields}
     fields = [StructField(c, LongType() if c == QC_COLUMN else types.get(c, StringType()), True) for c in header]
     schema = StructType(fields + [StructField("_corrupt", StringType(), True)])
-    df = read_delimited(spark, path, schema, corrupt_column="_corrupt").cache()
+    df = read_delimited(spark, path, schema, corrupt_column="_corrupt")
     required = [r.name for r in rules if not r.nullable and r.name in header]
     good = F.col("_corrupt").isNull()
     null_hit = F.lit(False)
@@ -272,7 +277,6 @@ def quality_check(spark: SparkSession, path: str, rules: list[ColumnRule], table
     qc = F.max(F.col(f"`{QC_COLUMN}`")) if QC_COLUMN in header else F.lit(None).cast("long")
     r = df.agg(F.count(F.lit(1)).alias("n"), qc.alias("qc"),
                F.count_if(good & null_hit).alias("nulls"), F.count_if(~good).alias("bad")).first()
-    df.unpersist()
     landed, qc_value = int(r["n"]), r["qc"]
     passed = (landed == (qc_value or 0) and not missing and not extra and r["nulls"] == 0 and r["bad"] == 0)
     return (table_name, landed, qc_value, missing, extra, int(r["nulls"]), int(r["bad"]), passed)
@@ -286,6 +290,13 @@ def raw_quality_check(spark: SparkSession, landed: dict[str, str], catalog: Data
     return spark.createDataFrame(rows, QUALITY_SCHEMA)
 
 
+def require_passed(quality: DataFrame) -> None:
+    """Raise when an entity of a quality check failed, naming all that did."""
+    failed = sorted(r["table_name"] for r in quality.where(~F.col("passed")).select("table_name").collect())
+    if failed:
+        raise ValueError(f"quality check failed for {', '.join(failed)}")
+
+
 # ---------------------------------------------------------------- profile
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.text import strip_newlines, trim_space
 from tradelake.operators.intervals import in_interval, validity_intervals
-from tradelake.operators.joins import broadcast_if_small
+from tradelake.operators.joins import broadcast_ids
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import (
     current_baseline,
@@ -77,7 +77,7 @@ def customers_mart(ship_to_nodes: DataFrame) -> DataFrame:
         "node_id", "parent_id", "country", trim_space(strip_newlines("name")).alias("name"))
     rows = latest_per_key(rows, ["node_id"], [F.col("parent_id").desc_nulls_last(),
                                               F.col("country").desc_nulls_last(), F.col("name").desc_nulls_last()])
-    return rows.join(broadcast_if_small(mapping), "node_id", "left").select(
+    return rows.join(broadcast_ids(mapping), "node_id", "left").select(
         "node_id", "parent_id", "country", "client_id", "name")
 
 

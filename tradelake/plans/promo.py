@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.text import brand_key
 from tradelake.operators.intervals import in_interval, validity_intervals
-from tradelake.operators.joins import broadcast_if_small
+from tradelake.operators.joins import spread
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import (
     active_pairs,
@@ -47,7 +47,7 @@ def select_for_recalculation(promos: DataFrame, incidents: DataFrame, ts: str) -
     )
     # One row per client: a dimension-sized side, broadcast once its size is proven.
     return active_promos(promos).select("promo_id", "client_id").join(
-        broadcast_if_small(open_incidents), "client_id").select("promo_id", "client_id", "n_incidents")
+        open_incidents, "client_id").select("promo_id", "client_id", "n_incidents")
 
 
 def block_promos(blocks: DataFrame, selection: DataFrame, handler_id: str, ts: str) -> DataFrame:
@@ -82,9 +82,9 @@ def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materia
     promo = (active_promos(promos).select("promo_id", brand_key("brand").alias("bkey"), "size_min", "size_max")
              .where(F.col("bkey").isNotNull() & F.col("size_min").isNotNull() & F.col("size_max").isNotNull()))
     in_range = F.filter("_sizes", lambda x: (x >= F.col("size_min")) & (x <= F.col("size_max")))
-    sizes = promo.join(broadcast_if_small(brand_sizes), "bkey").select(
+    sizes = promo.join(brand_sizes, "bkey").select(
         "promo_id", "bkey", F.explode(in_range).alias("size"))
-    resolved = sizes.join(broadcast_if_small(products), ["bkey", "size"]).select("promo_id", "product_id").distinct()
+    resolved = sizes.join(products, ["bkey", "size"]).select("promo_id", "product_id").distinct()
     existing = (current_promo_products(promo_products).where(F.col("disabled") == 0)
                 .select("promo_id", "product_id", F.lit(True).alias("_existing")))
     return resolved.join(existing, ["promo_id", "product_id"], "left").select(
@@ -206,15 +206,14 @@ def apply_rates(promos: DataFrame, conditions: DataFrame) -> DataFrame:
         F.col("kind").alias("_dkind"), F.col("budget_year").alias("_dyear"),
         F.col("valid_from").alias("_dfrom"), F.col("valid_to").alias("_dto"), F.col("value").alias("_default"))
     start = F.col("start_ts")
-    # Rate conditions are a small dimension; broadcasting them keeps the low-cardinality
-    # (kind, year) key of the default rates from gathering a year's promotions in one task.
-    # Past the size bound the joins shuffle, and AQE splits a skewed key of the promotions.
-    out = wanted.join(broadcast_if_small(own),
+    out = wanted.join(own,
                       (F.col("kind") == F.col("_kind")) & (F.col("budget_year") == F.col("_year"))
                       & (F.col("client_id") == F.col("_client")) & in_interval(start, F.col("_from"), F.col("_to")),
                       "left")
-    out = out.join(broadcast_if_small(default),
-                   (F.col("kind") == F.col("_dkind")) & (F.col("budget_year") == F.col("_dyear"))
+    # Default rates have few (kind, year) keys, so a year's promotions are spread over parts.
+    out, default = spread(out, default, "promo_id")
+    out = out.join(default.withColumnRenamed("_part", "_dpart"),
+                   (F.col("_part") == F.col("_dpart")) & (F.col("kind") == F.col("_dkind")) & (F.col("budget_year") == F.col("_dyear"))
                    & in_interval(start, F.col("_dfrom"), F.col("_dto")), "left")
     return out.select(
         "promo_id", "kind",

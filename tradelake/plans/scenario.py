@@ -16,24 +16,17 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.offsets import stamp_to_utc
 from tradelake.operators.latest import latest_per_key
-from tradelake.plans.current import current_promos, stamp_sql
+from tradelake.plans.current import current_promo_products, current_promos, stamp_sql
 from tradelake.sources.lake import publish_versions
 
 DEFAULT_SHIFT = 1_000_000
 
-STAGED_PROMO_COLUMNS = ["promo_id", "source_promo_id", "scenario_id", "client_id", "budget_year", "start_ts",
-                        "end_ts", "uplift_pct", "disabled"]
-
-STAGED_PROMO_SCHEMA = ("promo_id bigint, source_promo_id bigint, scenario_id bigint, client_id bigint, "
-                       "budget_year int, start_ts timestamp_ntz, end_ts timestamp_ntz, uplift_pct double, "
-                       "disabled int")
-
-REPLACED_SCHEMA = "promo_id bigint, client_id bigint, budget_year int, disabled int, origin string"
-
-
 @dataclass
 class StagedScenario:
+    """A year's scenario data with shifted keys: ``promos`` for review, ``rows`` with all promotion columns."""
+
     promos: DataFrame
+    rows: DataFrame
     promo_products: DataFrame
     supports: DataFrame
     ok: bool
@@ -51,13 +44,18 @@ def merge_scenario(promos: DataFrame, promo_products: DataFrame, supports: DataF
     scen = promos.where(F.col("scenario_id").isin(scenarios)).withColumn("_utc", stamp_to_utc("STAMP"))
     latest = latest_per_key(scen, ["scenario_id", "promo_id"], [
         F.col("_utc").desc_nulls_last(), F.col("disabled").desc_nulls_last(), F.col("start_ts").desc_nulls_last()])
+    rows = latest.where(F.col("budget_year") == year).withColumn("promo_id", F.col("promo_id") + F.lit(shift)).withColumn(
+        "STAMP", F.col("_utc")).drop("_utc", "scenario_id")
     selected = latest.where(F.col("budget_year") == year).select(
         (F.col("promo_id") + F.lit(shift)).alias("promo_id"), F.col("promo_id").alias("source_promo_id"),
         "scenario_id", "client_id", "budget_year", "start_ts", "end_ts", "uplift_pct", "disabled")
     live_ids = promos.where(F.col("scenario_id").isNull()).select("promo_id").distinct()
     clash = selected.join(live_ids, "promo_id", "left_semi").limit(1).count() > 0
     dupes = selected.groupBy("promo_id").count().where(F.col("count") > 1).limit(1).count() > 0
-    products = (promo_products.join(selected.select(F.col("source_promo_id").alias("promo_id"), "scenario_id",
+    latest_products = latest_per_key(promo_products.where(F.col("scenario_id").isin(scenarios)),
+                                     ["scenario_id", "promo_id", "product_id"], [
+        F.col(c).desc_nulls_last() for c in ("STAMP", "disabled", "plan_qty", "correction_qty")])
+    products = (latest_products.join(selected.select(F.col("source_promo_id").alias("promo_id"), "scenario_id",
                                                     F.col("promo_id").alias("_shifted")),
                                     ["scenario_id", "promo_id"])
                 .withColumn("promo_id", F.col("_shifted")).drop("_shifted"))
@@ -69,9 +67,9 @@ def merge_scenario(promos: DataFrame, promo_products: DataFrame, supports: DataF
                      or sup.groupBy("support_id").count().where(F.col("count") > 1).limit(1).count() > 0)
     if clash or dupes or support_clash:
         empty = selected.where(F.lit(False))
-        return StagedScenario(empty, products.where(F.lit(False)), sup.where(F.lit(False)), False,
+        return StagedScenario(empty, rows.where(F.lit(False)), products.where(F.lit(False)), sup.where(F.lit(False)), False,
                               "shifted key collides with a live key or another shifted key")
-    return StagedScenario(selected, products, sup, True)
+    return StagedScenario(selected, rows, products, sup, True)
 
 
 MERGE_SCENARIO_SQL = f"""
@@ -88,17 +86,45 @@ SELECT * FROM sel WHERE NOT EXISTS (SELECT 1 FROM bad)
 """
 
 
-def replace_scenario(promos: DataFrame, staged: DataFrame, year: int) -> DataFrame:
-    """Live promotions with the affected clients' year soft-deleted, plus the staged rows."""
-    live = current_promos(promos)
+def _replaced(rows: DataFrame, staged: DataFrame, year: int) -> DataFrame:
+    """Whether each row belongs to a client and year whose data the upload replaces, as ``_replaced``."""
     clients = staged.select("client_id").where(F.col("client_id").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    flagged = live.join(clients, "client_id", "left")
-    disabled = F.when(F.col("_hit") & (F.col("budget_year") == year), F.lit(1)).otherwise(F.col("disabled"))
-    live_rows = flagged.select("promo_id", "client_id", "budget_year", disabled.cast("int").alias("disabled"),
-                               F.lit("LIVE").alias("origin"))
-    staged_rows = staged.select("promo_id", "client_id", "budget_year", F.col("disabled").cast("int"),
-                                F.lit("SCENARIO").alias("origin"))
-    return live_rows.unionByName(staged_rows)
+    hit = F.coalesce(F.col("_hit") & (F.col("budget_year") == year), F.lit(False))
+    return rows.join(clients, "client_id", "left").withColumn("_replaced", hit).drop("_hit")
+
+
+def uploaded_promos(promos: DataFrame, merged: StagedScenario, year: int) -> DataFrame:
+    """All promotions after the upload, with all their columns and their ``origin``."""
+    off = F.when(F.col("_replaced"), F.lit(1)).otherwise(F.col("disabled")).cast("int")
+    live = _replaced(current_promos(promos), merged.promos, year).withColumn("disabled", off).drop("_replaced")
+    return live.withColumn("origin", F.lit("LIVE")).unionByName(merged.rows.withColumn("origin", F.lit("SCENARIO")))
+
+
+def replace_scenario(promos: DataFrame, merged: StagedScenario, year: int) -> DataFrame:
+    """Which promotions are live after the upload: the affected clients' year soft-deleted, the staged rows added."""
+    return uploaded_promos(promos, merged, year).select("promo_id", "client_id", "budget_year", "disabled", "origin")
+
+
+def uploaded_products(promos: DataFrame, promo_products: DataFrame, merged: StagedScenario, year: int) -> DataFrame:
+    """All promotion products after the upload.
+
+    Live pairs are disabled only with a promotion that this upload replaces;
+    those of promotions disabled earlier, or unknown, keep their own flag.
+    """
+    gone = _replaced(current_promos(promos), merged.promos, year).where("_replaced").select("promo_id", F.lit(True).alias("_off"))
+    columns = ["promo_id", "product_id", "plan_qty", "correction_qty", "disabled"]
+    live = current_promo_products(promo_products).join(gone, "promo_id", "left").withColumn(
+        "disabled", F.when(F.col("_off"), F.lit(1)).otherwise(F.col("disabled")).cast("int"))
+    return live.select(*columns, F.lit("LIVE").alias("origin")).unionByName(
+        merged.promo_products.select(*columns, F.lit("SCENARIO").alias("origin")))
+
+
+def uploaded_supports(supports: DataFrame, merged: StagedScenario, year: int) -> DataFrame:
+    """All trade supports after the upload; a replaced client's supports of the year are disabled."""
+    columns = ["support_id", "client_id", "budget_year", "support_type", "cost", "promo_ids"]
+    live = _replaced(supports.where(F.col("scenario_id").isNull()), merged.promos, year)
+    return live.select(*columns, F.col("_replaced").cast("int").alias("disabled"), F.lit("LIVE").alias("origin")).unionByName(
+        merged.supports.select(*columns, F.lit(0).alias("disabled"), F.lit("SCENARIO").alias("origin")))
 
 
 REPLACE_SCENARIO_SQL = f"""
@@ -113,34 +139,47 @@ SELECT promo_id, client_id, budget_year, CAST(disabled AS INTEGER), 'SCENARIO' F
 """
 
 
+SCENARIO_PRODUCTS_UPLOAD_SQL = f"""
+WITH m AS ({MERGE_SCENARIO_SQL}),
+hit AS (SELECT promo_id FROM ({{current_promos}}) WHERE budget_year = {{year}}
+          AND client_id IN (SELECT client_id FROM m WHERE client_id IS NOT NULL)),
+pp AS (SELECT * FROM (SELECT p.*, row_number() OVER (PARTITION BY scenario_id, promo_id, product_id ORDER BY "STAMP" DESC,
+         disabled DESC NULLS LAST, plan_qty DESC NULLS LAST, correction_qty DESC NULLS LAST) AS rn FROM promo_products p) WHERE rn = 1)
+SELECT promo_id, product_id, plan_qty, correction_qty,
+       CAST(CASE WHEN promo_id IN (SELECT promo_id FROM hit) THEN 1 ELSE disabled END AS INTEGER) AS disabled, 'LIVE' AS origin
+FROM pp WHERE scenario_id IS NULL
+UNION ALL
+SELECT m.promo_id, pp.product_id, pp.plan_qty, pp.correction_qty, CAST(pp.disabled AS INTEGER), 'SCENARIO'
+FROM pp JOIN m ON m.source_promo_id = pp.promo_id AND m.scenario_id = pp.scenario_id
+"""
+
+SCENARIO_SUPPORTS_UPLOAD_SQL = f"""
+WITH m AS ({MERGE_SCENARIO_SQL})
+SELECT support_id, client_id, budget_year, support_type, cost, promo_ids,
+       CAST(coalesce(budget_year = {{year}} AND client_id IN (SELECT client_id FROM m WHERE client_id IS NOT NULL), false)
+            AS INTEGER) AS disabled, 'LIVE' AS origin
+FROM supports WHERE scenario_id IS NULL
+UNION ALL
+SELECT support_id + {{shift}}, client_id, budget_year, support_type, cost, list_transform(promo_ids, lambda x: x + {{shift}}), 0, 'SCENARIO'
+FROM supports WHERE scenario_id IN ({{scenarios}}) AND budget_year = {{year}} AND EXISTS (SELECT 1 FROM m)
+"""
+
+
 def publish_scenario(spark: SparkSession, root: str, promos: DataFrame, promo_products: DataFrame,
-                     supports: DataFrame, merged: StagedScenario, year: int) -> DataFrame:
-    """Apply a staged scenario to the live tables and publish them together.
+                     supports: DataFrame, merged: StagedScenario, year: int) -> None:
+    """Publish the live tables as the upload leaves them, all in one step; a failed merge publishes nothing.
 
-    The affected clients' live promotions of the year are soft-deleted with
-    their products and the clients' supports of the year; the staged rows
-    are appended parents first. One pointer switch publishes all tables,
-    and a failed merge publishes nothing.
+    Promotions keep all their columns. Corrections and the links of supports to
+    promotions are tables of their own beside products and supports.
     """
-    replaced = replace_scenario(promos, merged.promos, year)
     if not merged.ok:
-        return replaced
-    off = replaced.where((F.col("origin") == "LIVE") & (F.col("disabled") == 1)).select("promo_id")
-    clients = merged.promos.select("client_id").distinct()
-    live_pp = promo_products.where(F.col("scenario_id").isNull())
-    pp_off = live_pp.join(off.withColumn("_off", F.lit(1)), "promo_id", "left").withColumn(
-        "disabled", F.when(F.col("_off") == 1, F.lit(1)).otherwise(F.col("disabled"))).drop("_off")
-    live_sup = supports.where(F.col("scenario_id").isNull())
-    hit = F.coalesce((F.col("_c") == 1) & (F.col("budget_year") == year), F.lit(False))
-    sup_off = live_sup.join(clients.withColumn("_c", F.lit(1)), "client_id", "left").withColumn(
-        "disabled", F.when(hit, F.lit(1)).otherwise(F.lit(0))).drop("_c")
-    tables = {
-        "promos": replaced,
-        "promo_products": pp_off.unionByName(merged.promo_products.withColumn("scenario_id", F.lit(None).cast("long")),
-                                             allowMissingColumns=True),
-        "supports": sup_off.unionByName(
-            merged.supports.withColumn("scenario_id", F.lit(None).cast("long")).withColumn("disabled", F.lit(0)),
-            allowMissingColumns=True),
-    }
-    publish_versions(spark, root, tables)
-    return replaced
+        return
+    products = uploaded_products(promos, promo_products, merged, year)
+    trade = uploaded_supports(supports, merged, year)
+    publish_versions(spark, root, {
+        "promos": uploaded_promos(promos, merged, year),
+        "promo_products": products.drop("correction_qty"),
+        "corrections": products.where(F.col("correction_qty").isNotNull()).select("promo_id", "product_id", "correction_qty", "disabled"),
+        "supports": trade.drop("promo_ids"),
+        "support_promos": trade.select("support_id", F.explode("promo_ids").alias("promo_id")).where("promo_id IS NOT NULL").distinct(),
+    })

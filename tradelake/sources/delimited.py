@@ -4,15 +4,16 @@ Spark's CSV defaults lose data: spaces are trimmed, an empty string
 returns as null and an embedded line break splits the row. The options
 here quote values that need it, double embedded quotes, mark null as
 ``\\N`` (so an empty string stays empty), keep white space, write
-timestamps with microseconds and read values that span lines. Text equal
-to the null marker itself cannot be told from null, so Parquet stays the
-default for lake tables and this format serves interchange.
+timestamps with microseconds and read values that span lines. Text that
+starts with a backslash gets one more in front, so that the text ``\\N``
+is not null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 SEPARATOR = "\x01"
 NULL_MARKER = "\\N"
@@ -34,7 +35,8 @@ _COMMON = {
 
 def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
     """Write ``df`` to the folder ``path`` as delimited parts with a header."""
-    out = df if files is None else df.repartition(files)
+    out = _texts(df, lambda c: F.concat(F.lit("\\"), c))
+    out = out if files is None else out.repartition(files)
     # An empty string is written as a quoted empty value, unlike null.
     out.write.mode(mode).options(**_COMMON).option("emptyValue", '""').csv(path)
 
@@ -52,6 +54,17 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
     reader = reader.option("inferSchema", "false").option("enforceSchema", "false")
     if corrupt_column:
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
+        reader = reader.option("columnPruning", "false")  # a value that is not asked for can be unreadable too
     else:
         reader = reader.option("mode", "FAILFAST")
-    return reader.schema(schema).csv(path)
+    return _texts(reader.schema(schema).csv(path), lambda c: F.substring(c, 2, 2**31 - 1), corrupt_column)
+
+
+def _texts(df: DataFrame, change, *but: str | None) -> DataFrame:
+    """``df`` with text that starts with a backslash changed, in all columns but those named."""
+    def column(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c.startswith("\\"), change(c)).otherwise(c).alias(name)
+
+    return df.select(*(column(f.name) if f.dataType == StringType() and f.name not in but else F.col(f"`{f.name}`")
+                       for f in df.schema.fields))

@@ -7,6 +7,7 @@ Spark readers and writers.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -68,17 +69,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a side file, then renamed."""
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file whole or not at all; False if ``path`` exists already."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".writing")
-    out = fs.create(tmp, True)
+    side = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(side, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.exists(p) and fs.rename(side, p):
+        return True
+    fs.delete(side, False)
+    return False
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -130,7 +130,7 @@ def reload_tables(spark: SparkSession, manifest: Iterable[tuple[str, str]], sche
             loaded = read_dataset(spark, target, target_format, source.schema)
             results.append(LoadResult(name, loaded.count(), same_multiset(source, loaded)))
         except Exception as exc:  # one failed load must not stop the others
-            results.append(LoadResult(name, None, False, str(exc)[:500]))
+            results.append(LoadResult(name, None, False, str(exc)))
     return results
 
 
@@ -248,22 +248,34 @@ def append_select(spark: SparkSession, table_path: str, predicate: str) -> None:
 
 
 def publish_versions(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write a new version of several tables, then switch one pointer to it.
+    """Write a new version of several tables, then name it in a new numbered marker.
 
-    Readers follow the pointer, so they see either the old or the new set of
-    tables, never a mix, and a table can be rebuilt from its own current
-    version (the old files stay until the pointer has moved).
+    Readers take the highest marker, and no marker is ever changed or deleted,
+    so at every moment they see one whole set of tables, the old or the new. A
+    table can be rebuilt from its own current version.
     """
     version = f"v-{uuid.uuid4().hex[:16]}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{version}/{name}")
-    fs.write_text(spark, f"{root.rstrip('/')}/_CURRENT", version)
+    number = max(_markers(spark, root), default=0) + 1
+    while not fs.write_new(spark, f"{root.rstrip('/')}/_versions/{number:012d}", version):
+        number += 1  # another writer took this number meanwhile
     return version
 
 
+def _markers(spark: SparkSession, root: str) -> list[int]:
+    return [int(e.name) for e in fs.list_dir(spark, f"{root.rstrip('/')}/_versions") if e.name.isdigit()]
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder name of the latest published version, or None."""
+    latest = max(_markers(spark, root), default=None)
+    return latest and fs.read_text(spark, f"{root.rstrip('/')}/_versions/{latest:012d}")
+
+
 def read_current(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame:
     """The current version of a published table (empty with ``schema`` if none)."""
-    version = fs.read_text(spark, f"{root.rstrip('/')}/_CURRENT")
+    version = current_version(spark, root)
     if version is None:
         if schema is None:
             raise FileNotFoundError(f"nothing published under {root}")
