@@ -32,6 +32,7 @@ def test_quality_check_passes_then_fails_on_damage(spark, workdir):
     empty = extract.land_entity(spark, lambda: src, RULES, "dbo", "e", "DELTA", f"{workdir}/raw", "2024-01-05",
                                 "2030-01-01 00:00:00", "2030-01-02 00:00:00")
     assert extract.quality_check(spark, empty.target_path, RULES, "e")[-1] is True
+    assert extract.quality_check(spark, empty.target_path, RULES, "e", counted=3)[-1] is False
     landed = spark.read.option("sep", "\x01").option("header", "true").option("multiLine", "true").csv(r.target_path)
     write_delimited(landed.limit(2), f"{workdir}/less")
     assert extract.quality_check(spark, f"{workdir}/less", RULES, "t")[-1] is False
@@ -122,3 +123,9 @@ def test_message_stream_counts_each_message_once(spark, workdir):
     assert consumed.where(~F.col("valid")).first()["file_name"] is None
     ledger = S.current_ledger(spark, f"{workdir}/ledger", LEDGER_SCHEMA).collect()
     assert [(r["file_name"], r["last_status"], r["pending"]) for r in ledger] == [("f1", "SUCCESS", False)]
+
+
+def test_column_profile_counts_rows_nulls_and_values(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, "a"), (3, "b")], "k long, s string")
+    got = {r["column_name"]: tuple(r)[1:] for r in extract.raw_column_profile(df).collect()}
+    assert got == {"k": (4, 0, 3.0), "s": (4, 1, 2.0)}

@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tradelake.jobs import planning
 from tradelake.plans import audit, baseline, catalog, extract, promo, scenario
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_promo_products, current_promos
 from tradelake.session import read_table
-from tradelake.sources.lake import read_current
+from tradelake.sources.lake import archive_summary, read_current
 
 T = dt.datetime
 
@@ -232,3 +233,36 @@ def test_nightly_baseline_applies_pending_files_in_order(spark):
               for r in baseline.nightly_splits(b, ledger).collect()}
     assert splits == {("early.dat", 1): (5.0, "CHANGED"), ("late.dat", 1): (None, "CHANGED"),
                       ("late.dat", 9): (None, "NEW")}
+
+
+def test_an_open_end_adds_no_weeks_and_bounds_are_exact(spark):
+    pairs = spark.createDataFrame([(1, 5, 9, T(2024, 1, 3), T(9999, 12, 31)), (2, 5, 9, T(2024, 1, 9), T(2024, 1, 10)),
+                                   (3, 5, 9, T(2030, 1, 1), T(2031, 1, 1))],
+                                  "promo_id long, product_id long, client_id long, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    facts = spark.createDataFrame([(9, 5, T(2024, 1, d).date()) for d in range(1, 21)], "client_id long, product_id long, _day date")
+    met = promo._in_period(pairs, facts, facts.agg(F.min("_day"), F.max("_day")))
+    assert {r["promo_id"]: r["count"] for r in met.groupBy("promo_id").count().collect()} == {1: 18, 2: 2}
+
+
+def test_a_failed_night_leaves_incidents_open_and_keeps_the_archive(spark, data_root, workdir):
+    root = f"{data_root}/sf0.001"
+    before = sorted(map(str, read_table(spark, root, "incidents").collect()))
+    results = {"promo_totals": spark.range(3)}
+    after = planning.end_night(spark, root, workdir, "FAILURE", "it broke", results)
+    assert sorted(map(str, after.collect())) == before
+    assert [r["log_message"] for r in spark.read.parquet(f"{workdir}/log").collect()] == ["[ERROR]: it broke"]
+    rows = {r["table_name"]: r["rows_archived"] for r in archive_summary(spark, f"{workdir}/archive").collect()}
+    assert rows["promo_totals"] == 3 and set(rows) == {"promos", "promo_products", "supports", "promo_totals"}
+
+
+def test_new_products_take_part_in_the_night(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    totals = planning.run_promo_nightly_recalc(spark, root)
+    rows = {r["promo_id"]: r for r in totals.collect()}
+    promos, products = read_table(spark, root, "promos"), read_table(spark, root, "promo_products")
+    selected = promo.select_for_recalculation(promos, read_table(spark, root, "incidents"), planning.P.NIGHT_TS)
+    assert rows.keys() == {r["promo_id"] for r in selected.collect()} and rows
+    usual = {r["promo_id"]: r["plan_baseline_qty"] for r in planning.run_promo_totals(spark, root).collect()}
+    new = {r["promo_id"] for r in promo.resolve_promo_products(promos, products, read_table(spark, root, "materials")).where("is_new").collect()}
+    more = {i for i, r in rows.items() if r["plan_baseline_qty"] > usual[i] + 1e-6}
+    assert more and more <= new

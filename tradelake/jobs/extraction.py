@@ -157,13 +157,13 @@ def run_raw_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Full extracts of deliveries, promos and order lines, landed, then checked."""
     work = new_work_dir(spark, "raw-qc")
     cat = read_table(spark, root, "catalog_columns")
-    landed, sources = {}, {}
+    landed, sources, counts = {}, {}, {}
     for name in ("deliveries", "promos", "order_lines"):
         src = read_table(spark, root, name)
         rules = catalog.entity_rules(cat, "dbo", name)
         r = extract.land_entity(spark, lambda src=src: src, rules, "dbo", name, "FULL", f"{work}/raw", P.RAW_LOAD_DATE, None, None)
-        landed[name], sources[name] = r.target_path, src.schema
-    result = extract.raw_quality_check(spark, landed, cat, "dbo", sources)
+        landed[name], sources[name], counts[name] = r.target_path, src.schema, r.qc_count
+    result = extract.raw_quality_check(spark, landed, cat, "dbo", sources, counts)
     result.write.mode("overwrite").parquet(f"{work}/audit/quality")
     saved = spark.read.parquet(f"{work}/audit/quality")
     extract.require_passed(saved)

@@ -39,8 +39,6 @@ NEXT_NIGHT_TS = "2024-07-01 22:30:00"
 RELEASE_TS = "2024-07-02 06:00:00"
 HANDLER_1 = "h1-night"
 HANDLER_2 = "h2-night"
-NIGHT_STATUS = "SUCCESS"
-NIGHT_ERROR = "recalculation failed"
 DIFFERENCE_DAY = "2023-03-09"
 
 # Marts.

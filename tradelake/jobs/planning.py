@@ -17,7 +17,6 @@ from tradelake.plans.current import current_deliveries, current_promo_products,
 from tradelake.plans.ledger import file_events, file_ledger
 from tradelake.plans.audit_store import audited_build
 from tradelake.session import new_work_dir, read_table
-from tradelake.sources import fs
 from tradelake.sources.files import client_snapshot_tasks, fan_out_snapshot
 from tradelake.sources.lake import archive_snapshot, publish_versions, read_current
 
@@ -168,6 +167,8 @@ def run_baseline_nightly(spark: SparkSession, root: str) -> DataFrame:
             derived = baseline.derive_baselines(result, _t(spark, root, "materials"),
                                                 baseline.coefficient_table(spark, P.COEFFICIENTS))
             derived.write.parquet(f"{work}/derived")
+            # The derived rows need no further processing: the next version has their flags cleared.
+            publish_versions(spark, f"{work}/baseline", {"baseline": result.withColumn("need_processing", F.lit(0))})
         return result
     except Exception as exc:
         spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + str(exc))],
@@ -186,27 +187,38 @@ def run_select_for_recalculation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _blocks_after_two_runs(spark: SparkSession, root: str, path: str) -> str:
-    promos, incidents = _t(spark, root, "promos"), _t(spark, root, "incidents")
+def _blocks(spark: SparkSession, blocks: str) -> DataFrame:
+    return read_current(spark, blocks, "blocked_promo", promo.BLOCK_SCHEMA)
+
+
+def _block(spark: SparkSession, blocks: str, selected: DataFrame, handler: str, ts: str) -> None:
+    """Add blocks of the selected promotions to the block table."""
+    known = _blocks(spark, blocks)
+    publish_versions(spark, blocks, {"blocked_promo": known.unionByName(promo.block_promos(known, selected, handler, ts))})
+
+
+def _release(spark: SparkSession, blocks: str, handler: str, ts: str) -> None:
+    """Release a handler's blocks in the block table."""
+    publish_versions(spark, blocks, {"blocked_promo": promo.unblock_promos(_blocks(spark, blocks), handler, ts)})
+
+
+def _blocks_after_two_runs(spark: SparkSession, root: str) -> str:
+    blocks = f"{new_work_dir(spark, 'blocks')}/blocks"
     for handler, ts in ((P.HANDLER_1, P.NIGHT_TS), (P.HANDLER_2, P.NEXT_NIGHT_TS)):
-        existing = spark.read.parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], promo.BLOCK_SCHEMA)
-        sel = promo.select_for_recalculation(promos, incidents, ts)
-        promo.block_promos(existing, sel, handler, ts).write.mode("append").parquet(path)
-    return path
+        _block(spark, blocks, promo.select_for_recalculation(_t(spark, root, "promos"), _t(spark, root, "incidents"), ts), handler, ts)
+    return blocks
 
 
 def run_block_promos(spark: SparkSession, root: str) -> DataFrame:
-    path = _blocks_after_two_runs(spark, root, f"{new_work_dir(spark, 'blocks')}/blocked_promo")
-    return spark.read.parquet(path)
+    """The block table after the selections of two nights."""
+    return _blocks(spark, _blocks_after_two_runs(spark, root))
 
 
 def run_unblock_promos(spark: SparkSession, root: str) -> DataFrame:
-    """Blocks after two runs, then the first handler released (a new table version)."""
-    work = new_work_dir(spark, "unblock")
-    path = _blocks_after_two_runs(spark, root, f"{work}/blocked_promo")
-    released = promo.unblock_promos(spark.read.parquet(path), P.HANDLER_1, P.RELEASE_TS)
-    publish_versions(spark, f"{work}/blocks", {"blocked_promo": released})
-    return read_current(spark, f"{work}/blocks", "blocked_promo")
+    """The same block table after the first handler's release."""
+    blocks = _blocks_after_two_runs(spark, root)
+    _release(spark, blocks, P.HANDLER_1, P.RELEASE_TS)
+    return _blocks(spark, blocks)
 
 
 def run_resolve_promo_products(spark: SparkSession, root: str) -> DataFrame:
@@ -219,13 +231,13 @@ def run_resolve_promo_products(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _plan(spark: SparkSession, root: str) -> DataFrame:
-    return promo.plan_parameters(_t(spark, root, "promos"), _t(spark, root, "promo_products"),
+def _plan(spark: SparkSession, root: str, products: DataFrame | None = None) -> DataFrame:
+    return promo.plan_parameters(_t(spark, root, "promos"), products or _t(spark, root, "promo_products"),
                                  _t(spark, root, "baseline_in"), _t(spark, root, "conditions"))
 
 
-def _actuals(spark: SparkSession, root: str) -> DataFrame:
-    return promo.promo_actuals(_t(spark, root, "promos"), _t(spark, root, "promo_products"),
+def _actuals(spark: SparkSession, root: str, products: DataFrame | None = None) -> DataFrame:
+    return promo.promo_actuals(_t(spark, root, "promos"), products or _t(spark, root, "promo_products"),
                                _t(spark, root, "deliveries"), _t(spark, root, "ship_to_nodes"))
 
 
@@ -248,7 +260,8 @@ def run_promo_actuals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_actual_parameters(spark: SparkSession, root: str) -> DataFrame:
-    return _write_levels(spark, "actual", promo.actual_parameters(_plan(spark, root), _actuals(spark, root)),
+    planned = promo.planned_baselines(_t(spark, root, "promos"), _t(spark, root, "promo_products"), _t(spark, root, "baseline_in"))
+    return _write_levels(spark, "actual", promo.actual_parameters(planned, _actuals(spark, root)),
                          ["baseline_qty", "actual_qty", "actual_incremental_qty"])
 
 
@@ -261,9 +274,12 @@ def run_apply_rates(spark: SparkSession, root: str) -> DataFrame:
     return promo.apply_rates(_t(spark, root, "promos"), _t(spark, root, "conditions"))
 
 
-def _totals(spark: SparkSession, root: str) -> DataFrame:
-    plan = _plan(spark, root)
-    actual = promo.actual_parameters(plan, _actuals(spark, root))
+def _totals(spark: SparkSession, root: str, products: DataFrame | None = None) -> DataFrame:
+    """Promotion totals, calculated once for each pair from the written plan."""
+    path = f"{new_work_dir(spark, 'plan')}/product_level"
+    _plan(spark, root, products).write.parquet(path)
+    plan = spark.read.parquet(path)
+    actual = promo.actual_parameters(plan, _actuals(spark, root, products))
     return promo.promo_totals(_t(spark, root, "promos"), plan, actual, run_allocate_support(spark, root))
 
 
@@ -289,8 +305,7 @@ def run_daily_difference(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "difference")
     diff.write.parquet(f"{work}/difference")
     out = spark.read.parquet(f"{work}/difference")
-    out.select("promo_id", "product_id", F.col("current_qty").alias("previous_qty")).write.parquet(
-        f"{work}/previous_day")
+    promo.values_after(pp, P.DIFFERENCE_DAY).write.parquet(f"{work}/previous_day")
     return out
 
 
@@ -298,47 +313,50 @@ def run_close_incidents(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, "incidents", "incidents", promo.close_incidents(_t(spark, root, "incidents"), P.NIGHT_TS))
 
 
-def run_end_night_processing(spark: SparkSession, root: str) -> DataFrame:
-    """Close the night: incidents on success, the error log on failure, the archive always."""
-    work = new_work_dir(spark, "end-night")
+def end_night(spark: SparkSession, root: str, work: str, status: str, error: str = "",
+              results: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Close incidents after a success, log the error after a failure, and archive inputs and results in both cases."""
     incidents = _t(spark, root, "incidents")
-    if P.NIGHT_STATUS == "SUCCESS":
+    if status == "SUCCESS":
         after = promo.close_incidents(incidents, P.NIGHT_TS)
     else:
-        spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + P.NIGHT_ERROR)],
-                              "run_id string, seq bigint, log_message string").write.mode("append").parquet(
-            f"{work}/log")
+        spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + error)],
+                              "run_id string, seq bigint, log_message string").write.mode("append").parquet(f"{work}/log")
         after = incidents
     publish_versions(spark, f"{work}/incidents", {"incidents": after})
-    archive_snapshot({"promos": _t(spark, root, "promos"), "promo_products": _t(spark, root, "promo_products"),
-                      "supports": _t(spark, root, "supports")}, f"{work}/archive", P.NIGHT_TS[:10])
-    spark.createDataFrame([("night_processing", False)], "flag string, raised boolean").write.mode(
-        "overwrite").parquet(f"{work}/flags")
+    inputs = {name: _t(spark, root, name) for name in ("promos", "promo_products", "supports")}
+    archive_snapshot({**inputs, **(results or {})}, f"{work}/archive", P.NIGHT_TS[:10])
+    spark.createDataFrame([("night_processing", False)], "flag string, raised boolean").write.mode("overwrite").parquet(
+        f"{work}/flags")
     return read_current(spark, f"{work}/incidents", "incidents")
 
 
+def run_end_night_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Close a successful night with its promotion totals."""
+    return end_night(spark, root, new_work_dir(spark, "end-night"), "SUCCESS", results={"promo_totals": run_promo_totals(spark, root)})
+
+
 def run_promo_nightly_recalc(spark: SparkSession, root: str) -> DataFrame:
     """The night's chain: select, block, resolve, calculate, publish, unblock, difference.
 
-    Returns the published promotion totals of the promotions recalculated
+    Products that a promotion's rule covers for the first time take part in the
+    calculation. Returns the published totals of the promotions recalculated
     tonight.
     """
     work = new_work_dir(spark, "night")
-    promos, incidents = _t(spark, root, "promos"), _t(spark, root, "incidents")
-    sel = promo.select_for_recalculation(promos, incidents, P.NIGHT_TS)
-    sel.write.parquet(f"{work}/selection")
-    sel = spark.read.parquet(f"{work}/selection")
-    blocks = promo.block_promos(spark.createDataFrame([], promo.BLOCK_SCHEMA), sel, P.HANDLER_1, P.NIGHT_TS)
-    blocks.write.parquet(f"{work}/blocks_open")
-    promo.resolve_promo_products(promos, _t(spark, root, "promo_products"), _t(spark, root, "materials")).where(
-        F.col("is_new")).write.parquet(f"{work}/new_promo_products")
-    totals = _totals(spark, root).join(sel.select("promo_id"), "promo_id", "left_semi")
-    rates = promo.apply_rates(promos, _t(spark, root, "conditions")).join(sel.select("promo_id"), "promo_id",
-                                                                          "left_semi")
+    promos, products = _t(spark, root, "promos"), _t(spark, root, "promo_products")
+    promo.select_for_recalculation(promos, _t(spark, root, "incidents"), P.NIGHT_TS).write.parquet(f"{work}/selection")
+    selected = spark.read.parquet(f"{work}/selection")
+    _block(spark, f"{work}/blocks", selected, P.HANDLER_1, P.NIGHT_TS)
+    tonight = selected.select("promo_id").distinct()
+    resolved = promo.resolve_promo_products(promos, products, _t(spark, root, "materials")).join(tonight, "promo_id", "left_semi")
+    promo.new_products(resolved, P.NIGHT_TS).write.parquet(f"{work}/new_promo_products")
+    products = products.unionByName(spark.read.parquet(f"{work}/new_promo_products"))
+    totals = _totals(spark, root, products).join(tonight, "promo_id", "left_semi")
+    rates = promo.apply_rates(promos, _t(spark, root, "conditions")).join(tonight, "promo_id", "left_semi")
     publish_versions(spark, f"{work}/published", {"promo_totals": totals, "promo_rates": rates})
-    released = promo.unblock_promos(spark.read.parquet(f"{work}/blocks_open"), P.HANDLER_1, P.RELEASE_TS)
-    released.write.parquet(f"{work}/blocks_released")
-    promo.daily_difference(_t(spark, root, "promo_products"), P.NIGHT_TS[:10]).write.parquet(f"{work}/difference")
+    _release(spark, f"{work}/blocks", P.HANDLER_1, P.RELEASE_TS)
+    promo.daily_difference(products, P.NIGHT_TS[:10]).write.parquet(f"{work}/difference")
     return read_current(spark, f"{work}/published", "promo_totals")
 
 

@@ -259,8 +259,11 @@ def landed_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def quality_check(spark: SparkSession, path: str, rules: list[ColumnRule], table_name: str,
-                  source: StructType | None = None) -> tuple:
-    """Check one landed extract against its catalog: counts, columns, nulls, unreadable rows."""
+                  source: StructType | None = None, counted: int = 0) -> tuple:
+    """Check one landed extract against its catalog: counts, columns, nulls, unreadable rows.
+
+    ``counted`` is the source's row count, which an extract without rows can't carry itself.
+    """
     header = landed_columns(spark, path)
     known = {r.name for r in rules}
     missing = sorted(known - set(header))
@@ -278,14 +281,15 @@ def quality_check(spark: SparkSession, path: str, rules: list[ColumnRule], table
     r = df.agg(F.count(F.lit(1)).alias("n"), qc.alias("qc"),
                F.count_if(good & null_hit).alias("nulls"), F.count_if(~good).alias("bad")).first()
     landed, qc_value = int(r["n"]), r["qc"]
-    passed = (landed == (qc_value or 0) and not missing and not extra and r["nulls"] == 0 and r["bad"] == 0)
+    passed = (landed == (counted if qc_value is None else qc_value) and not missing and not extra and r["nulls"] == 0 and r["bad"] == 0)
     return (table_name, landed, qc_value, missing, extra, int(r["nulls"]), int(r["bad"]), passed)
 
 
 def raw_quality_check(spark: SparkSession, landed: dict[str, str], catalog: DataFrame, schema_name: str = "dbo",
-                      sources: dict[str, StructType] | None = None) -> DataFrame:
+                      sources: dict[str, StructType] | None = None, counts: dict[str, int] | None = None) -> DataFrame:
     """One quality row per landed entity; ``passed`` only when everything agrees."""
-    rows = [quality_check(spark, path, entity_rules(catalog, schema_name, name), name, (sources or {}).get(name))
+    rows = [quality_check(spark, path, entity_rules(catalog, schema_name, name), name, (sources or {}).get(name),
+                          (counts or {}).get(name, 0))
             for name, path in sorted(landed.items())]
     return spark.createDataFrame(rows, QUALITY_SCHEMA)
 

@@ -45,7 +45,6 @@ def select_for_recalculation(promos: DataFrame, incidents: DataFrame, ts: str) -
         incidents.where((F.col("created_ts") <= at) & (F.col("processed_ts").isNull() | (F.col("processed_ts") > at)))
         .groupBy("client_id").agg(F.count_distinct("incident_id").alias("n_incidents"))
     )
-    # One row per client: a dimension-sized side, broadcast once its size is proven.
     return active_promos(promos).select("promo_id", "client_id").join(
         open_incidents, "client_id").select("promo_id", "client_id", "n_incidents")
 
@@ -94,27 +93,47 @@ def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materia
 # ------------------------------------------------------------- plan
 
 
-def plan_parameters(promos: DataFrame, promo_products: DataFrame, baseline_in: DataFrame,
-                    conditions: DataFrame) -> DataFrame:
-    """Planned baseline, incremental volume and value of each active pair.
+def _week(day: F.Column) -> F.Column:
+    return F.floor(F.date_diff(day, F.lit("1970-01-05").cast("date")) / 7)
 
-    The baseline of a pair sums the client's weeks of the product starting
-    within the promotion's dates; the price is the list price valid on the
-    start date, the client's own before the default.
+
+def _in_period(pairs: DataFrame, facts: DataFrame, span: DataFrame) -> DataFrame:
+    """Rows of ``facts`` (client_id, product_id, _day, ...) within the dates of each pair of the same client and product.
+
+    Pairs are expanded by week, only over the weeks that the one-row ``span``
+    (its first and last day) covers, and the exact dates are tested in the
+    join: an open end such as the year 9999 adds no rows.
     """
+    low, high = span.first()
+    first, last = F.to_date("start_ts"), F.to_date("end_ts")
+    start, end = F.greatest(first, F.lit(low)), F.least(last, F.lit(high))
+    weeks = pairs.where((first <= last) & (start <= end)).select(
+        "promo_id", "product_id", "client_id", start.alias("_first"), end.alias("_last"),
+        F.explode(F.sequence(_week(start), _week(end))).alias("_week"))
+    met = weeks.join(facts.withColumn("_week", _week(F.col("_day"))), ["client_id", "product_id", "_week"])
+    return met.where(F.col("_day").between(F.col("_first"), F.col("_last")))
+
+
+def planned_baselines(promos: DataFrame, promo_products: DataFrame, baseline_in: DataFrame) -> DataFrame:
+    """Each active pair with ``baseline_qty``: the client's weeks of the product starting within the promotion's dates."""
     pairs = active_pairs(promos, promo_products)
     base = current_baseline(baseline_in).where(F.col("qty").isNotNull()).select(
         "product_id", "client_id", F.to_date("week_start").alias("_day"), F.col("qty").alias("_qty"))
-    # Each pair meets only the weeks starting on a day of its own period: an equi-join
-    # on (product, client, day) instead of every week of the pair's history.
-    first, last = F.to_date("start_ts"), F.to_date("end_ts")
-    period_days = pairs.where(first <= last).select(
-        "promo_id", "product_id", "client_id", F.explode(F.sequence(first, last)).alias("_day"))
-    in_period = period_days.join(base, ["product_id", "client_id", "_day"]).groupBy("promo_id", "product_id").agg(
-        F.sum("_qty").alias("_base"))
-    priced = price_at(pairs, price_list(conditions), "start_ts", "price")
-    out = priced.join(in_period, ["promo_id", "product_id"], "left").withColumn(
-        "baseline_qty", F.coalesce("_base", F.lit(0.0)))
+    span = baseline_in.agg(F.to_date(F.min("week_start")), F.to_date(F.max("week_start")))
+    sums = _in_period(pairs, base, span).groupBy("promo_id", "product_id").agg(F.sum("_qty").alias("_base"))
+    return pairs.join(sums, ["promo_id", "product_id"], "left").withColumn(
+        "baseline_qty", F.coalesce("_base", F.lit(0.0))).drop("_base")
+
+
+def plan_parameters(promos: DataFrame, promo_products: DataFrame, baseline_in: DataFrame,
+                    conditions: DataFrame) -> DataFrame:
+    """Planned baseline, incremental volume and value of each active pair.
+
+    The price is the list price valid on the start date, the client's own
+    before the default.
+    """
+    pairs = planned_baselines(promos, promo_products, baseline_in)
+    out = price_at(pairs, price_list(conditions), "start_ts", "price")
     out = out.withColumn("plan_incremental_qty", F.col("baseline_qty") * F.col("uplift_pct") / 100)
     return out.select("promo_id", "product_id", "baseline_qty", "plan_incremental_qty", "price",
                       (F.col("plan_incremental_qty") * F.col("price")).alias("plan_incremental_value"))
@@ -127,28 +146,23 @@ def promo_actuals(promos: DataFrame, promo_products: DataFrame, deliveries: Data
                   ship_to_nodes: DataFrame) -> DataFrame:
     """Actual shipped volume and value of each active pair within its dates.
 
-    Deliveries are first reduced to one row per (client, product, day), and
-    each pair is expanded into the days of its own period, so the join is an
-    equi-join on (client, product, day): every match is a hit, and a long
-    delivery history adds no candidate rows to a short promotion.
+    Deliveries are first reduced to one row per client, product and day.
     """
     pairs = active_pairs(promos, promo_products)
     daily = (deliveries_with_client(deliveries, ship_to_nodes).where(F.col("client_id").isNotNull())
              .groupBy("client_id", "product_id", F.to_date("ship_ts").alias("_day"))
              .agg(F.sum("qty").alias("_qty"), F.sum("value").alias("_value")))
-    first, last = F.to_date("start_ts"), F.to_date("end_ts")
-    period_days = pairs.where(first <= last).select(
-        "promo_id", "product_id", "client_id", F.explode(F.sequence(first, last)).alias("_day"))
-    hits = period_days.join(daily, ["client_id", "product_id", "_day"]).groupBy("promo_id", "product_id").agg(
+    span = deliveries.agg(F.to_date(F.min("ship_ts")), F.to_date(F.max("ship_ts")))
+    hits = _in_period(pairs, daily, span).groupBy("promo_id", "product_id").agg(
         F.sum("_qty").alias("_qty"), F.sum("_value").alias("_value"))
     return pairs.select("promo_id", "product_id").join(hits, ["promo_id", "product_id"], "left").select(
         "promo_id", "product_id", F.coalesce("_qty", F.lit(0.0)).alias("actual_qty"),
         F.coalesce("_value", F.lit(0).cast("decimal(38,10)")).cast("decimal(38,10)").alias("actual_value"))
 
 
-def actual_parameters(plan: DataFrame, actuals: DataFrame) -> DataFrame:
+def actual_parameters(planned: DataFrame, actuals: DataFrame) -> DataFrame:
     """Actual increment and uplift of each pair against its planned baseline."""
-    j = plan.select("promo_id", "product_id", "baseline_qty").join(
+    j = planned.select("promo_id", "product_id", "baseline_qty").join(
         actuals.select("promo_id", "product_id", "actual_qty"), ["promo_id", "product_id"])
     inc = F.col("actual_qty") - F.col("baseline_qty")
     return j.select(
@@ -266,6 +280,19 @@ def _value_before(history: DataFrame, cut: F.Column, name: str) -> DataFrame:
     return last.select("promo_id", "product_id", value.alias(name))
 
 
+def values_after(promo_products: DataFrame, day: str) -> DataFrame:
+    """The planned volume of every live pair at the end of ``day``."""
+    end = F.timestamp_add("DAY", F.lit(1), F.lit(day).cast("date").cast("timestamp_ntz"))
+    return _value_before(promo_products.where(F.col("scenario_id").isNull()), end, "previous_qty")
+
+
+def new_products(resolved: DataFrame, ts: str) -> DataFrame:
+    """Change records of the resolved pairs that are new, without a planned volume yet."""
+    return resolved.where("is_new").select(
+        "promo_id", F.lit(None).cast("long").alias("scenario_id"), "product_id", F.lit(None).cast("double").alias("plan_qty"),
+        F.lit(None).cast("double").alias("correction_qty"), F.lit(0).alias("disabled"), _ts(ts).alias("STAMP"))
+
+
 def daily_difference(promo_products: DataFrame, day: str) -> DataFrame:
     """Change of planned volume per live pair over ``day``, changed pairs only.
 
