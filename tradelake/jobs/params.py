@@ -46,6 +46,10 @@ ROLLING_START = "2024-01-01"
 ESTIMATE_YEAR = 2024
 ESTIMATE_AS_OF = "2024-07-01"
 
+# Mart builds between which late and corrected deliveries are found.
+BUILD_BEFORE = "2024-06-01 00:00:00"
+BUILD_AFTER = "2024-09-01 00:00:00"
+
 # Baseline change sets and derivation coefficients per product category.
 UPSERT_D1 = "2023-06-01 00:00:00"
 UPSERT_D2 = "2024-06-01 00:00:00"

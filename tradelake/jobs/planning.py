@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.jobs import params as P
-from tradelake.plans import baseline, marts, promo, scenario
+from tradelake.plans import baseline, history, marts, promo, scenario
 from tradelake.plans.current import current_deliveries, current_promo_products, current_promos
 from tradelake.plans.ledger import file_events, file_ledger
 from tradelake.plans.audit_store import audited_build
@@ -423,6 +423,25 @@ def run_scenario_supports_upload(spark: SparkSession, root: str) -> DataFrame:
     return scenario.uploaded_supports(_t(spark, root, "supports"), merged, P.SCENARIO_YEAR)
 
 
+# ------------------------------------------------------------------ history
+
+
+def run_promo_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.promo_change_history(_t(spark, root, "promos"))
+
+
+def run_volume_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return history.volume_restatement(_t(spark, root, "deliveries"), P.BUILD_BEFORE, P.BUILD_AFTER)
+
+
+def run_shipto_hierarchy_paths(spark: SparkSession, root: str) -> DataFrame:
+    return history.shipto_hierarchy_paths(_t(spark, root, "ship_to_nodes"))
+
+
+def run_hierarchy_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return history.hierarchy_volume_rollup(_t(spark, root, "deliveries"), _t(spark, root, "ship_to_nodes"))
+
+
 # ------------------------------------------------------------------ copies
 
 

@@ -1,4 +1,4 @@
-"""Nearest flagged ancestor in a parent-pointer hierarchy.
+"""Ancestors in a parent-pointer hierarchy: the nearest flagged one, or all.
 
 Each node walks up through its parent until it meets a node with the flag
 set (a client in the customer hierarchy). The walk ends without a result
@@ -70,3 +70,30 @@ def nearest_flagged_ancestor(nodes: DataFrame, id_col: str, parent_col: str, fla
         F.when(F.col("status") == FOUND, F.col("target")).alias("ancestor_id"),
         F.when(F.col("status") == FOUND, F.col("steps")).cast("int").alias("depth"),
     )
+
+
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """``(node_id, ancestors, path_end)`` for every distinct node id, the parent first.
+
+    The walk ends as ROOT at a null parent, as MISSING at a parent without a
+    row, and as LOOP before it repeats a node. Every round appends the path of
+    the node that the walk has reached, which doubles its length.
+    """
+    base = nodes.select(F.col(id_col).alias("node_id"), F.col(parent_col).alias("ahead")).where(F.col("node_id").isNotNull())
+    state = cut_lineage(base.groupBy("node_id").agg(F.min("ahead").alias("ahead")).select(
+        "node_id", "ahead", F.array().cast("array<bigint>").alias("ancestors"),
+        F.when(F.col("ahead").isNull(), "ROOT").otherwise("OPEN").alias("path_end")))
+    while not (walking := state.where("path_end = 'OPEN'")).isEmpty():
+        reached = state.select(F.col("node_id").alias("r_id"), F.col("ahead").alias("r_ahead"),
+                               F.col("ancestors").alias("r_ancestors"), F.col("path_end").alias("r_end"))
+        joined = walking.join(reached, F.col("ahead") == F.col("r_id"), "left")
+        walk = F.concat(F.array("node_id"), "ancestors", F.array("r_id"), "r_ancestors")
+        # All that follows a repeated node has been met before, so the distinct nodes are the path up to it.
+        met = F.array_distinct("walk")
+        moved = joined.withColumn("walk", F.when(F.col("r_id").isNotNull(), walk)).select(
+            "node_id", F.col("r_ahead").alias("ahead"),
+            F.coalesce(F.slice(met, F.lit(2), F.size(met)), "ancestors").alias("ancestors"),
+            F.when(F.col("r_id").isNull(), "MISSING").when(F.size(met) < F.size("walk"), "LOOP").otherwise(F.col("r_end"))
+            .alias("path_end"))
+        state = cut_lineage(state.where("path_end <> 'OPEN'").unionByName(moved))
+    return state.select("node_id", "ancestors", "path_end")

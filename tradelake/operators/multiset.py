@@ -4,14 +4,13 @@ Two tables are equal as multisets when every distinct row appears the same
 number of times in both. The check first compares row counts and two
 order-independent content checksums (sums of 64-bit row hashes with two
 seeds, summed as decimals so they never overflow); tables that differ
-there are unequal. Otherwise the exact check groups each side by all its
-columns and joins the counts, one shuffle per side, with null-safe keys.
+there are unequal. Otherwise each side is grouped by a 128-bit digest of its
+rows and the counts are joined, so that only digests are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +39,17 @@ def checksum(df: DataFrame) -> Checksum:
     return Checksum(int(r["n"]), int(r["a"]), int(r["b"]))
 
 
+def _row_counts(df: DataFrame, name: str) -> DataFrame:
+    """How often each row occurs, by a digest that tells which columns are null."""
+    cols = [F.col(f"`{c}`") for c in sorted(df.columns)]
+    cells = [*cols, *(c.isNull() for c in cols)]
+    digests = df.select(F.xxhash64(*cells).alias("a"), F.xxhash64(F.lit("second"), *cells).alias("b"))
+    return digests.groupBy("a", "b").agg(F.count(F.lit(1)).alias(name))
+
+
 def same_multiset(left: DataFrame, right: DataFrame) -> bool:
-    """Exact multiset equality of two tables with the same column names."""
-    if sorted(left.columns) != sorted(right.columns):
-        return False
-    if checksum(left) != checksum(right):
+    """Multiset equality of two tables with the same column names."""
+    if sorted(left.columns) != sorted(right.columns) or checksum(left) != checksum(right):
         return False
-    cols = sorted(left.columns)
-    lc = left.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n_left"))
-    rc = right.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n_right"))
-    cond = reduce(lambda a, b: a & b, [lc[f"`{c}`"].eqNullSafe(rc[f"`{c}`"]) for c in cols])
-    joined = lc.join(rc, cond, "full_outer")
-    mismatch = joined.where(~F.coalesce(F.col("_n_left") == F.col("_n_right"), F.lit(False)))
-    return mismatch.isEmpty()
+    counts = _row_counts(left, "n_left").join(_row_counts(right, "n_right"), ["a", "b"], "full_outer")
+    return counts.where(~F.col("n_left").eqNullSafe(F.col("n_right"))).isEmpty()

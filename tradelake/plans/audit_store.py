@@ -74,6 +74,12 @@ class AuditStore:
     def bookmarks(self) -> DataFrame:
         return read_current(self.spark, f"{self.root}/bookmarks", "bookmarks", BOOKMARK_SCHEMA)
 
+    def bookmark(self, job: str, source: str) -> str | None:
+        """The stored bookmark of (job, source), or None before its first complete run."""
+        mine = self.bookmarks().where((F.col("job") == job) & (F.col("source") == source))
+        found = mine.select(F.col("bookmark").cast("string").alias("b")).first()
+        return found and found["b"]
+
     def advance_bookmark(self, job: str, source: str, to: str, run_id: str) -> None:
         """Move (job, source) to ``to`` unless it is already later; others untouched.
 

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tradelake.functions.offsets import stamp_to_utc
+from tradelake.operators.latest import latest_per_key
 from tradelake.plans.catalog import (
     CHANGE_STAMP,
     QC_COLUMN,
@@ -31,13 +32,16 @@ from tradelake.plans.catalog import (
     normalize_columns,
 )
 from tradelake.sources.delimited import SEPARATOR, read_delimited
-from tradelake.sources.lake import land_raw, read_dataset, write_dataset
+from tradelake.sources.lake import land_raw, read_dataset, replace_keyed_rows, write_dataset
 
 # Offsets stay within a day of UTC, so a stamp's wall-clock text lies within
 # a day of its UTC value. Text comparisons on that widened window reach the
 # Parquet scan as pushed filters; the exact UTC test follows.
 _STAMP_MARGIN = dt.timedelta(days=1)
 
+#: When a row was last modified, in tables without a change stamp.
+MODIFIED = "LastModifiedDate"
+
 
 def _text_bound(value: str, shift: dt.timedelta) -> str:
     t = dt.datetime.fromisoformat(value) + shift
@@ -68,10 +72,13 @@ def with_qc_count(df: DataFrame) -> tuple[DataFrame, int]:
 
 def extract(df: DataFrame, rules: list[ColumnRule], method: str, lo: str | None = None,
             hi: str | None = None) -> DataFrame:
-    """The normalised rows of a full or change-stamp extract (without the count)."""
+    """The normalised rows of a full or delta extract (without the count).
+
+    A delta goes by the change stamp, or by the modification time in a table without one.
+    """
     if method == "DELTA":
-        stamp_text = isinstance(df.schema[CHANGE_STAMP].dataType, StringType)
-        df = stamp_window(df, lo, hi, CHANGE_STAMP, stamp_text)
+        column = CHANGE_STAMP if CHANGE_STAMP in df.columns else MODIFIED
+        df = stamp_window(df, lo, hi, column, isinstance(df.schema[column].dataType, StringType))
     return normalize_columns(df, rules)
 
 
@@ -139,7 +146,7 @@ class RunSettings:
     allow: str = ""
     deny: str = ""
     keep_days: int = 2
-    fmt: str = "CSV"
+    fmt: str = "PARQUET"
     parallel: int = 4
 
 
@@ -186,6 +193,57 @@ def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None
     return results_frame(spark, results)
 
 
+NIGHT_SCHEMA = ("run_id string, table_name string, method string, lo string, hi string, rows_landed bigint, "
+                "status string, run_status string, bookmark string")
+
+
+def continue_upload(spark: SparkSession, tables: Callable[[str], DataFrame | None], catalog: DataFrame,
+                    settings: RunSettings) -> DataFrame:
+    """A raw upload from the bookmark stored under the audit root to ``settings.hi``.
+
+    ``settings.lo`` counts only before the first complete run. A failed run
+    leaves the bookmark, so the next one makes up for it. Returns a row for
+    each table with the window, the outcome and the bookmark stored afterwards.
+    """
+    from tradelake.plans.audit_store import AuditStore
+
+    store = AuditStore(spark, settings.audit_root)
+    lo = store.bookmark(settings.job, settings.source) or settings.lo
+    results = raw_upload_run(spark, tables, catalog, replace(settings, lo=lo)).collect()
+    status = "COMPLETE" if all(r["status"] == "COMPLETE" for r in results) else "FAILURE"
+    after = store.bookmark(settings.job, settings.source) or settings.lo
+    rows = [(settings.run_id, r["table_name"], r["method"], lo, settings.hi, r["rows_landed"], r["status"], status, after)
+            for r in results]
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("lo", "hi", "bookmark")}
+    return spark.createDataFrame(rows, NIGHT_SCHEMA).withColumns(times)
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def refresh_copy(spark: SparkSession, source_at: Callable[[str], DataFrame], times: Iterable[str], key: str, name: str,
+                 root: str) -> DataFrame:
+    """A lake copy of a table without a change stamp, brought up to date at each of the rising ``times``.
+
+    ``source_at(t)`` is the source as it stands at ``t``. The first time takes
+    all rows, each later one those modified since the time before, both ends
+    included. Each extract is landed and checked against the source's count
+    before its rows replace those of their keys in the copy.
+    """
+    before, copy = None, None
+    for t in times:
+        source = source_at(t)
+        method = "DELTA" if before else "FULL"
+        landed = land_entity(spark, lambda source=source: source, [], "dbo", name, method, f"{root}/raw",
+                             t.replace(":", "-").replace(" ", "T"), before, t, "PARQUET")
+        if landed.status != "COMPLETE":
+            raise ValueError(f"extract of {name} at {t} failed: {landed.error}")
+        rows = latest_per_key(spark.read.parquet(landed.target_path).drop(QC_COLUMN), [key], [F.col(MODIFIED).desc_nulls_last()])
+        rows = rows.withColumnRenamed(MODIFIED, "last_modified").withColumn("last_extracted", F.lit(t).cast("timestamp_ntz"))
+        copy, before = replace_keyed_rows(spark, f"{root}/copy", name, rows, key, rows.schema), t
+    return copy
+
+
 # ---------------------------------------------------------------- reconcile
 
 
