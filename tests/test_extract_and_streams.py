@@ -6,10 +6,12 @@ import os
 from pyspark.sql import functions as F
 
 from tradelake.plans import extract
+from tradelake.plans.audit import ENTITY_AUDIT_SCHEMA
 from tradelake.plans.audit_store import AuditStore
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_deliveries
 from tradelake.sources.delimited import write_delimited
+from tradelake.sources.lake import read_current
 from tradelake.streaming import jobs as S
 
 T = dt.datetime
@@ -95,6 +97,42 @@ def test_delivery_stream_restart_gives_same_table(spark, workdir):
     assert {r["delivery_id"]: r["qty"] for r in out.collect()} == {1: 2.0, 2: 5.0}
     batch_dirs = [d for d in os.listdir(f"{workdir}/current") if d.startswith("batch=")]
     assert len(batch_dirs) == 3
+    assert read_current(spark, f"{workdir}/current/_compacted", "rows").count() == 2
+
+
+def test_audit_stream_adds_up_batches_without_the_old_log(spark, workdir):
+    schema = "topic string, partition int, offset bigint, msg_ts timestamp_ntz, key string, value string"
+
+    def result(offset, run, entity, ok, ms):  # made-up extraction results for the test
+        value = f'{{"Schema": "dbo", "EntityName": "{entity}", "Result": {ok}, "Duration": "{ms}"}}'
+        return ("extract-result", 0, offset, T(2024, 1, 1), f'"{run}"', value)
+
+    for i, rows in enumerate([[result(1, "r", "a", "true", 5), result(2, "r", "b", "true", 7)],
+                              [result(2, "r", "b", "true", 7), result(3, "r", "b", "false", 3)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        S.extract_audit_stream(S.file_stream(spark, f"{workdir}/in", schema), [("dbo", e) for e in "abc"],
+                               f"{workdir}/events", f"{workdir}/audit", f"{workdir}/ck")
+    got = S.current_audit(spark, f"{workdir}/audit", ENTITY_AUDIT_SCHEMA).orderBy("entity_name").collect()
+    assert [tuple(r)[2:] for r in got] == [("a", "COMPLETE", 5, 1), ("b", "FAILURE", 7, 2), ("c", "PROCESS", 0, 0)]
+
+
+def test_a_failed_night_is_made_up_by_the_next(spark, workdir):
+    source = spark.createDataFrame([(1, "2024-01-01 12:00:00.0000000 +00:00"), (2, "2024-01-02 12:00:00.0000000 +00:00")],
+                                   "id long, STAMP string")
+    catalog = spark.createDataFrame(
+        [("dbo", "t", "id", 1, "bigint", 19, 0, dt.date(2024, 1, 1), 0), ("dbo", "t", "STAMP", 2, "datetimeoffset", 7, 0, dt.date(2024, 1, 1), None)],
+        "schema_name string, table_name string, field_name string, position int, field_type string, size int, is_null int, "
+        "update_date date, scale int")
+
+    def night(n, tables):
+        settings = extract.RunSettings(f"r{n}", "job", "source", "2024-01-01 00:00:00", f"2024-01-0{n + 1} 00:00:00",
+                                       f"2024-01-0{n + 1}", f"{workdir}/raw", f"{workdir}/audit")
+        r = extract.continue_upload(spark, tables, catalog, settings).first()
+        return r["lo"].day, r["rows_landed"], r["run_status"], r["bookmark"].day
+
+    assert night(1, lambda name: None) == (1, 0, "FAILURE", 1)
+    assert night(2, lambda name: source) == (1, 2, "COMPLETE", 3)
+    assert night(3, lambda name: source) == (3, 0, "COMPLETE", 4)
 
 
 def test_message_stream_counts_each_message_once(spark, workdir):
@@ -114,8 +152,7 @@ def test_message_stream_counts_each_message_once(spark, workdir):
     for rows in (one, two):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
         S.consume_json(S.file_stream(spark, folder, schema), f"{workdir}/sink", f"{workdir}/ck1")
-        S.file_ledger_stream(S.file_stream(spark, folder, schema), f"{workdir}/ev", f"{workdir}/ledger",
-                             f"{workdir}/ck2")
+        S.file_ledger_stream(S.file_stream(spark, folder, schema), f"{workdir}/ledger", f"{workdir}/ck2")
     consumed = S.consumed(spark, f"{workdir}/sink")
     assert consumed.count() == 5
     export = consumed.where(F.col("topic") == "file-export").first()

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tradelake.operators.hierarchy import nearest_flagged_ancestor
+from tradelake.operators.hierarchy import ancestor_paths, nearest_flagged_ancestor
 from tradelake.operators.intervals import in_interval, validity_intervals
 from tradelake.operators.latest import latest_per_key
 from tradelake.operators.multiset import checksum, same_multiset
@@ -63,6 +63,14 @@ def test_validity_intervals(spark):
     assert hits.count() == 1
 
 
+def test_paths_end_at_roots_gaps_and_loops(spark):
+    nodes = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5), (7, 8), (8, 7), (9, 7), (10, 10)]
+    got = ancestor_paths(spark.createDataFrame(nodes, "id long, up long"), "id", "up").collect()
+    assert {r["node_id"]: (r["ancestors"], r["path_end"]) for r in got} == {
+        1: ([], "ROOT"), 2: ([1], "ROOT"), 3: ([2, 1], "ROOT"), 4: ([3, 2, 1], "ROOT"), 5: ([], "MISSING"), 6: ([5], "MISSING"),
+        7: ([8], "LOOP"), 8: ([7], "LOOP"), 9: ([7, 8], "LOOP"), 10: ([], "LOOP")}
+
+
 def test_multiset_equality(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "i int, s string")
     b = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "i int, s string").select("s", "i")
@@ -71,6 +79,8 @@ def test_multiset_equality(spark):
     assert same_multiset(a, b)
     assert not same_multiset(a, c)
     assert not same_multiset(a, d)
+    left, right = (spark.createDataFrame([r], "i int, j int") for r in ((None, 1), (1, None)))
+    assert not same_multiset(left, right)
     assert checksum(a) == checksum(b.select("i", "s"))
 
 

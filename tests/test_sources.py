@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
-from tradelake.sources.files import fan_out_snapshot
+from tradelake.sources.files import collect_incoming, export_and_announce, fan_out_snapshot
 from tradelake.sources.lake import (
     append_select,
     archive_snapshot,
@@ -149,3 +149,19 @@ def test_clients_sharing_a_prefix_share_one_copy(spark, workdir):
     tasks = spark.createDataFrame([(1, "P_1"), (2, "P_1"), (3, "Q_1")], "client_id long, snapshot string")
     got = fan_out_snapshot(spark, spark.range(5), tasks, f"{workdir}/copies").collect()
     assert sorted(tuple(r) for r in got) == [(1, "P_1", 5, "COMPLETE"), (2, "P_1", 5, "COMPLETE"), (3, "Q_1", 5, "COMPLETE")]
+
+
+def test_intake_and_export_copy_whole_files_and_announce_them(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    for name, rows in {"a.csv": ["k\x01v", "1\x01x", "2\x01y"], "b.csv.old": ["k\x01v", "1\x01x"], "c.txt": ["no"]}.items():
+        with open(f"{workdir}/in/{name}", "w") as f:
+            f.write("\n".join(rows) + "\n")
+    got = collect_incoming(spark, f"{workdir}/in", f"{workdir}/landed", "2024-01-02 03:04:05", "h", f"{workdir}/ledger")
+    assert sorted((r["source_name"], r["stored_name"], r["rows_landed"]) for r in got.collect()) == [
+        ("a.csv", "a_20240102_030405.dat", 2), ("b.csv.old", "b_20240102_030405.dat", 1)]
+    out = export_and_announce(spark, f"{workdir}/in", f"{workdir}/store", "2024-01-02", 2, f"{workdir}/topic", "1")
+    assert sorted((r["key"], r["filename"], r["dst_path"]) for r in out.collect()) == [
+        ("0", "a.csv", f"{workdir}/store/20240102_a.csv"), ("1", "b.csv.old", f"{workdir}/store/20240102_b.csv.old")]
+    for name in ("a.csv", "b.csv.old"):
+        with open(f"{workdir}/in/{name}", "rb") as a, open(f"{workdir}/store/20240102_{name}", "rb") as b:
+            assert a.read() == b.read()

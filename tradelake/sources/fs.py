@@ -7,9 +7,15 @@ Spark readers and writers.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 
@@ -95,17 +101,40 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
-def file_bytes_equal(spark: SparkSession, a: str, b: str) -> bool:
-    """True when two files have the same length and checksum-equal content."""
-    fa, pa = _fs(spark, a)
-    fb, pb = _fs(spark, b)
-    if fa.getFileStatus(pa).getLen() != fb.getFileStatus(pb).getLen():
-        return False
-    jvm = spark.sparkContext._jvm
-    digest = jvm.org.apache.commons.codec.digest.DigestUtils
-    sa, sb = fa.open(pa), fb.open(pb)
-    try:
-        return str(digest.sha256Hex(sa)) == str(digest.sha256Hex(sb))
-    finally:
-        sa.close()
-        sb.close()
+def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Copy files byte for byte from the first path to the second, each in a task of its own.
+
+    Every copy is read back; one that differs from its source is an error. A
+    task that is repeated writes its copy anew.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column("id").to_pylist():
+                source, target = pairs[i]
+                if _stream(source, target) != _stream(target):
+                    raise OSError(f"copy of {source} differs from its source")
+            yield batch
+
+    if pairs:
+        spark.range(0, len(pairs), 1, len(pairs)).mapInArrow(run, "id long").count()
+
+
+def _stream(source: str, target: str | None = None) -> str:
+    """The checksum of a file, read in pieces that are written to ``target`` on the way."""
+    digest = hashlib.sha256()
+    with ExitStack() as opened:
+        files, path = _arrow_fs(source)
+        data, out = opened.enter_context(files.open_input_stream(path)), None
+        if target:
+            files, path = _arrow_fs(target)
+            files.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            out = opened.enter_context(files.open_output_stream(path))
+        while piece := data.read(8 * 2**20):
+            digest.update(piece)
+            if out:
+                out.write(piece)
+    return digest.hexdigest()
+
+
+def _arrow_fs(path: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
