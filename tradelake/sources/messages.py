@@ -15,9 +15,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from tradelake.functions.messages import json_time
 
-MESSAGE_SINK_SCHEMA = "topic string, partition int, offset bigint, msg_ts timestamp_ntz, key string, value string"
-
-
 def json_text(col: Column) -> Column:
     """The JSON text of a single value (a number stays a number, text is quoted)."""
     return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
