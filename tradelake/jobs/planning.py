@@ -430,6 +430,10 @@ def run_promo_change_history(spark: SparkSession, root: str) -> DataFrame:
     return history.promo_change_history(_t(spark, root, "promos"))
 
 
+def run_promo_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return history.promo_overlaps(_t(spark, root, "promos"), _t(spark, root, "promo_products"), _t(spark, root, "baseline_in"))
+
+
 def run_volume_restatement(spark: SparkSession, root: str) -> DataFrame:
     return history.volume_restatement(_t(spark, root, "deliveries"), P.BUILD_BEFORE, P.BUILD_AFTER)
 

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.offsets import stamp_to_utc
 from tradelake.operators.hierarchy import ancestor_paths
-from tradelake.plans.current import CURRENT_DELIVERIES_SQL, DELIVERY_KEY, current_deliveries, stamp_sql
+from tradelake.plans.current import (
+    CURRENT_DELIVERIES_SQL,
+    DELIVERY_KEY,
+    active_pairs,
+    current_baseline,
+    current_deliveries,
+    stamp_sql,
+)
+from tradelake.plans.promo import ACTIVE_PAIRS_SUBQUERY
 
 # ---------------------------------------------------------------- promotions
 
@@ -45,6 +53,41 @@ SELECT promo_id, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, le
 FROM c WHERE n = 1 OR len(names) > 0 WINDOW w AS (PARTITION BY promo_id ORDER BY valid_from)
 """
 
+def promo_overlaps(promos: DataFrame, promo_products: DataFrame, baseline_in: DataFrame) -> DataFrame:
+    """Active promotions of one client with products and days in common, and the baseline planned in both.
+
+    A period runs from its first to its last day; one without an end has no days.
+    """
+    pairs = active_pairs(promos, promo_products).select(
+        "client_id", "product_id", "promo_id", F.to_date("start_ts").alias("start"), F.to_date("end_ts").alias("end"))
+    one = pairs.where("start <= end")
+    other = one.toDF("client_id", "product_id", "other_promo_id", "other_start", "other_end")
+    shared = one.join(other, ["client_id", "product_id"]).where(
+        "promo_id < other_promo_id and start <= other_end and other_start <= end").select(
+        "promo_id", "other_promo_id", "client_id", F.greatest("start", "other_start").alias("first_day"),
+        F.least("end", "other_end").alias("last_day"), "product_id")
+    weeks = current_baseline(baseline_in).where(F.col("qty").isNotNull()).select(
+        F.col("client_id").alias("c"), F.col("product_id").alias("p"), F.to_date("week_start").alias("week"), "qty")
+    planned = shared.join(weeks, F.expr("client_id = c and product_id = p and week between first_day and last_day"), "left")
+    products = planned.groupBy(*shared.columns).agg(F.sum("qty").alias("qty"))
+    return products.groupBy(*shared.columns[:-1]).agg(
+        (F.date_diff("last_day", "first_day") + 1).alias("overlap_days"), F.count(F.lit(1)).alias("shared_products"),
+        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("shared_baseline_qty"))
+
+
+PROMO_OVERLAPS_SQL = f"""
+WITH a AS (SELECT promo_id, product_id, client_id, CAST(start_ts AS DATE) AS s, CAST(end_ts AS DATE) AS e
+           FROM ({ACTIVE_PAIRS_SUBQUERY}) WHERE CAST(start_ts AS DATE) <= CAST(end_ts AS DATE)),
+base AS ({{base}}),
+o AS (SELECT a.promo_id, b.promo_id AS other_promo_id, a.client_id, greatest(a.s, b.s) AS first_day, least(a.e, b.e) AS last_day,
+             a.product_id FROM a JOIN a b USING (client_id, product_id) WHERE a.promo_id < b.promo_id AND a.s <= b.e AND b.s <= a.e)
+SELECT promo_id, other_promo_id, client_id, first_day, last_day, CAST(last_day - first_day + 1 AS INTEGER) AS overlap_days,
+       count(*) AS shared_products,
+       coalesce(sum((SELECT sum(qty) FROM base WHERE base.client_id = o.client_id AND base.product_id = o.product_id
+                     AND CAST(week_start AS DATE) BETWEEN first_day AND last_day)), 0) AS shared_baseline_qty
+FROM o GROUP BY ALL
+"""
+
 # ---------------------------------------------------------------- volumes
 
 
