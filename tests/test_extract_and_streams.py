@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelake.plans import extract
 from tradelake.plans.audit import ENTITY_AUDIT_SCHEMA
-from tradelake.plans.audit_store import AuditStore
+from tradelake.plans.audit_store import AuditStore, audited_build
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_deliveries
 from tradelake.sources.delimited import write_delimited
@@ -166,3 +167,17 @@ def test_column_profile_counts_rows_nulls_and_values(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (2, "a"), (3, "b")], "k long, s string")
     got = {r["column_name"]: tuple(r)[1:] for r in extract.raw_column_profile(df).collect()}
     assert got == {"k": (4, 0, 3.0), "s": (4, 1, 2.0)}
+
+
+def test_output_audit_tells_whole_from_short_and_failed_builds(spark, workdir):
+    path = f"{workdir}/out"
+
+    def build(entity, write):
+        audited_build(spark, "run", entity, spark.range(5), write, lambda: spark.read.parquet(path), path, "PARQUET", f"{workdir}/audit")
+
+    build("whole", lambda d: d.write.mode("overwrite").parquet(path))
+    build("short", lambda d: d.write.mode("overwrite").parquet(path) or spark.range(3).write.mode("overwrite").parquet(path))
+    with pytest.raises(OSError):
+        build("failed", lambda d: open(f"{workdir}/none/file"))
+    got = spark.read.parquet(f"{workdir}/audit").select("entity_name", "status", "rows_written").collect()
+    assert {tuple(r) for r in got} == {("whole", "COMPLETE", 5), ("short", "FAILURE", None), ("failed", "FAILURE", None)}
