@@ -181,6 +181,18 @@ def test_license_phrases_are_counted_at_every_place(spark, docs):
         words, places, names = WORD.findall(lower(r["text"])), [], set()
         for label, phrase in licenses.PHRASES:
             own = phrase.split()
+@pytest.mark.parametrize("block_words", [10**6, 14])
+def test_passages_are_cut_alike_however_items_are_dealt_to_blocks(spark, block_words):
+    word = lambda name, start, end: " ".join(f"{name}{i}" for i in range(start, end))
+    items = [(1, word("a", 0, 14)), (2, word("a", 8, 22)), (3, word("b", 0, 12))]
+    rows = [(1, f"{word('x', 0, 30)} {word('a', 0, 22)} {word('y', 0, 5)}", "overlapping items"),
+            (2, f"{word('a', 0, 12)} {word('x', 0, 16)} {word('b', 0, 12)}", "60% in two items"), (3, word("x", 0, 9), "clean"), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, note string")
+    table = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    got = {r["doc_id"]: tuple(r) for r in decontamination.remove_items(docs, table, block_words=block_words).collect()}
+    assert got == {1: (1, f"{word('x', 0, 30)} \n {word('y', 0, 5)}", "overlapping items"), 3: rows[2], 4: rows[3]}
+
+
             at = [i for i in range(len(words)) if words[i:i + len(own)] == own]
             places += at
             names |= {label} if at else set()

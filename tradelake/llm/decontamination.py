@@ -14,10 +14,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradelake.llm.text import WORDS, map_texts, text_batches, texts
 
-HITS = "n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>"
+SPANS = "array<struct<start:long,end:long>>"
+HITS = f"n_words:long,spans:{SPANS},items:array<string>"
 
 
 @dataclass
@@ -180,6 +182,17 @@ def _scanner(shared) -> Callable:
     return start
 
 
+def _joined(spans: list[dict] | None, new: list[list[int]]) -> list[list[int]]:
+    """The ``spans`` of a row and new ones in order, joined where they touch."""
+    joined: list[list[int]] = []
+    for a, b in sorted([*([s["start"], s["end"]] for s in spans or []), *new]):
+        if joined and a <= joined[-1][1]:
+            joined[-1][1] = max(b, joined[-1][1])
+        else:
+            joined.append([a, b])
+    return joined
+
+
 def _merged(found: DataFrame, shared, keep: list[str], text: str) -> DataFrame:
     """``found`` with the spans and items of a further block of items added."""
 
@@ -189,13 +202,7 @@ def _merged(found: DataFrame, shared, keep: list[str], text: str) -> DataFrame:
             for t, spans, items in zip(texts(batch, text), batch.column("spans").to_pylist(), batch.column("items").to_pylist(),
                                        strict=True):
                 n, new, others = _scan_text(shared.value, t)
-                joined: list[list[int]] = []
-                for a, b in sorted([*([s["start"], s["end"]] for s in spans), *new]):
-                    if joined and a <= joined[-1][1]:
-                        joined[-1][1] = max(b, joined[-1][1])
-                    else:
-                        joined.append([a, b])
-                rows.append((n, joined, sorted({*items, *others})))
+                rows.append((n, _joined(spans, new), sorted({*items, *others})))
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *_arrays(rows)],
                                              names=[*keep, "n_words", "spans", "items"])
 
@@ -209,34 +216,54 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most: floa
 
     Every span that :func:`find_items` would report is cut out of its text. A
     document goes altogether if more than the share ``most`` of its words is in
-    spans. ``length_column``, where the table has it, follows the new text.
+    spans. All blocks of items are searched in the text as it was, before the
+    first cut. ``length_column``, where the table has it, follows the new text.
     """
     columns, kind = docs.columns, docs.schema
-    for automaton in automata(items, window, block_words, item_column, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches, text):
-                whole = batch.column(text).to_pylist()
-                keep, changed = np.ones(len(whole), bool), {}
-                for i, t in enumerate(texts(batch, text)):
-                    n, spans, _ = _scan_text(shared.value, t)
-                    if spans:
-                        keep[i] = sum(b - a for a, b in spans) <= most * n
-                        changed[i] = whole[i] = _without(t, spans)
-                if changed:
-                    arrays = dict(zip(batch.schema.names, batch.columns, strict=True))
-                    arrays[text] = pa.array(whole, arrays[text].type)
-                    if length_column in columns:
-                        sizes = arrays[length_column].to_pylist()
-                        for i, t in changed.items():
-                            sizes[i] = len(t)
-                        arrays[length_column] = pa.array(sizes, arrays[length_column].type)
-                    batch = pa.RecordBatch.from_arrays(list(arrays.values()), schema=batch.schema)
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(run, kind)
-    return docs
+    context = docs.sparkSession.sparkContext
+    *others, last = [context.broadcast(a) for a in automata(items, window, block_words, item_column, item_text)]
+    if others:
+        docs = docs.withColumn("__spans", F.lit(None).cast(SPANS))
+    for more in others:
+        docs = _with_spans(docs, more, text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, text):
+            before = batch.column("__spans").to_pylist() if others else [None] * batch.num_rows
+            batch = batch.select(columns)
+            whole = batch.column(text).to_pylist()
+            keep, changed = np.ones(len(whole), bool), {}
+            for i, t in enumerate(texts(batch, text)):
+                n, spans, _ = _scan_text(last.value, t)
+                spans = _joined(before[i], spans)
+                if spans:
+                    keep[i] = sum(b - a for a, b in spans) <= most * n
+                    changed[i] = whole[i] = _without(t, spans)
+            if changed:
+                arrays = dict(zip(batch.schema.names, batch.columns, strict=True))
+                arrays[text] = pa.array(whole, arrays[text].type)
+                if length_column in columns:
+                    sizes = arrays[length_column].to_pylist()
+                    for i, t in changed.items():
+                        sizes[i] = len(t)
+                    arrays[length_column] = pa.array(sizes, arrays[length_column].type)
+                batch = pa.RecordBatch.from_arrays(list(arrays.values()), schema=batch.schema)
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, kind)
+
+
+def _with_spans(docs: DataFrame, shared, text: str) -> DataFrame:
+    """``docs`` with the spans of a further block of items added to the column ``__spans``, the last one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, text):
+            found = [_joined(old, _scan_text(shared.value, t)[1])
+                     for t, old in zip(texts(batch, text), batch.column("__spans").to_pylist(), strict=True)]
+            spans = pa.array([[{"start": a, "end": b} for a, b in own] for own in found], batch.schema.field("__spans").type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], spans], schema=batch.schema)
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _without(text: bytes, spans: list[list[int]]) -> str:
