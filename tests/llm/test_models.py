@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.llm import neighbours, quality, toxicity
+from tradelake.llm.labelled import Sample
 from tradelake.llm.queries import GOOD, TOXIC, quality_scores, toxicity_scores
 from tradelake.session import read_table
 
@@ -34,6 +35,18 @@ def test_chances_match_the_sum_over_all_taggings():
     assert np.allclose(chance[:6], marked / total) and np.allclose(expected, moved / total)
 
 
+def test_toxic_words_of_a_rare_language_are_learned():
+    """The texts and the two toxic words in them are made up for the test."""
+    rng = np.random.default_rng(2)
+    text = lambda name, *more: " ".join(rng.permutation([*(f"{name}{i}" for i in rng.integers(0, 300, 20)), *more])).encode()
+    toxic = [text("common", "grumblewort") for _ in range(790)] + [text("seltsam", "schimpfling") for _ in range(10)]
+    clean = [text("common") for _ in range(1800)] + [text("seltsam") for _ in range(600)]
+    labels = np.repeat([1, 0], [len(toxic), len(clean)])
+    tag = toxicity.train(Sample(toxic + clean, labels, np.ones(len(labels)))).tagger()
+    score = tag([text("common", "grumblewort"), text("seltsam", "schimpfling"), text("common"), text("seltsam")])[2]
+    assert (score >= TOXIC).tolist() == [True, True, False, False]
+
+
 def test_models_take_odd_rows(spark):
     rows = [(1, None, "a", 0), (2, "", "b", 0), (3, "word " * 20_000, "c", 0), (3, "twice", "d", 0), (4, "¿? ...\n\n", None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string, spans int")

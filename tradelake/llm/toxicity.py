@@ -149,14 +149,15 @@ class Tokens:
         return cls(np.array(ids, np.int64), np.repeat(np.arange(len(texts)), sizes), list(names), table)
 
 
-def toxic_words(tokens: Tokens, labels: np.ndarray, support: float = 0.02) -> np.ndarray:
+def toxic_words(tokens: Tokens, labels: np.ndarray, least: int = 3) -> np.ndarray:
     """Whether each word in the row counts as toxic.
 
     A word of a toxic document is toxic if one of its features is found in
-    toxic documents far more often than chance allows, in at least a share of
-    ``support`` of them, and hardly elsewhere. A word after the same neighbour
-    counts once in the sample, so that passages that documents copy from each
-    other are no evidence.
+    toxic documents far more often than chance allows, in at least ``least`` of
+    them, and hardly elsewhere. The number is fixed, so that words of a language
+    with a small share of the toxic documents count too. A word after the same
+    neighbour counts once in the sample, so that passages that documents copy
+    from each other are no evidence.
     """
     size = max(len(tokens.names), 1)
     pairs = np.append(0, tokens.ids[:-1])[:len(tokens.ids)] * len(tokens.table) + tokens.ids
@@ -168,7 +169,7 @@ def toxic_words(tokens: Tokens, labels: np.ndarray, support: float = 0.02) -> np
     share = np.clip(found[1].sum() / n.sum(), 1e-6, 1 - 1e-6)
     rate = np.clip(found[1] / n, 1e-9, 1 - 1e-9)
     evidence = n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
-    toxic = (rate > 0.5) & (found[1] >= support * labels.sum()) & (evidence > np.log(size + 1) - 1)
+    toxic = (rate > 0.5) & (found[1] >= least) & (evidence > np.log(size + 1) - 1)
     marked = np.append(toxic, False)[tokens.table].any(axis=1)
     return marked[tokens.ids] & (labels == 1)[tokens.document]
 
