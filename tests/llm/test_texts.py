@@ -122,6 +122,17 @@ def test_crowded_keys_lose_no_link(spark, distance, crowd):
     assert groups(range(len(prints)), found) == groups(range(len(prints)), pairs)
 
 
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcde"}
+    rows = [(None, "a"), (None, "b"), (None, "b"), (3, "c"), (3, "c"), (3, "d"), (None, "d"), (5, "e"), (4, "e"), (None, "e")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in rows], "doc_id long, text string, name string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["name"], r["doc_id"]) for r in kept.collect()) == [("a", None), ("b", None), ("c", 3), ("d", 3), ("e", 4)]
+    groups = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(None, None), (3, 3), (None, 3), (5, 4), (4, 4), (None, 4)}
+
+
 def test_components_of_paths_stars_and_cycles(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (7, 7), (0, 1)]
     rng = random.Random(0)

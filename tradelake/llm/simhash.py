@@ -183,21 +183,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col
     """``id, fingerprint`` (long) and ``component_id``, the smallest id linked directly or through others.
 
     Every row of ``docs`` gives one row. Null and empty texts have fingerprint
-    zero and are linked like any other. Ids are whole numbers; rows that repeat
-    an id are linked if their texts are. Other columns are not read. An empty
-    table gives no rows.
+    zero and are linked like any other. Rows are linked by their texts alone,
+    also where an id repeats or is null; a group without any id has a null
+    ``component_id``. Other columns are not read. An empty table gives no rows.
     """
     prints = save(fingerprints(docs, shingle, id_column, text), "fingerprints")
-    distinct = save(prints.groupBy("fingerprint").agg(F.min(id_column).cast("long").alias("node")), "fingerprints")
-    groups = connected_components(near_links(distinct, distance))
-    named = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(id_column, "fingerprint", "component_id")
+    distinct = save(prints.groupBy("fingerprint").agg(F.min(id_column).alias("least")), "fingerprints")
+    groups = connected_components(near_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), distance))
+    named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
+        id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_column: str = "doc_id",
                          text: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, all columns unchanged."""
-    found = near_duplicates(docs, shingle, distance, id_column, text)
-    first = found.filter(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(first, id_column, "left_semi").select(docs.columns)
+    """One row of each near-duplicate group, all columns unchanged: that with the smallest id.
+
+    A row without an id stays only if its group has no id at all. Of rows that
+    repeat the smallest id, or that all have none, any one stays.
+    """
+    # Numbers given to rows hold only once they are written.
+    key = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = save(docs.withColumn("__key", key), "documents")
+    found = near_duplicates(rows, shingle, distance, "__key", text)
+    first = found.filter("__key = component_id").select(F.col("__key.row").alias("__row"))
+    return rows.join(first, F.col("__key.row") == F.col("__row"), "left_semi").select(docs.columns)
