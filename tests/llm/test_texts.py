@@ -181,17 +181,6 @@ def test_removed_passages_are_gone_and_other_texts_stay(spark):
     assert got[1]["text"].startswith("Before it. \n") and "herons" not in got[1]["text"] and got[1]["n_chars"] == len(got[1]["text"])
 
 
-def test_license_phrases_are_counted_at_every_place(spark, docs):
-    extra = [(10**6, "Under the MIT license, under-the mit LICENSE; CC BY-NC 4.0 cc by nc"), (10**6 + 1, "cc by"), (10**6 + 2, None),
-             (10**6 + 3, "licensed under the terms of the GNU general public license version 3")]
-    docs = docs.select("doc_id", "text").unionAll(spark.createDataFrame(extra, "doc_id long, text string"))
-    got = {r["doc_id"]: r for r in licenses.find_licenses(docs).collect()}
-    rows = docs.collect()
-    assert len(got) == len(rows)
-    for r in rows:
-        words, places, names = WORD.findall(lower(r["text"])), [], set()
-        for label, phrase in licenses.PHRASES:
-            own = phrase.split()
 @pytest.mark.parametrize("block_words", [10**6, 14])
 def test_passages_are_cut_alike_however_items_are_dealt_to_blocks(spark, block_words):
     word = lambda name, start, end: " ".join(f"{name}{i}" for i in range(start, end))
@@ -204,6 +193,17 @@ def test_passages_are_cut_alike_however_items_are_dealt_to_blocks(spark, block_w
     assert got == {1: (1, f"{word('x', 0, 30)} \n {word('y', 0, 5)}", "overlapping items"), 3: rows[2], 4: rows[3]}
 
 
+def test_license_phrases_are_counted_at_every_place(spark, docs):
+    extra = [(10**6, "Under the MIT license, under-the mit LICENSE; CC BY-NC 4.0 cc by nc"), (10**6 + 1, "cc by"), (10**6 + 2, None),
+             (10**6 + 3, "licensed under the terms of the GNU general public license version 3")]
+    docs = docs.select("doc_id", "text").unionAll(spark.createDataFrame(extra, "doc_id long, text string"))
+    got = {r["doc_id"]: r for r in licenses.find_licenses(docs).collect()}
+    rows = docs.collect()
+    assert len(got) == len(rows)
+    for r in rows:
+        words, places, names = WORD.findall(lower(r["text"])), [], set()
+        for label, phrase in licenses.PHRASES:
+            own = phrase.split()
             at = [i for i in range(len(words)) if words[i:i + len(own)] == own]
             places += at
             names |= {label} if at else set()
@@ -262,6 +262,16 @@ def test_edited_counts_equal_counts_of_the_new_text():
             assert (tree.tokens[1], tree.chars[1]) == (len(counts.encode(text)), len(text))
 
 
+def test_an_edit_behind_spaces_on_a_leaf_border():
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks:
+        counts = tokencounts.PieceCounts(ranks.read())
+    text = " ".join(["word"] * (tokencounts.LEAF - 1)) + "   b"
+    tree = tokencounts.TokenTree.of(text, counts)
+    text, _ = tree.edit(text, len(text) - 1, len(text), " [removed]", counts)
+    assert tree.tokens.tolist() == tokencounts.TokenTree.of(text, counts).tokens.tolist()
+    assert tree.tokens[1] == len(counts.encode(text))
+
+
 def test_edits_of_a_table(odd):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     edits = F.array(F.struct(F.lit(1).alias("start"), F.lit(3).alias("end"), F.lit("new ").alias("text")),

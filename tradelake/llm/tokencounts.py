@@ -97,8 +97,8 @@ class TokenTree:
 
     def edit(self, text: str, start: int, end: int, new: str, counts: PieceCounts) -> tuple[str, int]:
         """The text with ``text[start:end]`` replaced, and how many pre-tokens were encoded for it."""
-        # What ends before the edit looked at one character more at most.
-        first, begin = self.leaf_at(max(start - 1, 0))
+        # A pre-token depends on two characters past its end at most: spaces leave their last one to a word behind them.
+        first, begin = self.leaf_at(max(start - 2, 0))
         last, last_begin = self.leaf_at(min(end, max(len(text) - 1, 0)))
         shift = len(new) - (end - start)
         stop = last_begin + int(self.chars[last]) + shift
