@@ -7,8 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import decontamination, licenses, neighbours, packing, quality, simhash, toxicity, urls
-from tradelake.session import read_table
+from tradelake.llm import (
+    decontamination,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    tokenfiles,
+    toxicity,
+    urls,
+    whitening,
+)
+from tradelake.session import new_work_dir, read_table
 
 #: Host, path and verdict of the crawl's URL rules.
 URL_RULES = [
@@ -81,3 +92,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, read_table(spark, root, "labels").filter(~held))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four directions of largest variance."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"), components=4, scale=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """The place, length and checksum of every document's token ids, read back from the files written for them."""
+    path = new_work_dir(spark, "token-files")
+    tokenfiles.write_token_files(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_id=1)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
