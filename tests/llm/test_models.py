@@ -22,10 +22,13 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert min(right[truth == 0].mean(), right[truth == 1].mean()) > 0.75 and right.mean() > least
 
 
-def test_chances_match_the_sum_over_all_taggings():
+@pytest.mark.parametrize("long", [toxicity.LONG, 3])
+def test_chances_match_the_sum_over_all_taggings(monkeypatch, long):
+    monkeypatch.setattr(toxicity, "LONG", long)
     rng = np.random.default_rng(0)
     moves, weight = rng.normal(size=(2, 2)), np.append(rng.normal(size=6), np.inf)
-    chance, expected = toxicity.forward_backward(weight, *toxicity.chains(np.isinf(weight)), moves)
+    chance, ahead, after = toxicity.forward_backward(weight, *toxicity.chains(np.isinf(weight)), moves)
+    expected = toxicity.expected_moves(ahead, after, np.arange(1, 6), moves)
     total, marked, moved = 0.0, np.zeros(6), np.zeros((2, 2))
     for tags in product((0, 1), repeat=6):
         p = np.exp(sum(w * t for w, t in zip(weight, tags, strict=False)) + sum(moves[a, b] for a, b in zip(tags, tags[1:], strict=False)))
@@ -35,6 +38,24 @@ def test_chances_match_the_sum_over_all_taggings():
     assert np.allclose(chance[:6], marked / total) and np.allclose(expected, moved / total)
 
 
+def test_a_long_sentence_is_one_chain():
+    """Every word of a sentence of 2,000 sways the next one, also where pieces of 256 words would part."""
+    rng = np.random.default_rng(1)
+    moves, weight = np.array([[2.0, -2.0], [-2.0, 2.0]]), np.append(rng.normal(size=2000), np.inf)
+    chance = toxicity.forward_backward(weight, *toxicity.chains(np.isinf(weight)), moves)[0]
+    ahead, back = np.zeros((2000, 2)), np.ones((2000, 2))
+    word = np.exp(np.column_stack([np.zeros(2000), weight[:2000]]))
+    ahead[0] = word[0]
+    for t in range(1, 2000):
+        ahead[t] = word[t] * (ahead[t - 1] @ np.exp(moves))
+        ahead[t] /= ahead[t].sum()
+    for t in range(1999, 0, -1):
+        back[t - 1] = np.exp(moves) @ (word[t] * back[t])
+        back[t - 1] /= back[t - 1].sum()
+    both = ahead * back
+    assert np.allclose(chance[:2000], both[:, 1] / both.sum(axis=1))
+
+
 def test_toxic_words_of_a_rare_language_are_learned():
     """The texts and the two toxic words in them are made up for the test."""
     rng = np.random.default_rng(2)

@@ -214,6 +214,60 @@ def test_license_phrases_are_counted_at_every_place(spark, docs):
     assert got[10**6 + 3]["labels"] == "gpl-3"
 
 
+def brute_force_share(words, notice, drift=4):
+    """The longest ordered alignment of shared word triples, from all pairs of places, as a share of the notice."""
+    triples = lambda w: [tuple(w[i:i + 3]) for i in range(len(w) - 2)]
+    own = triples(notice)
+    pairs = [(a, p) for a, t in enumerate(triples(words)) for p, u in enumerate(own) if t == u]
+    size = {}
+    for a, p in pairs:
+        size[a, p] = 1 + max((n for (b, q), n in size.items() if b < a and q < p and abs((a - p) - (b - q)) <= drift), default=0)
+    return max(size.values(), default=0) / len(own)
+
+
+def test_license_notices_need_their_words_in_order_in_one_span(spark):
+    chance = random.Random(8)
+    notice = " ".join(chance.choice(["grant", "use", "copy", "of", "the", "work", "is", "free"]) for _ in range(40)).split()
+    texts = []
+    for _ in range(60):
+        words = notice * chance.choice([1, 1, 2])
+        for _ in range(chance.choice([0, 1, 3, 6])):
+            i = chance.randrange(len(words))
+            words[i:i + chance.choice([0, 1, 2])] = chance.choices(["other", "the", "of"], k=chance.choice([0, 1, 3, 9]))
+        texts.append(words)
+    # All pieces are there, but out of order or far apart.
+    pieces = [notice[i:i + 5] for i in range(0, 40, 5)]
+    texts += [sum(reversed(pieces), []), sum((p + ["filler"] * 30 for p in pieces), [])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.find_licenses(docs, [], [("own", " ".join(notice))]).collect()}
+    for i, words in enumerate(texts):
+        share = brute_force_share(words, notice)
+        assert got[i]["labels"] == ("own" if share >= 0.7 else ""), i
+        if share >= 0.7:
+            assert max(s["score"] for s in got[i]["spans"]) == pytest.approx(share)
+    assert got[60]["labels"] == got[61]["labels"] == "" and len({r["labels"] for r in got.values()}) == 2
+
+
+def test_whole_licenses_and_many_notices(spark):
+    whole = licenses.NOTICES[0][1].replace("Software", "Program")
+    many = [(f"n{k}", " ".join(f"w{k}x{i}" for i in range(600))) for k in range(200)]
+    docs = spark.createDataFrame([(1, f"Copyright 2020\n{whole}"), (2, many[150][1]), (3, "none")], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs, notices=licenses.NOTICES + many).collect()}
+    assert got == {1: "mit", 2: "n150", 3: ""}
+
+
+def test_rows_that_share_an_id_keep_their_own_results(spark):
+    texts = ["under the MIT license now", "cc by nc terms here", "under the MIT license now", "none of these words matter"]
+    rows = [(i, t) for i in (None, 7) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r["doc_id"]), r["n_words"], r["labels"]) for r in licenses.find_licenses(docs).collect())
+    assert got == sorted((str(i), 5, n) for i in (None, 7) for n in ("mit", "cc-by-nc", "mit", ""))
+    pages = spark.createDataFrame([(i, u) for i in (None, 7) for u in ("http://a.com/x", "http://a.com/x", "b", None, None)], "page_id long, url string")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    assert urls.judge_urls(pages, rules).groupBy("page_id", "host").count().orderBy("page_id", "host").collect() == [
+        (None, "", 3), (None, "a.com", 2), (7, "", 3), (7, "a.com", 2)]
+
+
 def test_url_rules_match_a_check_of_every_rule(spark, data_root):
     made = ["http://EXAMPLE.com/en/1", "https://www.example.com/en/x?u=/fr/", "http://a.net/es/", "http://a.net/es", "no scheme", None, "",
             "x://y.example.com/en/://z", "http://com/", "http://com", "http://notexample.com/en/", "http://.com/a", "http://a.net/fr/\nx#y"]

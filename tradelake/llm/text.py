@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradelake.session import new_work_dir
 
@@ -74,6 +75,13 @@ def filter_texts(docs: DataFrame, text: str, start: Callable[[], Callable[[list[
     return docs.mapInArrow(run, docs.schema)
 
 
+def repeated(df: DataFrame, times: str, portion: int = 10_000) -> DataFrame:
+    """Every row as often as its column ``times`` says, without that column; no array grows with the number."""
+    portions = F.explode(F.expr(f"sequence(0L, (`{times}` - 1) div {portion})"))
+    copies = F.explode(F.expr(f"sequence(1L, least({portion}L, `{times}` - {portion} * __portion))"))
+    return df.withColumn("__portion", portions).withColumn("__copy", copies).drop("__portion", "__copy", times)
+
+
 def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
 

@@ -133,9 +133,9 @@ class ChunkIds(dict):
     #: White space to Python, but text to the tokenizer.
     ODD = ("\x1c", "\x1d", "\x1e", "\x1f")
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 250_000):
         super().__init__()
-        self.words, self.most = WordIds(tokenizer_json), most
+        self.words, self.most = WordIds(tokenizer_json, most), most
 
     def __missing__(self, chunk: str) -> bytes:
         ids = b"".join(map(self.words.__getitem__, self.words.split(chunk)))

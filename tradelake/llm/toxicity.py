@@ -22,8 +22,8 @@ from tradelake.llm.text import WORDS, filter_texts, map_texts
 #: Sentence ends become full stops; a full stop is a word of its own.
 SENTENCES = bytes(0x2E if chr(b) in ".!?\n" else c for b, c in enumerate(WORDS))
 PREFIXES = (4, 5, 6)
-#: Longer sentences are tagged in pieces of so many words.
-LONGEST = 256
+#: Longer sentences are tagged one by one, not side by side.
+LONG = 256
 #: Words with a smaller chance to be toxic don't count; more expected toxic words than ``ENOUGH`` add nothing.
 LIKELY, ENOUGH = 0.5, 3.0
 
@@ -59,38 +59,52 @@ def chains(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(inside):
         return inside, inside
     new = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
-    length = np.diff(new, append=len(inside))
-    pieces = -(-length // LONGEST)
-    k = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = np.repeat(inside[new], pieces) + k * LONGEST
-    length = np.minimum(np.repeat(length, pieces) - k * LONGEST, LONGEST)
+    start, length = inside[new], np.diff(new, append=len(inside))
     order = np.argsort(-length, kind="stable")
     return start[order], length[order]
 
 
 def forward_backward(weight: np.ndarray, start: np.ndarray, length: np.ndarray,
-                     moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's chance to be toxic, and the expected number of moves between the states.
+                     moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's chance to be toxic, the messages up to it, and those from it on.
 
-    All chains advance together, one word a step. Messages are kept as the
-    ratio of the toxic to the clean state.
+    Chains stand in order of length, the longest first. Those of up to ``LONG``
+    words advance together, one word a step. Messages are kept as the ratio of
+    the toxic to the clean state.
     """
     odds = np.exp(np.clip(weight, -15, 15))
     ahead, back = np.zeros(len(weight)), np.ones(len(weight))
-    (stay, enter), (leave, remain) = np.exp(moves)
+    (stay, enter), (leave, remain) = np.exp(moves).tolist()
+    long = int(np.searchsorted(-length, -LONG, side="left"))
+    for first, n in zip(start[:long].tolist(), length[:long].tolist(), strict=True):
+        own, message = odds[first:first + n].tolist(), odds[first]
+        forward, backward = [message], [1.0]
+        for o in own[1:]:
+            message = o * (enter + message * remain) / (stay + message * leave)
+            forward.append(message)
+        message = 1.0
+        for o in own[:0:-1]:
+            after = o * message
+            message = (leave + remain * after) / (stay + enter * after)
+            backward.append(message)
+        ahead[first:first + n], back[first:first + n] = forward, backward[::-1]
+    start, length = start[long:], length[long:]
     active = [start[:np.searchsorted(-length, -t, side="left")] + t for t in range(length[0] if len(length) else 0)]
-    expected = np.zeros((2, 2))
     for t, at in enumerate(active):
         before = ahead[at - 1]
         ahead[at] = odds[at] * ((enter + before * remain) / (stay + before * leave) if t else 1.0)
     for at in reversed(active[1:]):
         after = odds[at] * back[at]
         back[at - 1] = (leave + remain * after) / (stay + enter * after)
-        before = ahead[at - 1]
-        pair = np.array([[np.full(len(at), stay), enter * after], [before * leave, before * remain * after]])
-        expected += (pair / pair.sum(axis=(0, 1))).sum(axis=2)
     both = ahead * back
-    return both / (1 + both), expected
+    return both / (1 + both), ahead, odds * back
+
+
+def expected_moves(ahead: np.ndarray, after: np.ndarray, inner: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How often the chains are expected to move from each state to each, between the ``inner`` words and those before them."""
+    before, after, ((stay, enter), (leave, remain)) = ahead[inner - 1], after[inner], np.exp(moves)
+    pair = np.array([[np.full(len(inner), stay), enter * after], [before * leave, before * remain * after]])
+    return (pair / pair.sum(axis=(0, 1))).sum(axis=2)
 
 
 @dataclass
@@ -111,7 +125,7 @@ class ToxicityModel:
                 values.append(np.inf)
                 first.append(len(values))
             weight = np.array(values)
-            chance, _ = forward_backward(weight, *chains(np.isinf(weight)), self.moves)
+            chance, *_ = forward_backward(weight, *chains(np.isinf(weight)), self.moves)
             bounds = np.array(first)
             summary = document_summary(chance, bounds)
             return chance, bounds, sigmoid(np.column_stack([summary, np.ones(len(texts))]) @ self.scale)
@@ -191,19 +205,20 @@ def train(sample: Sample, rounds: int = 30, sentences: int = 20_000, step: float
     weights, start = np.zeros(len(names)), np.cumsum(length) - length
     inner = np.ones(len(used), bool)
     inner[start] = False
-    last, here = y[np.flatnonzero(inner) - 1].astype(int), y[inner].astype(int)
+    inner = np.flatnonzero(inner)
+    last, here = y[inner - 1].astype(int), y[inner].astype(int)
     seen = np.bincount(2 * last + here, minlength=4).reshape(2, 2)
     square, square_bias, square_moves = np.full(len(names), 1e-3), 1e-3, np.full((2, 2), 1e-3)
     for _ in range(rounds if len(used) else 0):
         weight = np.bincount(row, weights[column], len(used)) + model.bias
-        chance, expected = forward_backward(weight, start, length, model.moves)
+        chance, ahead, after = forward_backward(weight, start, length, model.moves)
         error = y - chance
         slope = np.bincount(column, error[row], len(names)) - 0.001 * weights
         square += slope**2
         weights += step * slope / np.sqrt(square)
         square_bias += error.sum() ** 2
         model.bias += step * error.sum() / np.sqrt(square_bias)
-        slope = seen - expected - 0.01 * model.moves
+        slope = seen - expected_moves(ahead, after, inner, model.moves) - 0.01 * model.moves
         square_moves += slope**2
         model.moves = model.moves + step * slope / np.sqrt(square_moves)
     model.weights = {f: w for f, w in zip(names, weights.tolist(), strict=True) if abs(w) > 0.1}

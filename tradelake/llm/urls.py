@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.llm.text import repeated
+
 #: Hexadecimal digits of a digest that the join compares.
 PREFIX = 8
 
@@ -35,8 +37,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     before ``allow`` for the same one. Rules with a null are ignored. Without a
     fitting rule, ``rule`` is null and the verdict is ``default``. Null URLs
     and those without ``://`` have an empty host and path, which no rule fits.
-    Rows alike in id, host and path give one row. Columns other than the id
-    and the URL are not read; an empty table gives no rows.
+    Every row gives one row; those alike in id, host and path are judged once.
+    Columns other than the id and the URL are not read; an empty table gives no
+    rows.
 
     Only path lengths and numbers of host labels that some rule has are
     expanded: at most one expression for each pair of them.
@@ -45,18 +48,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     known = known.withColumn("digest", F.sha2(F.concat_ws("\n", "host", "path"), 256))
     shapes = known.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars")).distinct().agg(
         F.collect_set("labels").alias("labels"), F.collect_set("chars").alias("chars")).first()
-    known = known.select(F.substring("digest", 1, PREFIX).alias("prefix"), F.col("digest").alias("rule_digest"),
-                         F.concat("host", "path").alias("rule"), "rule_verdict")
+    # Rules that share a prefix stand in one row, so the join never adds rows.
+    rule = F.struct((-F.length(F.concat("host", "path"))).alias("length"), F.concat("host", "path").alias("rule"),
+                    (F.col("rule_verdict") != "block").alias("mild"), "rule_verdict", "digest")
+    known = known.groupBy(F.substring("digest", 1, PREFIX).alias("prefix")).agg(F.collect_set(rule).alias("rules"))
 
     parts = pages.select(id_column, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     hosts = F.array(*(F.when(F.size(F.split("host", r"\.")) >= n, F.substring_index("host", ".", -n)) for n in sorted(shapes["labels"])))
     paths = F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sorted(shapes["chars"])))
     both = F.flatten(F.transform(F.array_compact(hosts), lambda h: F.transform(
         F.array_compact(paths), lambda p: F.sha2(F.concat_ws("\n", h, p), 256))))
-    tried = parts.select("*", F.explode_outer(both).alias("digest")).withColumn("prefix", F.substring("digest", 1, PREFIX))
-    met = tried.join(known, "prefix", "left").withColumn("fits", F.col("digest") == F.col("rule_digest"))
-    best = F.min(F.when(F.col("fits"), F.struct(
-        (-F.length("rule")).alias("length"), "rule", (F.col("rule_verdict") != "block").alias("mild"), "rule_verdict")))
-    return met.groupBy(id_column, "host", "path").agg(best.alias("best")).select(
+    tried = parts.select("*", F.posexplode_outer(both).alias("place", "digest")).withColumn("prefix", F.substring("digest", 1, PREFIX))
+    fitting = F.filter("rules", lambda r: r["digest"] == F.col("digest"))
+    # Each input row has one first expression, or none at all.
+    found = tried.join(known, "prefix", "left").groupBy(id_column, "host", "path").agg(
+        F.min(F.array_min(fitting)).alias("best"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("__rows"))
+    return repeated(found, "__rows").select(
         id_column, "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict"))
