@@ -95,14 +95,40 @@ def all_distances(rows, queries, k):
 
 def test_neighbours_recall_and_scores(spark):
     rng = np.random.default_rng(4)
-    rows = [(i, rng.normal(size=24).tolist()) for i in range(3000)]
+    rows = [(i, rng.normal(size=24).tolist()) for i in range(4000)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    got = neighbours.nearest_neighbours(frame, F.col("vec_id") % 100 == 0, leaf_rows=20).collect()
-    truth = all_distances(rows, range(0, 3000, 100), 10)
-    exact = {(q, i): d for q, own in all_distances(rows, range(0, 3000, 100), 3000).items() for i, d in own}
+    ask = lambda **options: neighbours.nearest_neighbours(frame, F.col("vec_id") % 100 == 0, **options).collect()
+    truth = all_distances(rows, range(0, 4000, 100), 10)
+    every = {(q, i): d for q, own in all_distances(rows, range(0, 4000, 100), 4000).items() for i, d in own}
+    got = ask(block_rows=1000)
     assert sorted((r["query_id"], r["rank"]) for r in got) == [(q, k) for q in truth for k in range(1, 11)]
-    assert all(abs(exact[r["query_id"], r["vec_id"]] - r["score"]) < 1e-12 for r in got)
+    assert all(abs(every[r["query_id"], r["vec_id"]] - r["score"]) < 1e-12 for r in got)
     assert np.mean([r["vec_id"] in dict(truth[r["query_id"]]) for r in got]) >= 0.9
+    exact = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in ask(exact=True, block_rows=1500))
+    assert exact == [(q, k, i) for q, own in truth.items() for k, (i, _) in enumerate(own, 1)]
+
+
+def test_a_query_sees_a_part_of_the_vectors():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(5000, 16))
+    forest = neighbours.grow_forest(x, 8, 6)
+    leaves = forest.leaves(x)
+    sizes = np.array([np.bincount(own, minlength=64) for own in leaves.T])
+    block = neighbours.Block.of(np.arange(5000), x, leaves, 64)
+    found = forest.search(x[0], sizes, 1000)
+    held = {int(i) for leaf in found for i in np.flatnonzero(leaves[:, leaf // 64] == leaf % 64)}
+    assert 0 in held and len(held) <= 1000 + sizes.max()
+    near, apart = block.nearest(x[0], found, 20)
+    inside = np.array(sorted(held))
+    want = np.sqrt(((x[inside] - x[0]) ** 2).sum(axis=1))
+    assert near.tolist() == inside[np.argsort(want, kind="stable")[:20]].tolist() and np.allclose(apart, np.sort(want)[:20])
+
+
+def test_vectors_of_another_length_keep_their_neighbours(spark):
+    rows = [(0, [1.0]), *((i, [float(i), 1.0]) for i in range(1, 50)), (60, [3.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(frame, F.col("vec_id").isin(0, 10), k=2).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in got] == [(0, 60, 2.0), (10, 9, 1.0), (10, 11, 1.0)]
 
 
 def test_neighbours_of_repeated_and_odd_vectors(spark):
