@@ -214,6 +214,20 @@ def test_license_phrases_are_counted_at_every_place(spark, docs):
     assert got[10**6 + 3]["labels"] == "gpl-3"
 
 
+@pytest.mark.parametrize("block_words", [10**6, 12])
+def test_a_second_search_of_cleaned_texts_finds_nothing(spark, block_words):
+    """A passage inside a copy of itself, and two that interleave: each cut brings new words together."""
+    a, b = ([f"{k}{i}" for i in range(12)] for k in "ab")
+    texts = [a[:6] + a + a[6:], a[:5] + a[:5] + b + a[5:] + a[5:], b[:4] + a[:3] + b + a[3:] + b[4:], ["clean"] * 30]
+    docs = spark.createDataFrame([(i, " ".join(w + ["other"] * 60), 0) for i, w in enumerate(texts)], "doc_id long, text string, n_chars int")
+    items = spark.createDataFrame([("a", " ".join(a)), ("b", " ".join(b)), ("b", " ".join(b)), ("none", None)], "item_id string, text string")
+    cleaned = decontamination.remove_items(docs, items, most=0.8, block_words=block_words)
+    assert decontamination.find_items(cleaned, items, block_words=block_words).filter("size(spans) > 0").count() == 0
+    got = {r["doc_id"]: r for r in cleaned.collect()}
+    assert len(got) == 4 and all(len(r["text"]) == r["n_chars"] for i, r in got.items() if i < 3)
+    assert got[0]["text"].split() == ["other"] * 60 and got[3]["text"].split() == texts[3] + ["other"] * 60
+
+
 def brute_force_share(words, notice, drift=4):
     """The longest ordered alignment of shared word triples, from all pairs of places, as a share of the notice."""
     triples = lambda w: [tuple(w[i:i + 3]) for i in range(len(w) - 2)]

@@ -2,21 +2,28 @@
 
 The automaton accepts every run of words of the benchmark items. A document
 streams through it; at each word the automaton knows the longest run that ends
-there and is also in an item.
+there and is also in an item. Spark deals the items to blocks of bounded size
+and builds the automaton of each in a task; the tasks that scan documents fetch
+these files and let their texts pass through one after the other.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.text import WORDS, map_texts, text_batches, texts
+from tradelake.session import new_work_dir
+from tradelake.sources.fs import data_files
 
 SPANS = "array<struct<start:long,end:long>>"
 HITS = f"n_words:long,spans:{SPANS},items:array<string>"
@@ -118,25 +125,59 @@ class ItemAutomaton:
         return spans, items
 
 
-def automata(items: DataFrame, window: int, block_words: int, id_column: str, text: str) -> Iterator[ItemAutomaton]:
-    """Automata over successive blocks of items of about ``block_words`` words; the driver holds one block at a time."""
-    block, size = [], 0
-    for row in items.select(id_column, text).toLocalIterator():
-        words = (row[1] or "").encode().translate(WORDS).split()
-        if size and size + len(words) > block_words:
-            yield _automaton(block, window)
-            block, size = [], 0
-        block.append((str(row[0]), words))
-        size += len(words)
-    yield _automaton(block, window)
+def build_automata(items: DataFrame, window: int, block_words: int, id_column: str, text: str) -> list[str]:
+    """Build an automaton for each block of about ``block_words`` words and send the files to all executors; their names."""
+    spark = items.sparkSession
+    rows = items.select(F.col(id_column).cast("string").alias("item"), F.col(text).alias("text")).filter("text <> ''").distinct()
+    counted = map_texts(rows, ["item"], "text", "size:long", lambda: lambda texts: [[len(t.translate(WORDS).split()) for t in texts]])
+    blocks = max(1, -(-(counted.agg(F.sum("size")).first()[0] or 0) // block_words))
+
+    def build(group: pa.Table) -> pa.Table:
+        own = sorted(zip(group["item"].to_pylist(), group["text"].to_pylist(), strict=True), key=lambda r: (r[0] or "", r[1]))
+        automaton = ItemAutomaton(window)
+        words = [(str(item), t.encode().translate(WORDS).split()) for item, t in own]
+        for item, w in words:
+            automaton.add(item, w)
+        automaton.close(words)
+        return pa.table({"automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    path = new_work_dir(spark, "automata")
+    rows.groupBy(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)).alias("block")).applyInArrow(build, "automaton binary").select(
+        F.col("automaton").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    files = [f for f in data_files(spark, path) if f.size]
+    for f in files:
+        spark.sparkContext.addFile(f.path)
+    return [f.name for f in files]
+
+
+@lru_cache(maxsize=1)
+def _automaton(name: str) -> ItemAutomaton:
+    """One automaton for each worker process, kept until another is asked for."""
+    with open(SparkFiles.get(name), "rb") as f:
+        return pickle.load(f)
+
+
+def _scan(texts: list[bytes], files: list[str]) -> list[tuple[int, list[list[int]], list[str]]]:
+    """The number of words, the spans and the items of each text, by all automata."""
+    found = [(len(t.translate(WORDS).split()) if not files else 0, [], []) for t in texts]
+    for name in files:
+        automaton = _automaton(name)
+        for i, t in enumerate(texts):
+            words = t.translate(WORDS).split()
+            spans, items = automaton.scan(words)
+            found[i] = (len(words), _joined(found[i][1], spans), sorted({*found[i][2], *items}))
+    return found
 
 
-def _automaton(items: list[tuple[str, list[bytes]]], window: int) -> ItemAutomaton:
-    out = ItemAutomaton(window)
-    for item, words in items:
-        out.add(item, words)
-    out.close(items)
-    return out
+def _joined(spans: list[list[int]], new: list[list[int]]) -> list[list[int]]:
+    """Both lists of spans in order, joined where they touch."""
+    joined: list[list[int]] = []
+    for a, b in sorted([*spans, *new]) if spans else new:
+        if joined and a <= joined[-1][1]:
+            joined[-1][1] = max(b, joined[-1][1])
+        else:
+            joined.append([a, b])
+    return joined
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10, id_column: str = "doc_id", text: str = "text",
@@ -147,66 +188,26 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, id_column: s
     an item, or in a whole shorter item. Null texts and items without words
     have no words and are never found; repeated items are found together;
     repeated documents are judged alike; an empty table gives no rows.
-    Items beyond ``block_words`` words are searched in further passes over the
-    texts in the same job, so no task holds more than one block for each pass.
+    A task holds one automaton, of about ``block_words`` words, and the texts of
+    one portion at a time.
     """
-    context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(a) for a in automata(items, window, block_words, item_column, item_text)]
-    if len(shared) == 1:
-        return map_texts(docs, [id_column], text, HITS, _scanner(shared[0]))
-    found = docs.select(id_column, text)
-    found = map_texts(found, [id_column, text], text, HITS, _scanner(shared[0]))
-    for k, more in enumerate(shared[1:], 2):
-        keep = [id_column, *([text] if k < len(shared) else [])]
-        found = _merged(found, more, keep, text)
-    return found
-
-
-def _scan_text(automaton: ItemAutomaton, text: bytes) -> tuple[int, list[list[int]], list[str]]:
-    words = text.translate(WORDS).split()
-    spans, items = automaton.scan(words)
-    return len(words), spans, sorted(items)
-
-
-def _arrays(rows: list[tuple[int, list[list[int]], list[str]]]) -> list[pa.Array]:
+    files = build_automata(items, window, block_words, item_column, item_text)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return [pa.array([r[0] for r in rows], pa.int64()), pa.array([[{"start": a, "end": b} for a, b in r[1]] for r in rows], kind),
-            pa.array([r[2] for r in rows], pa.list_(pa.string()))]
-
 
-def _scanner(shared) -> Callable:
     def start() -> Callable[[list[bytes]], list]:
-        automaton = shared.value
-        return lambda texts: _arrays([_scan_text(automaton, t) for t in texts])
-
-    return start
+        def run(texts: list[bytes]) -> list:
+            rows = _scan(texts, files)
+            return [pa.array([r[0] for r in rows], pa.int64()), pa.array([[{"start": a, "end": b} for a, b in r[1]] for r in rows], kind),
+                    pa.array([r[2] for r in rows], pa.list_(pa.string()))]
 
+        return run
 
-def _joined(spans: list[dict] | None, new: list[list[int]]) -> list[list[int]]:
-    """The ``spans`` of a row and new ones in order, joined where they touch."""
-    joined: list[list[int]] = []
-    for a, b in sorted([*([s["start"], s["end"]] for s in spans or []), *new]):
-        if joined and a <= joined[-1][1]:
-            joined[-1][1] = max(b, joined[-1][1])
-        else:
-            joined.append([a, b])
-    return joined
-
+    return map_texts(docs, [id_column], text, HITS, start, _portion(files))
 
-def _merged(found: DataFrame, shared, keep: list[str], text: str) -> DataFrame:
-    """``found`` with the spans and items of a further block of items added."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, text):
-            rows = []
-            for t, spans, items in zip(texts(batch, text), batch.column("spans").to_pylist(), batch.column("items").to_pylist(),
-                                       strict=True):
-                n, new, others = _scan_text(shared.value, t)
-                rows.append((n, _joined(spans, new), sorted({*items, *others})))
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *_arrays(rows)],
-                                             names=[*keep, "n_words", "spans", "items"])
-
-    return found.mapInArrow(run, found.select(*keep, "n_words", "spans", "items").schema)
+def _portion(files: list[str]) -> int:
+    """Bytes of text that wait while the automata pass by: many, if there are several to load."""
+    return 4_000_000 if len(files) < 2 else 64_000_000
 
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most: float = 0.5, text: str = "text",
@@ -214,32 +215,31 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most: floa
                  length_column: str | None = "n_chars") -> DataFrame:
     """The documents without benchmark passages, all columns kept.
 
-    Every span that :func:`find_items` would report is cut out of its text. A
+    Every span that :func:`find_items` would report is cut out of its text, and
+    again what the words around a cut then form, until nothing is found. A
     document goes altogether if more than the share ``most`` of its words is in
-    spans. All blocks of items are searched in the text as it was, before the
-    first cut. ``length_column``, where the table has it, follows the new text.
+    spans. ``length_column``, where the table has it, follows the new text.
+    Null and empty texts and repeated rows stay as they are; an empty table
+    gives no rows.
     """
-    columns, kind = docs.columns, docs.schema
-    context = docs.sparkSession.sparkContext
-    *others, last = [context.broadcast(a) for a in automata(items, window, block_words, item_column, item_text)]
-    if others:
-        docs = docs.withColumn("__spans", F.lit(None).cast(SPANS))
-    for more in others:
-        docs = _with_spans(docs, more, text)
+    columns, files = docs.columns, build_automata(items, window, block_words, item_column, item_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, text):
-            before = batch.column("__spans").to_pylist() if others else [None] * batch.num_rows
-            batch = batch.select(columns)
-            whole = batch.column(text).to_pylist()
-            keep, changed = np.ones(len(whole), bool), {}
-            for i, t in enumerate(texts(batch, text)):
-                n, spans, _ = _scan_text(last.value, t)
-                spans = _joined(before[i], spans)
-                if spans:
-                    keep[i] = sum(b - a for a, b in spans) <= most * n
-                    changed[i] = whole[i] = _without(t, spans)
+        for batch in text_batches(batches, text, _portion(files)):
+            left = dict(enumerate(texts(batch, text)))
+            keep, changed, size, gone = np.ones(len(left), bool), {}, {}, {}
+            while left:
+                found = dict(zip(left, _scan(list(left.values()), files), strict=True))
+                for i, (n, spans, _) in found.items():
+                    size.setdefault(i, n)
+                    gone[i] = gone.get(i, 0) + sum(b - a for a, b in spans)
+                    keep[i] = gone[i] <= most * size[i]
+                left = {i: _without(left[i], spans) for i, (_, spans, _) in found.items() if spans and keep[i]}
+                changed |= left
             if changed:
+                whole = batch.column(text).to_pylist()
+                for i, t in changed.items():
+                    whole[i] = changed[i] = t.decode()
                 arrays = dict(zip(batch.schema.names, batch.columns, strict=True))
                 arrays[text] = pa.array(whole, arrays[text].type)
                 if length_column in columns:
@@ -250,27 +250,14 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most: floa
                 batch = pa.RecordBatch.from_arrays(list(arrays.values()), schema=batch.schema)
             yield batch.filter(pa.array(keep))
 
-    return docs.mapInArrow(run, kind)
-
-
-def _with_spans(docs: DataFrame, shared, text: str) -> DataFrame:
-    """``docs`` with the spans of a further block of items added to the column ``__spans``, the last one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, text):
-            found = [_joined(old, _scan_text(shared.value, t)[1])
-                     for t, old in zip(texts(batch, text), batch.column("__spans").to_pylist(), strict=True)]
-            spans = pa.array([[{"start": a, "end": b} for a, b in own] for own in found], batch.schema.field("__spans").type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], spans], schema=batch.schema)
-
     return docs.mapInArrow(run, docs.schema)
 
 
-def _without(text: bytes, spans: list[list[int]]) -> str:
+def _without(text: bytes, spans: list[list[int]]) -> bytes:
     """The text less these spans of words; what stood around a span is parted by a line break."""
     places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORDS))]
     parts, last = [], 0
     for a, b in spans:
         parts.append(text[last:places[a][0]])
         last = places[b - 1][1]
-    return "\n".join(p.decode() for p in [*parts, text[last:]])
+    return b"\n".join([*parts, text[last:]])

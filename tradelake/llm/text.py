@@ -44,11 +44,11 @@ def texts(batch: pa.RecordBatch, text: str) -> list[bytes]:
 
 
 def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str,
-              start: Callable[[], Callable[[list[bytes]], list]]) -> DataFrame:
+              start: Callable[[], Callable[[list[bytes]], list]], portion: int = 4_000_000) -> DataFrame:
     """The ``keep`` columns of every row, followed by ``fields`` computed from its whole text.
 
     ``start`` runs once in each task and returns a function from texts to one
-    list or array for each field. No other column of ``docs`` is read, so
+    list or array for each field, for about ``portion`` bytes of text at a time. No other column of ``docs`` is read, so
     their names can't clash with the fields.
     """
     rows = docs.select(*keep, docs[text].alias("__text"))
@@ -56,7 +56,7 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in text_batches(batches, "__text"):
+        for batch in text_batches(batches, "__text", portion):
             made = compute(texts(batch, "__text"))
             names = [*keep, *(f.split(":")[0].strip() for f in _split(fields))]
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *map(_array, made)], names=names)
