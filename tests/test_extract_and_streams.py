@@ -12,7 +12,6 @@ from tradelake.plans.audit_store import AuditStore, audited_build
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_deliveries
 from tradelake.sources.delimited import write_delimited
-from tradelake.sources.lake import read_current
 from tradelake.streaming import jobs as S
 
 T = dt.datetime
@@ -98,7 +97,6 @@ def test_delivery_stream_restart_gives_same_table(spark, workdir):
     assert {r["delivery_id"]: r["qty"] for r in out.collect()} == {1: 2.0, 2: 5.0}
     batch_dirs = [d for d in os.listdir(f"{workdir}/current") if d.startswith("batch=")]
     assert len(batch_dirs) == 3
-    assert read_current(spark, f"{workdir}/current/_compacted", "rows").count() == 2
 
 
 def test_audit_stream_adds_up_batches_without_the_old_log(spark, workdir):
@@ -112,7 +110,7 @@ def test_audit_stream_adds_up_batches_without_the_old_log(spark, workdir):
                               [result(2, "r", "b", "true", 7), result(3, "r", "b", "false", 3)]]):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
         S.extract_audit_stream(S.file_stream(spark, f"{workdir}/in", schema), [("dbo", e) for e in "abc"],
-                               f"{workdir}/events", f"{workdir}/audit", f"{workdir}/ck")
+                               f"{workdir}/audit", f"{workdir}/ck")
     got = S.current_audit(spark, f"{workdir}/audit", ENTITY_AUDIT_SCHEMA).orderBy("entity_name").collect()
     assert [tuple(r)[2:] for r in got] == [("a", "COMPLETE", 5, 1), ("b", "FAILURE", 7, 2), ("c", "PROCESS", 0, 0)]
 

@@ -10,7 +10,7 @@ from tradelake.plans import audit, baseline, catalog, extract, promo, scenario
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_promo_products, current_promos
 from tradelake.session import read_table
-from tradelake.sources.lake import archive_summary, read_current
+from tradelake.sources.lake import archive_summary
 
 T = dt.datetime
 
@@ -200,7 +200,7 @@ def test_published_scenario_tables_are_complete(spark, data_root, workdir):
     merged = scenario.merge_scenario(promos, products, supports, 2023, [1, 2])
     assert merged.ok
     scenario.publish_scenario(spark, workdir, promos, products, supports, merged, 2023)
-    live = read_current(spark, workdir, "promos")
+    live = spark.read.parquet(f"{workdir}/promos")
     assert set(promos.columns) - {"scenario_id"} | {"origin"} == set(live.columns)
     hit = {r[0] for r in merged.promos.select("client_id").distinct().collect()} - {None}
     before = {r["promo_id"]: r for r in current_promos(promos).collect()}
@@ -210,10 +210,10 @@ def test_published_scenario_tables_are_complete(spark, data_root, workdir):
     for i, r in before.items():
         assert {**r.asDict(), "disabled": 1 if i in gone else r["disabled"], "origin": "LIVE"} == after[i].asDict()
     flags = {(r["promo_id"], r["product_id"]): r["disabled"] for r in current_promo_products(products).collect()}
-    kept = read_current(spark, workdir, "promo_products").where("origin = 'LIVE'").collect()
+    kept = spark.read.parquet(f"{workdir}/promo_products").where("origin = 'LIVE'").collect()
     assert len(kept) == len(flags)
     assert all(r["disabled"] == (1 if r["promo_id"] in gone else flags[r["promo_id"], r["product_id"]]) for r in kept)
-    assert read_current(spark, workdir, "corrections").count() and read_current(spark, workdir, "support_promos").count()
+    assert spark.read.parquet(f"{workdir}/corrections").count() and spark.read.parquet(f"{workdir}/support_promos").count()
 
 
 def test_nightly_baseline_applies_pending_files_in_order(spark):
@@ -266,3 +266,46 @@ def test_new_products_take_part_in_the_night(spark, data_root):
     new = {r["promo_id"] for r in promo.resolve_promo_products(promos, products, read_table(spark, root, "materials")).where("is_new").collect()}
     more = {i for i, r in rows.items() if r["plan_baseline_qty"] > usual[i] + 1e-6}
     assert more and more <= new
+
+
+def test_results_with_other_types_do_not_parse(spark):
+    """The pieces are made up for the test; only the first has every field in its type."""
+    pieces = ['{"Schema": "dbo", "EntityName": "a", "Result": true, "Duration": "12"}',
+              '{"Schema": "dbo", "EntityName": "a", "Result": true, "Duration": 12}',
+              '{"Schema": 5, "EntityName": "a", "Result": true, "Duration": "12"}',
+              '{"Schema": "dbo", "EntityName": "a", "Result": "true", "Duration": "12"}', '["dbo"]', '{"Schema": "dbo"', "7"]
+    bus = spark.createDataFrame([("extract-result", 0, 1, T(2024, 1, 1), '"r"', "|".join(pieces))],
+                                "topic string, partition int, offset bigint, msg_ts timestamp_ntz, key string, value string")
+    got = {r["piece_no"]: (r["schema_name"], r["duration_ms"], r["parsed"]) for r in audit.flatten_results(bus).collect()}
+    assert got == {1: ("dbo", 12, True), **{k: (None, None, False) for k in range(2, 8)}}
+
+
+def test_products_without_a_quantity_have_no_estimate(spark):
+    deliveries = spark.createDataFrame([], "delivery_id long, line_no int, order_id long, order_line_no int, shipto_id long, product_id long, "
+                                           "ship_ts timestamp_ntz, qty double, value decimal(38,10), STAMP string")
+    base = spark.createDataFrame([("f", 1, 1, T(2024, 9, 2), None, 0, T(2024, 1, 1)), ("f", 2, 1, T(2024, 9, 2), 3.0, 0, T(2024, 1, 1))],
+                                 "file_name string, product_id long, client_id long, week_start timestamp_ntz, qty double, "
+                                 "need_processing int, loaded_ts timestamp_ntz")
+    assert [tuple(r) for r in marts.year_end_estimate(deliveries, base, 2024, "2024-07-01").collect()] == [(2, 2024, 0.0, 3.0, 3.0)]
+
+
+def test_staged_scenario_keeps_corrections_and_links(spark, data_root, workdir):
+    promos, products, supports = (read_table(spark, f"{data_root}/sf0.01", t) for t in ("promos", "promo_products", "supports"))
+    merged = scenario.merge_scenario(promos, products, supports, 2023, [1, 2])
+    staged = scenario.stage_scenario(spark, workdir, merged)
+    for name in ("promos", "rows", "promo_products", "supports"):
+        assert same_multiset(getattr(merged, name), getattr(staged, name)), name
+    kept = merged.promo_products.where("correction_qty IS NOT NULL")
+    assert spark.read.parquet(f"{workdir}/corrections").count() == kept.count() > 0
+    assert spark.read.parquet(f"{workdir}/support_promos").count() > 0
+
+
+def test_derived_baseline_rows_are_cleared(spark, data_root, monkeypatch):
+    from tradelake.jobs import planning
+
+    written = {}
+    publish = planning._publish
+    monkeypatch.setattr(planning, "_publish", lambda s, purpose, name, df: written.setdefault(name, publish(s, purpose, name, df)))
+    derived = planning.run_derive_baselines(spark, f"{data_root}/sf0.001")
+    assert derived.count() and written["baseline"].agg({"need_processing": "max"}).first()[0] == 0
+    assert written["baseline"].count() > derived.count()

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
 from tradelake.sources.files import collect_incoming, export_and_announce, fan_out_snapshot
 from tradelake.sources.lake import (
@@ -14,16 +13,13 @@ from tradelake.sources.lake import (
     archive_snapshot,
     archive_summary,
     copy_target,
-    current_version,
     land_raw,
-    publish_versions,
-    read_current,
     read_raw_zone,
     reload_tables,
-    replace_keyed_rows,
     replicate_datasets,
 )
 from tradelake.sources.messages import decode_value, publish_messages, read_messages, to_messages
+from tradelake.sources.state import append_events, latest_groups, latest_state, read_events
 
 SCHEMA = "id long, s string, ts timestamp_ntz, d decimal(38,10)"
 NASTY = ["", None, " a ", 'q"uote', "back\\slash", "x\x01y", "NA", "null", "line\nbreak", "cr\r\nlf", "\t", '""']
@@ -89,16 +85,16 @@ def test_append_select_reads_table_before_statement(spark, workdir):
     assert sorted(r["id"] for r in spark.read.parquet(f"{workdir}/t").collect()) == [1, 1, 2, 3, 3]
 
 
-def test_versions_switch_atomically(spark, workdir):
-    root = f"{workdir}/v"
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    publish_versions(spark, root, {"t": a})
-    new = replace_keyed_rows(spark, root, "t", spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), "k",
-                             "k int, v string")
-    assert sorted(new.collect()) == [(1, "a"), (2, "c"), (3, "d")]
-    version = current_version(spark, root)
-    assert os.path.isdir(f"{root}/{version}/t")
-    assert sorted(read_current(spark, root, "t").collect()) == sorted(new.collect())
+def test_state_adds_up_the_events_of_all_runs(spark, workdir):
+    schema, path = "k int, v string", f"{workdir}/state"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    assert read_events(spark, path, schema).count() == 0
+    append_events(rows((1, "a"), (2, "b")), path, "run-1")
+    append_events(rows((2, "c"), (3, "x")), path, "run-2")
+    append_events(rows((2, "c"), (2, "d")), path, "run-2")  # repeated
+    assert sorted(read_events(spark, path, schema).collect()) == [(1, "a"), (2, "b"), (2, "c"), (2, "d")]
+    assert sorted(latest_state(spark, path, schema, ["k"], [F.col("v").desc()]).collect()) == [(1, "a"), (2, "d")]
+    assert sorted(latest_groups(spark, path, schema, "k").collect()) == [(1, "a"), (2, "c"), (2, "d")]
 
 
 def test_messages_round_trip(spark, workdir):
@@ -122,23 +118,6 @@ def test_landing_layouts():
     assert landing_path("/r", "2024-01-01", "dbo", "t", "FULL", "flat") == "/r/dbo.t"
 
 
-def test_readers_find_a_whole_version_while_the_next_is_written(spark, workdir, monkeypatch):
-    root, schema = f"{workdir}/v", "k int"
-    publish_versions(spark, root, {"a": spark.createDataFrame([(1,)], schema), "b": spark.createDataFrame([(1,)], schema)})
-    seen, write = [], fs.write_new
-
-    def watched(*args):
-        seen.append([r["k"] for n in ("a", "b") for r in read_current(spark, root, n).collect()])
-        done = write(*args)
-        seen.append([r["k"] for n in ("a", "b") for r in read_current(spark, root, n).collect()])
-        return done
-
-    monkeypatch.setattr(fs, "write_new", watched)
-    publish_versions(spark, root, {"a": spark.createDataFrame([(2,)], schema), "b": spark.createDataFrame([(2,)], schema)})
-    assert seen == [[1, 1], [2, 2]]
-    assert not write(spark, f"{root}/_versions/{1:012d}", "other")
-
-
 def test_text_like_the_null_marker_survives(spark, workdir):
     rows = [("\\N",), ("\\\\N",), ("\\",), (None,), ("",), ("a\\N",)]
     write_delimited(spark.createDataFrame(rows, "s string"), f"{workdir}/n")

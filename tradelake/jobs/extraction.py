@@ -21,7 +21,8 @@ from tradelake.plans.marts import orders_delivery, price_list
 from tradelake.session import new_work_dir, read_table
 from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
-from tradelake.sources.lake import ingest_with_lineage, land_raw, read_raw_zone, replace_keyed_rows, write_dataset
+from tradelake.sources.lake import ingest_with_lineage, land_raw, read_raw_zone, write_dataset
+from tradelake.sources.state import append_events, latest_groups
 from tradelake.sources.messages import decode_value, publish_messages, read_messages, to_messages
 
 
@@ -227,10 +228,10 @@ def _entity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity audit rows, keyed by run id: a run's new rows replace its earlier ones."""
+    """Entity audit rows, keyed by run id: those of a later audit take the place of a run's earlier ones."""
     store = f"{new_work_dir(spark, 'entity-audit')}/entity_audit"
-    return replace_keyed_rows(spark, store, "entity_audit", _entity_audit(spark, root), "run_id",
-                              audit.ENTITY_AUDIT_SCHEMA)
+    append_events(_entity_audit(spark, root), store, P.RUN_DATE)
+    return latest_groups(spark, store, audit.ENTITY_AUDIT_SCHEMA, "run_id")
 
 
 def _run_audit(spark: SparkSession, root: str) -> DataFrame:

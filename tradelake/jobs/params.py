@@ -39,6 +39,9 @@ NEXT_NIGHT_TS = "2024-07-01 22:30:00"
 RELEASE_TS = "2024-07-02 06:00:00"
 HANDLER_1 = "h1-night"
 HANDLER_2 = "h2-night"
+#: Handler, run time and error of successive nights.
+NIGHTS = [("night-1", "2024-06-28 22:30:00", None), ("night-2", "2024-09-30 22:30:00", "upload of the results failed"),
+          ("night-3", "2024-10-31 22:30:00", None)]
 DIFFERENCE_DAY = "2023-03-09"
 
 # Marts.

@@ -8,6 +8,8 @@ session's shared folder where the job publishes, and returns its result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from tradelake.plans.ledger import file_events, file_ledger
 from tradelake.plans.audit_store import audited_build
 from tradelake.session import new_work_dir, read_table
 from tradelake.sources.files import client_snapshot_tasks, fan_out_snapshot
-from tradelake.sources.lake import archive_snapshot, publish_versions, read_current
+from tradelake.sources.lake import archive_snapshot
+from tradelake.sources.state import append_events, read_events, write_results
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,11 +29,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, purpose: str, name: str, df: DataFrame) -> DataFrame:
-    """Fully reload a planning table (a new published version), audit the build, read it back."""
+    """Write a planning table whole into the run's folder, audit the build, read it back."""
     root = new_work_dir(spark, purpose)
-    audited_build(spark, f"{purpose}-{P.RUN_DATE}", name, df, lambda d: publish_versions(spark, root, {name: d}),
-                  lambda: read_current(spark, root, name), root, "PARQUET", f"{root}/_audit/outputs")
-    return read_current(spark, root, name)
+    path = f"{root}/{name}"
+    audited_build(spark, f"{purpose}-{P.RUN_DATE}", name, df, lambda d: d.write.parquet(path),
+                  lambda: spark.read.parquet(path), path, "PARQUET", f"{root}/_audit/outputs")
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------------ current
@@ -112,14 +116,16 @@ def run_pending_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_derive_baselines(spark: SparkSession, root: str) -> DataFrame:
-    """Derived volumes of the flagged rows, skipped when nothing is pending."""
+    """Derived volumes of the flagged rows, whose flags are then cleared; skipped when nothing is pending."""
     base_in = _t(spark, root, "baseline_in")
     coeff = baseline.coefficient_table(spark, P.COEFFICIENTS)
     if not baseline.pending_count(base_in).first()["needed"]:
         return spark.createDataFrame([], "product_id bigint, client_id bigint, week_start timestamp_ntz, "
                                          "qty double, sell_in_qty double, sell_out_qty double, need_processing int")
-    derived = baseline.derive_baselines(baseline.current_baseline(base_in), _t(spark, root, "materials"), coeff)
-    return _publish(spark, "derived-baseline", "derived", derived)
+    current = baseline.current_baseline(base_in)
+    derived = _publish(spark, "derived-baseline", "derived", baseline.derive_baselines(current, _t(spark, root, "materials"), coeff))
+    _publish(spark, "cleared-baseline", "baseline", baseline.cleared(current))
+    return derived
 
 
 def run_split_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +148,7 @@ def run_upsert_baseline(spark: SparkSession, root: str) -> DataFrame:
 def run_baseline_nightly(spark: SparkSession, root: str) -> DataFrame:
     """Apply the pending registered baseline files, mark them, then derive.
 
-    The merged baseline is published in one version; each applied file gets
+    The merged baseline is written whole; each applied file gets
     a success status; derived volumes are computed for flagged rows only
     when some are pending. A failing night logs the error and leaves the
     files pending.
@@ -158,17 +164,17 @@ def run_baseline_nightly(spark: SparkSession, root: str) -> DataFrame:
         merged = baseline.nightly_baseline(base_in, ledger)
         pending_files = ledger.where((F.col("interface_name") == "BASELINE") & F.col("pending")).select(
             "file_name", "interface_name")
-        publish_versions(spark, f"{work}/baseline", {"baseline": merged})
+        merged.write.parquet(f"{work}/merged")
         pending_files.select("file_name", "interface_name", F.lit(True).alias("success"),
                              F.lit(P.NIGHT_TS).cast("timestamp_ntz").alias("create_ts")).write.parquet(
             f"{work}/file_status")
-        result = read_current(spark, f"{work}/baseline", "baseline")
+        result = spark.read.parquet(f"{work}/merged")
         if baseline.pending_count(result).first()["needed"]:
             derived = baseline.derive_baselines(result, _t(spark, root, "materials"),
                                                 baseline.coefficient_table(spark, P.COEFFICIENTS))
             derived.write.parquet(f"{work}/derived")
-            # The derived rows need no further processing: the next version has their flags cleared.
-            publish_versions(spark, f"{work}/baseline", {"baseline": result.withColumn("need_processing", F.lit(0))})
+        # What was derived needs no further processing: the next night starts from cleared flags.
+        baseline.cleared(result).write.parquet(f"{work}/baseline")
         return result
     except Exception as exc:
         spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + str(exc))],
@@ -188,18 +194,18 @@ def run_select_for_recalculation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, blocks: str) -> DataFrame:
-    return read_current(spark, blocks, "blocked_promo", promo.BLOCK_SCHEMA)
+    """The blocked promotions: every block that a run set, with its release once there is one."""
+    return promo.current_blocks(read_events(spark, blocks, promo.BLOCK_SCHEMA))
 
 
 def _block(spark: SparkSession, blocks: str, selected: DataFrame, handler: str, ts: str) -> None:
     """Add blocks of the selected promotions to the block table."""
-    known = _blocks(spark, blocks)
-    publish_versions(spark, blocks, {"blocked_promo": known.unionByName(promo.block_promos(known, selected, handler, ts))})
+    append_events(promo.block_promos(_blocks(spark, blocks), selected, handler, ts), blocks, f"{handler}-block")
 
 
 def _release(spark: SparkSession, blocks: str, handler: str, ts: str) -> None:
-    """Release a handler's blocks in the block table."""
-    publish_versions(spark, blocks, {"blocked_promo": promo.unblock_promos(_blocks(spark, blocks), handler, ts)})
+    """Add the releases of a handler's blocks to the block table."""
+    append_events(promo.release_promos(_blocks(spark, blocks), handler, ts), blocks, f"{handler}-release")
 
 
 def _blocks_after_two_runs(spark: SparkSession, root: str) -> str:
@@ -323,12 +329,12 @@ def end_night(spark: SparkSession, root: str, work: str, status: str, error: str
         spark.createDataFrame([(P.LOG_RUN_ID, 1, "[ERROR]: " + error)],
                               "run_id string, seq bigint, log_message string").write.mode("append").parquet(f"{work}/log")
         after = incidents
-    publish_versions(spark, f"{work}/incidents", {"incidents": after})
+    after.write.parquet(f"{work}/incidents")
     inputs = {name: _t(spark, root, name) for name in ("promos", "promo_products", "supports")}
     archive_snapshot({**inputs, **(results or {})}, f"{work}/archive", P.NIGHT_TS[:10])
     spark.createDataFrame([("night_processing", False)], "flag string, raised boolean").write.mode("overwrite").parquet(
         f"{work}/flags")
-    return read_current(spark, f"{work}/incidents", "incidents")
+    return spark.read.parquet(f"{work}/incidents")
 
 
 def run_end_night_processing(spark: SparkSession, root: str) -> DataFrame:
@@ -351,13 +357,60 @@ def run_promo_nightly_recalc(spark: SparkSession, root: str) -> DataFrame:
     tonight = selected.select("promo_id").distinct()
     resolved = promo.resolve_promo_products(promos, products, _t(spark, root, "materials")).join(tonight, "promo_id", "left_semi")
     promo.new_products(resolved, P.NIGHT_TS).write.parquet(f"{work}/new_promo_products")
-    products = products.unionByName(spark.read.parquet(f"{work}/new_promo_products"))
+    products = promo.with_new_products(products, spark.read.parquet(f"{work}/new_promo_products"))
     totals = _totals(spark, root, products).join(tonight, "promo_id", "left_semi")
     rates = promo.apply_rates(promos, _t(spark, root, "conditions")).join(tonight, "promo_id", "left_semi")
-    publish_versions(spark, f"{work}/published", {"promo_totals": totals, "promo_rates": rates})
+    write_results(f"{work}/published", {"promo_totals": totals, "promo_rates": rates})
     _release(spark, f"{work}/blocks", P.HANDLER_1, P.RELEASE_TS)
-    promo.daily_difference(products, P.NIGHT_TS[:10]).write.parquet(f"{work}/difference")
-    return read_current(spark, f"{work}/published", "promo_totals")
+    promo.daily_difference(_t(spark, root, "promo_products"), P.NIGHT_TS[:10]).write.parquet(f"{work}/difference")
+    return spark.read.parquet(f"{work}/published/promo_totals")
+
+
+def recalculate_night(spark: SparkSession, root: str, state: str, handler: str, ts: str, error: str | None = None) -> DataFrame:
+    """One night's recalculation, on the blocks and incidents that earlier nights left in ``state``.
+
+    The results are published before this night's blocks are released and its
+    incidents closed. With an ``error``, which any step of the night may have
+    reported, none of that happens, so the next night repeats its promotions.
+    Inputs and results are archived in both cases. Returns a row for each
+    selected promotion.
+    """
+    night = f"{state}/nights/{handler}"
+    promos, products, incidents = (_t(spark, root, t) for t in ("promos", "promo_products", "incidents"))
+    closings = read_events(spark, f"{state}/closings", "incident_id bigint, processed_ts timestamp_ntz")
+    incidents = promo.with_closings(incidents, closings)
+    write_results(night, {"selection": promo.select_for_recalculation(promos, incidents, ts)})
+    selected = spark.read.parquet(f"{night}/selection")
+    _block(spark, f"{state}/blocks", selected, handler, ts)
+
+    promos = promos.join(selected.select("promo_id"), "promo_id", "left_semi")
+    resolved = promo.resolve_promo_products(promos, products, _t(spark, root, "materials"))
+    write_results(night, {"new_promo_products": promo.new_products(resolved, ts)})
+    pairs = promo.with_new_products(products, spark.read.parquet(f"{night}/new_promo_products"))
+    plan = promo.plan_parameters(promos, pairs, _t(spark, root, "baseline_in"), _t(spark, root, "conditions"))
+    write_results(night, {"plan": plan})
+    plan = spark.read.parquet(f"{night}/plan")
+    results = promo.recalculated(selected, _blocks(spark, f"{state}/blocks"), plan, plan, handler, ts)
+    write_results(night, {"results": results})
+    results = spark.read.parquet(f"{night}/results")
+
+    archive_snapshot({"promos": _t(spark, root, "promos"), "promo_products": products, "incidents": incidents, "results": results},
+                     f"{state}/archive", ts[:10])
+    if error:
+        log = spark.createDataFrame([(handler, 1, "[ERROR]: " + error)], "run_id string, seq bigint, log_message string")
+        append_events(log, f"{state}/log", handler)
+    else:
+        append_events(results, f"{state}/published", handler)
+        _release(spark, f"{state}/blocks", handler, ts)
+        append_events(promo.newly_closed(incidents, ts), f"{state}/closings", handler)
+    return results
+
+
+def run_recalculation_nights(spark: SparkSession, root: str) -> DataFrame:
+    """Successive nights, of which one fails, so that the next repeats its promotions."""
+    state = new_work_dir(spark, "recalculation-nights")
+    nights = [recalculate_night(spark, root, state, *night) for night in P.NIGHTS]
+    return reduce(DataFrame.unionByName, nights)
 
 
 # ------------------------------------------------------------------ scenarios
@@ -379,8 +432,9 @@ def run_merge_scenario(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _upload(spark: SparkSession, root: str, purpose: str) -> tuple[scenario.StagedScenario, str]:
-    """Merge the year's scenarios and publish the live tables with them; nothing is published if the merge fails."""
-    merged, live = _merged(spark, root), f"{new_work_dir(spark, purpose)}/live"
+    """Merge and stage the year's scenarios and publish the live tables with them; nothing is published if the merge fails."""
+    work = new_work_dir(spark, purpose)
+    merged, live = scenario.stage_scenario(spark, f"{work}/staged", _merged(spark, root)), f"{work}/live"
     scenario.publish_scenario(spark, live, _t(spark, root, "promos"), _t(spark, root, "promo_products"),
                               _t(spark, root, "supports"), merged, P.SCENARIO_YEAR)
     return merged, live
@@ -402,12 +456,8 @@ def run_scenario_upload(spark: SparkSession, root: str) -> DataFrame:
             source.where(rows).write.parquet(f"{work}/extracted/{part}/{name}")
         tables[name] = spark.read.schema(source.schema).parquet(f"{work}/extracted/live/{name}", f"{work}/extracted/scenario/{name}")
     merged = scenario.merge_scenario(*tables.values(), P.SCENARIO_YEAR, P.SCENARIOS, P.SCENARIO_SHIFT)
-    if merged.ok:
-        for name in ("promos", "rows", "promo_products", "supports"):
-            staged = getattr(merged, name)
-            staged.write.parquet(f"{work}/staged/{name}")
-            setattr(merged, name, spark.read.schema(staged.schema).parquet(f"{work}/staged/{name}"))
-        scenario.publish_scenario(spark, f"{work}/live", *tables.values(), merged, P.SCENARIO_YEAR)
+    merged = scenario.stage_scenario(spark, f"{work}/staged", merged)
+    scenario.publish_scenario(spark, f"{work}/live", *tables.values(), merged, P.SCENARIO_YEAR)
     return scenario.replace_scenario(tables["promos"], merged, P.SCENARIO_YEAR)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.messages import EXTRACT_RESULT_SCHEMA, is_json_object, json_string, parse_file_message
+from tradelake.functions.messages import json_string, parse_file_message
 from tradelake.operators.sequence import with_sequence
 
 EXTRACT_TOPIC = "extract-result"
@@ -39,10 +39,15 @@ def flatten_results(bus: DataFrame) -> DataFrame:
     pieces = F.filter(F.split(F.col("value"), r"\|"), lambda p: p != "")
     exploded = msgs.select("partition", "offset", json_string("key").alias("run_id"),
                            F.posexplode(pieces).alias("_pos", "piece"))
-    obj = is_json_object("piece")
-    parsed_struct = F.when(obj, F.from_json("piece", EXTRACT_RESULT_SCHEMA))
-    s = exploded.withColumn("_r", parsed_struct)
-    ok = (obj & F.col("_r.Schema").isNotNull() & F.col("_r.EntityName").isNotNull()
+
+    def typed(name: str, kind: str) -> F.Column:
+        """A field, if its JSON value is of this type."""
+        own = F.schema_of_variant(F.try_variant_get("_v", f"$.{name}", "variant")) == kind.upper()
+        return F.when(own, F.try_variant_get("_v", f"$.{name}", kind)).alias(name)
+
+    s = exploded.withColumn("_v", F.try_parse_json("piece")).withColumn("_r", F.struct(
+        typed("Schema", "string"), typed("EntityName", "string"), typed("Result", "boolean"), typed("Duration", "string")))
+    ok = (F.col("_r.Schema").isNotNull() & F.col("_r.EntityName").isNotNull()
           & F.col("_r.Result").isNotNull() & F.coalesce(F.col("_r.Duration").rlike("^[0-9]+$"), F.lit(False)))
     return s.select(
         "partition", "offset", (F.col("_pos") + 1).cast("int").alias("piece_no"), "run_id",

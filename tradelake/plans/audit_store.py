@@ -6,12 +6,12 @@ Under one audit root:
   manifest), replaced when the run is repeated;
 - ``entity_audit/run_id=<id>``: one row per entity of the run, written as
   PROCESS when the run opens and replaced by the final rows when it closes;
-- ``run_audit``: one row per run, a versioned table whose new version also
-  drops rows older than the retention limit;
-- ``bookmarks``: the state table, one bookmark per (job, source).
+- ``run_audit``: one row per run;
+- ``bookmarks``: every bookmark that a complete run set; the greatest of each
+  (job, source) counts.
 
-Versioned tables switch a pointer (``tradelake.sources.lake.publish_versions``)
-so readers never see half a change.
+The last two are state tables (``tradelake.sources.state``): a run only adds to
+them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.plans.audit import BOOKMARK_SCHEMA
-from tradelake.sources.lake import publish_versions, read_current
+from tradelake.sources.state import append_events, latest_state, read_events
 
 ENTITY_AUDIT_TABLE_SCHEMA = (
     "PipelineRunId string, Schema string, EntityName string, TargetPath string, TargetFormat string, "
@@ -59,20 +59,19 @@ class AuditStore:
     def entity_audit(self, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self._entity_path(run_id))
 
-    def append_run(self, run_id: str, system: str, start: dt.datetime, end: dt.datetime, status: str,
-                   keep_days: int) -> None:
-        current = read_current(self.spark, f"{self.root}/run_audit", "run_audit", RUN_AUDIT_SCHEMA)
-        new = self.spark.createDataFrame([(run_id, system, start, end, status)], RUN_AUDIT_SCHEMA)
-        merged = current.where(F.col("PipelineRunId") != run_id).unionByName(new)
-        as_of = F.lit(end.date().isoformat()).cast("date")
-        kept = merged.where(F.date_diff(as_of, F.to_date("StartDate")) <= keep_days)
-        publish_versions(self.spark, f"{self.root}/run_audit", {"run_audit": kept})
+    def append_run(self, run_id: str, system: str, start: dt.datetime, end: dt.datetime, status: str) -> None:
+        append_events(self.spark.createDataFrame([(run_id, system, start, end, status)], RUN_AUDIT_SCHEMA),
+                      f"{self.root}/run_audit", run_id)
 
-    def run_audit(self) -> DataFrame:
-        return read_current(self.spark, f"{self.root}/run_audit", "run_audit", RUN_AUDIT_SCHEMA)
+    def run_audit(self, keep_days: int = 14) -> DataFrame:
+        """One row for each run that started at most ``keep_days`` days before the latest run ended."""
+        runs = read_events(self.spark, f"{self.root}/run_audit", RUN_AUDIT_SCHEMA)
+        last = runs.agg(F.to_date(F.max("EndDate"))).first()[0]
+        return runs.where(F.date_diff(F.lit(last), F.to_date("StartDate")) <= keep_days)
 
     def bookmarks(self) -> DataFrame:
-        return read_current(self.spark, f"{self.root}/bookmarks", "bookmarks", BOOKMARK_SCHEMA)
+        return latest_state(self.spark, f"{self.root}/bookmarks", BOOKMARK_SCHEMA, ["job", "source"],
+                            [F.col("bookmark").desc_nulls_last(), F.col("last_run_id")])
 
     def bookmark(self, job: str, source: str) -> str | None:
         """The stored bookmark of (job, source), or None before its first complete run."""
@@ -81,23 +80,10 @@ class AuditStore:
         return found and found["b"]
 
     def advance_bookmark(self, job: str, source: str, to: str, run_id: str) -> None:
-        """Move (job, source) to ``to`` unless it is already later; others untouched.
-
-        Only the one state row of (job, source) is read on the driver.
-        """
-        state = self.bookmarks()
-        mine = (F.col("job") == job) & (F.col("source") == source)
-        prior = state.where(mine).select(F.col("bookmark").cast("string").alias("b"), "last_run_id").first()
-        target = dt.datetime.fromisoformat(to)
-        if prior is not None and prior["b"] is not None and dt.datetime.fromisoformat(prior["b"]) >= target:
-            bookmark, last = prior["b"], prior["last_run_id"]
-        else:
-            bookmark, last = target.isoformat(sep=" "), run_id
-        row = self.spark.createDataFrame([(job, source, bookmark, last)],
-                                         "job string, source string, bookmark string, last_run_id string")
-        row = row.withColumn("bookmark", F.col("bookmark").cast("timestamp_ntz"))
-        publish_versions(self.spark, f"{self.root}/bookmarks",
-                         {"bookmarks": state.where(~mine).unionByName(row)})
+        """Move (job, source) to ``to`` unless it is already later; others untouched."""
+        row = self.spark.createDataFrame([(job, source, dt.datetime.fromisoformat(to), run_id)],
+                                         "job string, source string, bookmark timestamp_ntz, last_run_id string")
+        append_events(row, f"{self.root}/bookmarks", f"{job}.{source}.{run_id}")
 
 
 OUTPUT_AUDIT_SCHEMA = ("run_id string, entity_name string, target_path string, target_format string, status string, "

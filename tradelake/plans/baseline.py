@@ -41,6 +41,11 @@ def coefficient_table(spark: SparkSession, coefficients: dict[str, tuple[float,
     return spark.createDataFrame(rows, "category string, k_in double, k_out double")
 
 
+def cleared(rows: DataFrame) -> DataFrame:
+    """Baseline rows that need no further processing."""
+    return rows.withColumn("need_processing", F.lit(0))
+
+
 def derive_baselines(baseline: DataFrame, materials: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Sell-in and sell-out volumes of the flagged baseline rows; flags cleared.
 

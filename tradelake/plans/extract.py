@@ -32,7 +32,8 @@ from tradelake.plans.catalog import (
     normalize_columns,
 )
 from tradelake.sources.delimited import SEPARATOR, read_delimited
-from tradelake.sources.lake import land_raw, read_dataset, replace_keyed_rows, write_dataset
+from tradelake.sources.lake import land_raw, read_dataset, write_dataset
+from tradelake.sources.state import append_events, latest_state
 
 # Offsets stay within a day of UTC, so a stamp's wall-clock text lies within
 # a day of its UTC value. Text comparisons on that widened window reach the
@@ -145,7 +146,6 @@ class RunSettings:
     audit_root: str
     allow: str = ""
     deny: str = ""
-    keep_days: int = 2
     fmt: str = "PARQUET"
     parallel: int = 4
 
@@ -186,8 +186,7 @@ def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None
     store.close_entities(settings.run_id, results)
     ok = all(r.status == "COMPLETE" for r in results)
     ended = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    store.append_run(settings.run_id, settings.source, started, ended, "COMPLETE" if ok else "FAILURE",
-                     settings.keep_days)
+    store.append_run(settings.run_id, settings.source, started, ended, "COMPLETE" if ok else "FAILURE")
     if ok:
         store.advance_bookmark(settings.job, settings.source, settings.hi, settings.run_id)
     return results_frame(spark, results)
@@ -228,9 +227,10 @@ def refresh_copy(spark: SparkSession, source_at: Callable[[str], DataFrame], tim
     ``source_at(t)`` is the source as it stands at ``t``. The first time takes
     all rows, each later one those modified since the time before, both ends
     included. Each extract is landed and checked against the source's count
-    before its rows replace those of their keys in the copy.
+    before its rows are added to the copy, where the latest row of each key
+    counts.
     """
-    before, copy = None, None
+    before, schema = None, None
     for t in times:
         source = source_at(t)
         method = "DELTA" if before else "FULL"
@@ -240,8 +240,9 @@ def refresh_copy(spark: SparkSession, source_at: Callable[[str], DataFrame], tim
             raise ValueError(f"extract of {name} at {t} failed: {landed.error}")
         rows = latest_per_key(spark.read.parquet(landed.target_path).drop(QC_COLUMN), [key], [F.col(MODIFIED).desc_nulls_last()])
         rows = rows.withColumnRenamed(MODIFIED, "last_modified").withColumn("last_extracted", F.lit(t).cast("timestamp_ntz"))
-        copy, before = replace_keyed_rows(spark, f"{root}/copy", name, rows, key, rows.schema), t
-    return copy
+        append_events(rows, f"{root}/copy/{name}", t.replace(":", "-").replace(" ", "T"))
+        before, schema = t, rows.schema
+    return latest_state(spark, f"{root}/copy/{name}", schema, [key], [F.col("last_extracted").desc()])
 
 
 # ---------------------------------------------------------------- reconcile
@@ -300,7 +301,7 @@ def nightly_input_copy(spark: SparkSession, tables: Callable[[str], DataFrame],
     store.close_entities(run_id, results)
     ok = all(r.status == "COMPLETE" for r in results)
     store.append_run(run_id, "nightly-input", started, dt.datetime.now(dt.UTC).replace(tzinfo=None),
-                     "COMPLETE" if ok else "FAILURE", 14)
+                     "COMPLETE" if ok else "FAILURE")
     return spark.createDataFrame(rows, "table_name string, rows_copied bigint, source_rows bigint, status string")
 
 

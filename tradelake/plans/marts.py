@@ -221,7 +221,8 @@ def year_end_estimate(deliveries: DataFrame, baseline_in: DataFrame, year: int,
     cut = F.lit(as_of).cast("date").cast("timestamp_ntz")
     actual = (current_deliveries(deliveries).where((F.col("ship_ts") >= jan1) & (F.col("ship_ts") < cut))
               .groupBy("product_id").agg(F.sum("qty").alias("actual_to_date")))
-    plan = (current_baseline(baseline_in).where((F.col("week_start") >= cut) & (F.col("week_start") < next_jan1))
+    plan = (current_baseline(baseline_in)
+            .where((F.col("week_start") >= cut) & (F.col("week_start") < next_jan1) & F.col("qty").isNotNull())
             .groupBy("product_id").agg(F.sum("qty").alias("plan_rest")))
     return actual.join(plan, "product_id", "full_outer").select(
         "product_id", F.lit(year).cast("int").alias("year"),
@@ -234,8 +235,8 @@ YEAR_END_ESTIMATE_SQL = f"""
 WITH cur AS ({{cur}}), base AS ({{base}}),
 a AS (SELECT product_id, sum(qty) AS q FROM cur
       WHERE ship_ts >= make_timestamp({{year}}, 1, 1, 0, 0, 0) AND ship_ts < CAST(DATE '{{as_of}}' AS TIMESTAMP) GROUP BY 1),
-p AS (SELECT product_id, coalesce(sum(qty), 0) AS q FROM base
-      WHERE week_start >= CAST(DATE '{{as_of}}' AS TIMESTAMP) AND week_start < make_timestamp({{year}} + 1, 1, 1, 0, 0, 0) GROUP BY 1)
+p AS (SELECT product_id, sum(qty) AS q FROM base
+      WHERE qty IS NOT NULL AND week_start >= CAST(DATE '{{as_of}}' AS TIMESTAMP) AND week_start < make_timestamp({{year}} + 1, 1, 1, 0, 0, 0) GROUP BY 1)
 SELECT coalesce(a.product_id, p.product_id) AS product_id, CAST({{year}} AS INTEGER) AS year,
        coalesce(a.q, 0.0) AS actual_to_date, coalesce(p.q, 0.0) AS plan_rest,
        coalesce(a.q, 0.0) + coalesce(p.q, 0.0) AS estimate

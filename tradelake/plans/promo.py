@@ -57,10 +57,15 @@ def block_promos(blocks: DataFrame, selection: DataFrame, handler_id: str, ts: s
                     F.lit(None).cast("timestamp_ntz").alias("released_ts")))
 
 
-def unblock_promos(blocks: DataFrame, handler_id: str, ts: str) -> DataFrame:
-    """All blocks, the open ones of ``handler_id`` released at ``ts``."""
-    release = (F.col("handler_id") == handler_id) & F.col("released_ts").isNull()
-    return blocks.withColumn("released_ts", F.when(release, _ts(ts)).otherwise(F.col("released_ts")))
+def release_promos(blocks: DataFrame, handler_id: str, ts: str) -> DataFrame:
+    """The open blocks of ``handler_id``, released at ``ts``."""
+    mine = blocks.where((F.col("handler_id") == handler_id) & F.col("released_ts").isNull())
+    return mine.withColumn("released_ts", _ts(ts))
+
+
+def current_blocks(events: DataFrame) -> DataFrame:
+    """One row for each block; ``released_ts`` is null until an event releases it."""
+    return events.groupBy("promo_id", "handler_id", "blocked_ts").agg(F.max("released_ts").alias("released_ts"))
 
 
 # ------------------------------------------------------------- products
@@ -286,6 +291,12 @@ def values_after(promo_products: DataFrame, day: str) -> DataFrame:
     return _value_before(promo_products.where(F.col("scenario_id").isNull()), end, "previous_qty")
 
 
+def with_new_products(promo_products: DataFrame, new: DataFrame) -> DataFrame:
+    """The enabled current live pairs and the new ones, each pair once, as change records."""
+    current = current_promo_products(promo_products).where(F.col("disabled") == 0).withColumn("scenario_id", F.lit(None).cast("long"))
+    return current.select(*new.columns).unionByName(new)
+
+
 def new_products(resolved: DataFrame, ts: str) -> DataFrame:
     """Change records of the resolved pairs that are new, without a planned volume yet."""
     return resolved.where("is_new").select(
@@ -318,6 +329,32 @@ def daily_difference(promo_products: DataFrame, day: str) -> DataFrame:
 # ------------------------------------------------------------- incidents
 
 
+def newly_closed(incidents: DataFrame, ts: str) -> DataFrame:
+    """The incidents that a success at ``ts`` closes, with their process time."""
+    return incidents.where(F.col("processed_ts").isNull() & (F.col("created_ts") <= _ts(ts))).select(
+        "incident_id", _ts(ts).alias("processed_ts"))
+
+
+def with_closings(incidents: DataFrame, closings: DataFrame) -> DataFrame:
+    """The incidents with the process times that earlier nights gave them."""
+    closed = closings.groupBy("incident_id").agg(F.min("processed_ts").alias("_closed"))
+    return incidents.join(closed, "incident_id", "left").withColumn(
+        "processed_ts", F.coalesce("processed_ts", "_closed")).select(*incidents.columns)
+
+
+def recalculated(selection: DataFrame, blocks: DataFrame, products: DataFrame, plan: DataFrame, handler_id: str, ts: str) -> DataFrame:
+    """One row for each promotion of a night: its incidents, who blocks it, and its planned volume and value."""
+    blocked = blocks.where(F.col("released_ts").isNull()).groupBy("promo_id").agg(F.min_by("handler_id", "blocked_ts").alias("blocked_by"))
+    counts = products.groupBy("promo_id").agg(F.count_distinct("product_id").alias("n_products"))
+    sums = plan.groupBy("promo_id").agg(F.sum("baseline_qty").alias("baseline_qty"),
+                                        F.sum("plan_incremental_value").alias("incremental_value"))
+    out = selection.join(blocked, "promo_id", "left").join(counts, "promo_id", "left").join(sums, "promo_id", "left")
+    return out.select(
+        F.lit(handler_id).alias("handler_id"), "promo_id", _ts(ts).alias("run_ts"), "n_incidents", "blocked_by",
+        F.coalesce("n_products", F.lit(0)).cast("long").alias("n_products"),
+        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("baseline_qty", "incremental_value")))
+
+
 def close_incidents(incidents: DataFrame, ts: str) -> DataFrame:
     """Open incidents created up to ``ts`` get ``ts`` as their process time."""
     at = _ts(ts)
@@ -532,3 +569,33 @@ SELECT promo_id, '{{h1}}' AS handler_id, TIMESTAMP '{{ts1}}' AS blocked_ts,
 UNION ALL
 SELECT promo_id, '{{h2}}', TIMESTAMP '{{ts2}}', CAST(NULL AS TIMESTAMP) FROM s2 WHERE promo_id NOT IN (SELECT promo_id FROM s1)
 """
+
+
+def recalculation_nights_sql(nights: list[tuple[str, str, str | None]]) -> str:
+    """What successive nights, each with its handler, time and error, make of the selected promotions."""
+    parts, done, failed = [], [], []
+    for n, (handler, ts, error) in enumerate(nights):
+        closed = "".join(f" WHEN created_ts <= TIMESTAMP '{t}' THEN TIMESTAMP '{t}'" for t in done)
+        processed = f"coalesce(processed_ts, CASE{closed} END)" if done else "processed_ts"
+        parts.append(f"""sel{n} AS (SELECT p.promo_id, i.n FROM cur p JOIN (
+  SELECT client_id, count(DISTINCT incident_id) AS n FROM incidents WHERE created_ts <= TIMESTAMP '{ts}'
+    AND ({processed} IS NULL OR {processed} > TIMESTAMP '{ts}') GROUP BY client_id) i USING (client_id) WHERE p.disabled = 0)""")
+        blocked = "".join(f" WHEN s.promo_id IN (SELECT promo_id FROM sel{k}) THEN '{nights[k][0]}'" for k in failed)
+        parts.append(f"""night{n} AS (SELECT '{handler}' AS handler_id, s.promo_id, TIMESTAMP '{ts}' AS run_ts, s.n AS n_incidents,
+  {f"CASE{blocked} ELSE '{handler}' END" if failed else f"'{handler}'"} AS blocked_by FROM sel{n} s)""")
+        (failed if error else done).append(n if error else ts)
+    union = " UNION ALL ".join(f"SELECT * FROM night{n}" for n in range(len(nights)))
+    return f"""
+WITH cur AS ({CURRENT_PROMOS_SUBQUERY}), base AS ({{base}}), {", ".join(parts)},
+pairs AS (SELECT promo_id, product_id FROM ({CURRENT_PAIRS_SUBQUERY}) WHERE disabled = 0
+          UNION SELECT promo_id, product_id FROM ({RESOLVE_PROMO_PRODUCTS_SQL}) WHERE is_new),
+a AS (SELECT promo_id, product_id, client_id, start_ts, end_ts, uplift_pct FROM pairs JOIN cur USING (promo_id)
+      WHERE disabled = 0 AND client_id IS NOT NULL),
+bq AS ({BASELINE_IN_PERIOD_SUBQUERY}), pr AS ({PRICE_AT_START_SUBQUERY}),
+sums AS (SELECT promo_id, count(*) AS n_products, sum(baseline_qty) AS baseline_qty,
+                coalesce(sum(baseline_qty * uplift_pct / 100 * price), 0.0) AS incremental_value
+         FROM a JOIN bq USING (promo_id, product_id) JOIN pr USING (promo_id, product_id) GROUP BY promo_id)
+SELECT n.*, coalesce(n_products, 0) AS n_products, coalesce(baseline_qty, 0.0) AS baseline_qty,
+       coalesce(incremental_value, 0.0) AS incremental_value
+FROM ({union}) n LEFT JOIN sums USING (promo_id)
+"""

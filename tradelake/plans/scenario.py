@@ -9,7 +9,7 @@ shifted rows appended, all tables published together.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tradelake.functions.offsets import stamp_to_utc
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import current_promo_products, current_promos, stamp_sql
-from tradelake.sources.lake import publish_versions
+from tradelake.sources.state import write_results
 
 DEFAULT_SHIFT = 1_000_000
 
+
 @dataclass
 class StagedScenario:
     """A year's scenario data with shifted keys: ``promos`` for review, ``rows`` with all promotion columns."""
@@ -165,21 +166,38 @@ FROM supports WHERE scenario_id IN ({{scenarios}}) AND budget_year = {{year}} AN
 """
 
 
-def publish_scenario(spark: SparkSession, root: str, promos: DataFrame, promo_products: DataFrame,
+def _tables(promos: DataFrame, products: DataFrame, supports: DataFrame) -> dict[str, DataFrame]:
+    """Corrections and the links of supports to promotions as tables of their own, beside products and supports."""
+    return {
+        "promos": promos,
+        "promo_products": products.drop("correction_qty"),
+        "corrections": products.where(F.col("correction_qty").isNotNull()).select("promo_id", "product_id", "correction_qty", "disabled"),
+        "supports": supports.drop("promo_ids"),
+        "support_promos": supports.select("support_id", F.explode("promo_ids").alias("promo_id")).where("promo_id IS NOT NULL").distinct(),
+    }
+
+
+def stage_scenario(spark: SparkSession, folder: str, merged: StagedScenario) -> StagedScenario:
+    """Write the merged scenarios as staging tables and read them back; a failed merge stages nothing."""
+    if not merged.ok:
+        return merged
+    tables = _tables(merged.rows, merged.promo_products, merged.supports) | {
+        "merged_promos": merged.promos, "supports": merged.supports}
+    write_results(folder, tables)
+    staged = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+    # Products without a correction have no row in the table of corrections.
+    corrections = staged["corrections"].select("promo_id", "product_id", "correction_qty")
+    products = staged["promo_products"].join(corrections, ["promo_id", "product_id"], "left").select(*merged.promo_products.columns)
+    return replace(merged, promos=staged["merged_promos"], rows=staged["promos"], promo_products=products, supports=staged["supports"])
+
+
+def publish_scenario(spark: SparkSession, folder: str, promos: DataFrame, promo_products: DataFrame,
                      supports: DataFrame, merged: StagedScenario, year: int) -> None:
-    """Publish the live tables as the upload leaves them, all in one step; a failed merge publishes nothing.
+    """Write the live tables as the upload leaves them into the upload's folder; a failed merge publishes nothing.
 
-    Promotions keep all their columns. Corrections and the links of supports to
-    promotions are tables of their own beside products and supports.
+    Promotions keep all their columns. Readers name the folder once the upload
+    is complete, so they see all of its tables or none.
     """
-    if not merged.ok:
-        return
-    products = uploaded_products(promos, promo_products, merged, year)
-    trade = uploaded_supports(supports, merged, year)
-    publish_versions(spark, root, {
-        "promos": uploaded_promos(promos, merged, year),
-        "promo_products": products.drop("correction_qty"),
-        "corrections": products.where(F.col("correction_qty").isNotNull()).select("promo_id", "product_id", "correction_qty", "disabled"),
-        "supports": trade.drop("promo_ids"),
-        "support_promos": trade.select("support_id", F.explode("promo_ids").alias("promo_id")).where("promo_id IS NOT NULL").distinct(),
-    })
+    if merged.ok:
+        write_results(folder, _tables(uploaded_promos(promos, merged, year), uploaded_products(promos, promo_products, merged, year),
+                                      uploaded_supports(supports, merged, year)))

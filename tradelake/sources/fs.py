@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -75,32 +74,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small text file whole or not at all; False if ``path`` exists already."""
-    fs, p = _fs(spark, path)
-    side = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
-    out = fs.create(side, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.exists(p) and fs.rename(side, p):
-        return True
-    fs.delete(side, False)
-    return False
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return str(data)
-
-
 def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
     """Copy files byte for byte from the first path to the second, each in a task of its own.
 

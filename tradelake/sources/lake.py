@@ -9,7 +9,6 @@ still replaces what was there.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -242,55 +241,3 @@ def append_select(spark: SparkSession, table_path: str, predicate: str) -> None:
     """
     t = spark.read.parquet(table_path)
     t.where(F.expr(predicate)).write.mode("append").parquet(table_path)
-
-
-# ----------------------------------------------------------------- versions
-
-
-def publish_versions(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write a new version of several tables, then name it in a new numbered marker.
-
-    Readers take the highest marker, and no marker is ever changed or deleted,
-    so at every moment they see one whole set of tables, the old or the new. A
-    table can be rebuilt from its own current version.
-    """
-    version = f"v-{uuid.uuid4().hex[:16]}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{version}/{name}")
-    number = max(_markers(spark, root), default=0) + 1
-    while not fs.write_new(spark, f"{root.rstrip('/')}/_versions/{number:012d}", version):
-        number += 1  # another writer took this number meanwhile
-    return version
-
-
-def _markers(spark: SparkSession, root: str) -> list[int]:
-    return [int(e.name) for e in fs.list_dir(spark, f"{root.rstrip('/')}/_versions") if e.name.isdigit()]
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The folder name of the latest published version, or None."""
-    latest = max(_markers(spark, root), default=None)
-    return latest and fs.read_text(spark, f"{root.rstrip('/')}/_versions/{latest:012d}")
-
-
-def read_current(spark: SparkSession, root: str, name: str, schema: str | StructType | None = None) -> DataFrame:
-    """The current version of a published table (empty with ``schema`` if none)."""
-    version = current_version(spark, root)
-    if version is None:
-        if schema is None:
-            raise FileNotFoundError(f"nothing published under {root}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root.rstrip('/')}/{version.strip()}/{name}")
-
-
-def replace_keyed_rows(spark: SparkSession, root: str, name: str, rows: DataFrame, key: str,
-                       schema: str | StructType) -> DataFrame:
-    """Publish a new version of a table in which ``rows`` replace all rows of their keys.
-
-    Rows of other keys are kept; the keys' earlier rows are dropped. Returns
-    the new current table.
-    """
-    current = read_current(spark, root, name, schema)
-    kept = current.join(rows.select(key).distinct(), key, "left_anti")
-    publish_versions(spark, root, {name: kept.unionByName(rows)})
-    return read_current(spark, root, name)
