@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelake.jobs import planning
-from tradelake.plans import audit, baseline, catalog, extract, promo, scenario
+from tradelake.operators.multiset import same_multiset
+from tradelake.plans import audit, baseline, catalog, extract, marts, promo, scenario
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_promo_products, current_promos
 from tradelake.session import read_table
@@ -292,7 +293,7 @@ def test_products_without_a_quantity_have_no_estimate(spark):
 def test_staged_scenario_keeps_corrections_and_links(spark, data_root, workdir):
     promos, products, supports = (read_table(spark, f"{data_root}/sf0.01", t) for t in ("promos", "promo_products", "supports"))
     merged = scenario.merge_scenario(promos, products, supports, 2023, [1, 2])
-    staged = scenario.stage_scenario(spark, workdir, merged)
+    staged = scenario.stage_scenario(spark, workdir, merged, read_table(spark, f"{data_root}/sf0.01", "materials"))
     for name in ("promos", "rows", "promo_products", "supports"):
         assert same_multiset(getattr(merged, name), getattr(staged, name)), name
     kept = merged.promo_products.where("correction_qty IS NOT NULL")

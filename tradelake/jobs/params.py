@@ -52,6 +52,8 @@ ESTIMATE_AS_OF = "2024-07-01"
 # Mart builds between which late and corrected deliveries are found.
 BUILD_BEFORE = "2024-06-01 00:00:00"
 BUILD_AFTER = "2024-09-01 00:00:00"
+#: Successive builds of the weekly sell-in mart.
+SELLIN_BUILDS = ["2024-10-01 00:00:00", "2024-10-08 00:00:00", "2024-10-15 12:00:00"]
 
 # Baseline change sets and derivation coefficients per product category.
 UPSERT_D1 = "2023-06-01 00:00:00"

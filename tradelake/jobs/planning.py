@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.jobs import params as P
-from tradelake.plans import baseline, history, marts, promo, scenario
+from tradelake.plans import baseline, history, marts, product_tree, promo, scenario, sellin_mart
 from tradelake.plans.current import current_deliveries, current_promo_products, current_promos
 from tradelake.plans.ledger import file_events, file_ledger
 from tradelake.plans.audit_store import audited_build
 from tradelake.session import new_work_dir, read_table
+from tradelake.sources.fs import exists
 from tradelake.sources.files import client_snapshot_tasks, fan_out_snapshot
 from tradelake.sources.lake import archive_snapshot
-from tradelake.sources.state import append_events, read_events, write_results
+from tradelake.sources.state import append_events, latest_state, read_events, write_results
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,6 +109,14 @@ def run_client_sellin_weekly(spark: SparkSession, root: str) -> DataFrame:
     return marts.client_sellin_weekly(_t(spark, root, "deliveries"), _t(spark, root, "ship_to_nodes"))
 
 
+def run_sellin_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly sell-in mart after successive builds, of which each later one remakes the changed weeks."""
+    folder = new_work_dir(spark, "sellin-mart")
+    for at in P.SELLIN_BUILDS:
+        sellin_mart.refresh_sellin_mart(spark, _t(spark, root, "deliveries"), _t(spark, root, "ship_to_nodes"), folder, at)
+    return sellin_mart.read_sellin_mart(spark, folder)
+
+
 # ------------------------------------------------------------------ baseline
 
 
@@ -237,6 +246,12 @@ def run_resolve_promo_products(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def run_promo_product_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every active promotion's products as nodes of the product tree."""
+    return _publish(spark, "product-tree", "promo_product_tree", product_tree.promo_product_tree(
+        _t(spark, root, "promos"), _t(spark, root, "promo_products"), _t(spark, root, "materials")))
+
+
 def _plan(spark: SparkSession, root: str, products: DataFrame | None = None) -> DataFrame:
     return promo.plan_parameters(_t(spark, root, "promos"), products or _t(spark, root, "promo_products"),
                                  _t(spark, root, "baseline_in"), _t(spark, root, "conditions"))
@@ -304,15 +319,26 @@ def run_baseline_file_splits(spark: SparkSession, root: str) -> DataFrame:
     return baseline.nightly_splits(_t(spark, root, "baseline_in"), ledger)
 
 
+def _difference(spark: SparkSession, products: DataFrame, day: str, state: str) -> DataFrame:
+    """The day's changed pairs, against the stored values; the day's values then become the previous ones.
+
+    Only the first day reads the history of all pairs; each later one reads the
+    records of its day and adds the values that these changed.
+    """
+    values = f"{state}/values"
+    if not exists(spark, values):
+        append_events(promo.values_before(products, day), values, f"before-{day}")
+    previous = latest_state(spark, values, promo.VALUES_SCHEMA, ["promo_id", "product_id"], [F.col("day").desc(), F.col("qty")])
+    changed = promo.values_changed(products, day)
+    write_results(f"{state}/difference/{day}", {"changed": changed, "difference": promo.daily_difference(changed, previous)})
+    next_day = F.date_add(F.lit(day).cast("date"), 1).alias("day")
+    append_events(spark.read.parquet(f"{state}/difference/{day}/changed").select("promo_id", "product_id", "qty", next_day), values, day)
+    return spark.read.parquet(f"{state}/difference/{day}/difference")
+
+
 def run_daily_difference(spark: SparkSession, root: str) -> DataFrame:
-    """Changed pairs of the day; the day's values are kept as the next day's previous."""
-    pp = _t(spark, root, "promo_products")
-    diff = promo.daily_difference(pp, P.DIFFERENCE_DAY)
-    work = new_work_dir(spark, "difference")
-    diff.write.parquet(f"{work}/difference")
-    out = spark.read.parquet(f"{work}/difference")
-    promo.values_after(pp, P.DIFFERENCE_DAY).write.parquet(f"{work}/previous_day")
-    return out
+    """Changed pairs of the day."""
+    return _difference(spark, _t(spark, root, "promo_products"), P.DIFFERENCE_DAY, new_work_dir(spark, "difference"))
 
 
 def run_close_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +388,7 @@ def run_promo_nightly_recalc(spark: SparkSession, root: str) -> DataFrame:
     rates = promo.apply_rates(promos, _t(spark, root, "conditions")).join(tonight, "promo_id", "left_semi")
     write_results(f"{work}/published", {"promo_totals": totals, "promo_rates": rates})
     _release(spark, f"{work}/blocks", P.HANDLER_1, P.RELEASE_TS)
-    promo.daily_difference(_t(spark, root, "promo_products"), P.NIGHT_TS[:10]).write.parquet(f"{work}/difference")
+    _difference(spark, _t(spark, root, "promo_products"), P.NIGHT_TS[:10], f"{work}/planned")
     return spark.read.parquet(f"{work}/published/promo_totals")
 
 
@@ -434,7 +460,7 @@ def run_merge_scenario(spark: SparkSession, root: str) -> DataFrame:
 def _upload(spark: SparkSession, root: str, purpose: str) -> tuple[scenario.StagedScenario, str]:
     """Merge and stage the year's scenarios and publish the live tables with them; nothing is published if the merge fails."""
     work = new_work_dir(spark, purpose)
-    merged, live = scenario.stage_scenario(spark, f"{work}/staged", _merged(spark, root)), f"{work}/live"
+    merged, live = scenario.stage_scenario(spark, f"{work}/staged", _merged(spark, root), _t(spark, root, "materials")), f"{work}/live"
     scenario.publish_scenario(spark, live, _t(spark, root, "promos"), _t(spark, root, "promo_products"),
                               _t(spark, root, "supports"), merged, P.SCENARIO_YEAR)
     return merged, live
@@ -456,7 +482,7 @@ def run_scenario_upload(spark: SparkSession, root: str) -> DataFrame:
             source.where(rows).write.parquet(f"{work}/extracted/{part}/{name}")
         tables[name] = spark.read.schema(source.schema).parquet(f"{work}/extracted/live/{name}", f"{work}/extracted/scenario/{name}")
     merged = scenario.merge_scenario(*tables.values(), P.SCENARIO_YEAR, P.SCENARIOS, P.SCENARIO_SHIFT)
-    merged = scenario.stage_scenario(spark, f"{work}/staged", merged)
+    merged = scenario.stage_scenario(spark, f"{work}/staged", merged, _t(spark, root, "materials"))
     scenario.publish_scenario(spark, f"{work}/live", *tables.values(), merged, P.SCENARIO_YEAR)
     return scenario.replace_scenario(tables["promos"], merged, P.SCENARIO_YEAR)
 

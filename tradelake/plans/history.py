@@ -15,7 +15,7 @@ from tradelake.plans.current import (
     current_deliveries,
     stamp_sql,
 )
-from tradelake.plans.promo import ACTIVE_PAIRS_SUBQUERY
+from tradelake.plans.promo import ACTIVE_PAIRS_SUBQUERY, week_number
 
 # ---------------------------------------------------------------- promotions
 
@@ -57,15 +57,22 @@ def promo_overlaps(promos: DataFrame, promo_products: DataFrame, baseline_in: Da
     """Active promotions of one client with products and days in common, and the baseline planned in both.
 
     A period runs from its first to its last day; one without an end has no days.
+    Of two that overlap, the later one starts within the earlier one: each
+    period is met in all its weeks by those that start in them, so every pair is
+    found once and promotions years apart never meet.
     """
     pairs = active_pairs(promos, promo_products).select(
         "client_id", "product_id", "promo_id", F.to_date("start_ts").alias("start"), F.to_date("end_ts").alias("end"))
     one = pairs.where("start <= end")
-    other = one.toDF("client_id", "product_id", "other_promo_id", "other_start", "other_end")
-    shared = one.join(other, ["client_id", "product_id"]).where(
-        "promo_id < other_promo_id and start <= other_end and other_start <= end").select(
-        "promo_id", "other_promo_id", "client_id", F.greatest("start", "other_start").alias("first_day"),
-        F.least("end", "other_end").alias("last_day"), "product_id")
+    last = promos.agg(F.to_date(F.max("start_ts"))).first()[0]
+    weeks = F.sequence(week_number(F.col("start")), week_number(F.greatest("start", F.least("end", F.lit(last)))))
+    earlier = one.withColumn("week", F.explode(weeks))
+    later = one.toDF("client_id", "product_id", "other_promo_id", "other_start", "other_end").withColumn(
+        "week", week_number(F.col("other_start")))
+    shared = earlier.join(later, ["client_id", "product_id", "week"]).where(
+        "other_start <= end and (start < other_start or start = other_start and promo_id < other_promo_id)").select(
+        F.least("promo_id", "other_promo_id").alias("promo_id"), F.greatest("promo_id", "other_promo_id").alias("other_promo_id"),
+        "client_id", F.col("other_start").alias("first_day"), F.least("end", "other_end").alias("last_day"), "product_id")
     weeks = current_baseline(baseline_in).where(F.col("qty").isNotNull()).select(
         F.col("client_id").alias("c"), F.col("product_id").alias("p"), F.to_date("week_start").alias("week"), "qty")
     planned = shared.join(weeks, F.expr("client_id = c and product_id = p and week between first_day and last_day"), "left")

@@ -71,8 +71,8 @@ def current_blocks(events: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- products
 
 
-def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materials: DataFrame) -> DataFrame:
-    """Products covered by each active promotion's brand and size rule.
+def products_by_rule(promos: DataFrame, materials: DataFrame) -> DataFrame:
+    """The enabled products that the brand and size rule of each promotion covers.
 
     Each promotion's size range is expanded into the sizes its brand has
     (one row per brand lists them, combined map-side), so the join key is
@@ -83,12 +83,17 @@ def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materia
                 .select("product_id", brand_key("brand").alias("bkey"), "size")
                 .where(F.col("bkey").isNotNull()))
     brand_sizes = products.groupBy("bkey").agg(F.array_sort(F.collect_set("size")).alias("_sizes"))
-    promo = (active_promos(promos).select("promo_id", brand_key("brand").alias("bkey"), "size_min", "size_max")
+    promo = (promos.select("promo_id", brand_key("brand").alias("bkey"), "size_min", "size_max")
              .where(F.col("bkey").isNotNull() & F.col("size_min").isNotNull() & F.col("size_max").isNotNull()))
     in_range = F.filter("_sizes", lambda x: (x >= F.col("size_min")) & (x <= F.col("size_max")))
     sizes = promo.join(brand_sizes, "bkey").select(
         "promo_id", "bkey", F.explode(in_range).alias("size"))
-    resolved = sizes.join(products, ["bkey", "size"]).select("promo_id", "product_id").distinct()
+    return sizes.join(products, ["bkey", "size"]).select("promo_id", "product_id").distinct()
+
+
+def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materials: DataFrame) -> DataFrame:
+    """Products covered by each active promotion's rule, and which of these pairs are new."""
+    resolved = products_by_rule(active_promos(promos), materials)
     existing = (current_promo_products(promo_products).where(F.col("disabled") == 0)
                 .select("promo_id", "product_id", F.lit(True).alias("_existing")))
     return resolved.join(existing, ["promo_id", "product_id"], "left").select(
@@ -98,7 +103,8 @@ def resolve_promo_products(promos: DataFrame, promo_products: DataFrame, materia
 # ------------------------------------------------------------- plan
 
 
-def _week(day: F.Column) -> F.Column:
+def week_number(day: F.Column) -> F.Column:
+    """The number of a day's week, Monday first."""
     return F.floor(F.date_diff(day, F.lit("1970-01-05").cast("date")) / 7)
 
 
@@ -114,8 +120,8 @@ def _in_period(pairs: DataFrame, facts: DataFrame, span: DataFrame) -> DataFrame
     start, end = F.greatest(first, F.lit(low)), F.least(last, F.lit(high))
     weeks = pairs.where((first <= last) & (start <= end)).select(
         "promo_id", "product_id", "client_id", start.alias("_first"), end.alias("_last"),
-        F.explode(F.sequence(_week(start), _week(end))).alias("_week"))
-    met = weeks.join(facts.withColumn("_week", _week(F.col("_day"))), ["client_id", "product_id", "_week"])
+        F.explode(F.sequence(week_number(start), week_number(end))).alias("_week"))
+    met = weeks.join(facts.withColumn("_week", week_number(F.col("_day"))), ["client_id", "product_id", "_week"])
     return met.where(F.col("_day").between(F.col("_first"), F.col("_last")))
 
 
@@ -277,18 +283,40 @@ def promo_roi(totals: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- difference
 
 
-def _value_before(history: DataFrame, cut: F.Column, name: str) -> DataFrame:
-    before = history.where(F.col("STAMP") < cut)
-    last = latest_per_key(before, ["promo_id", "product_id"], [
+VALUES_SCHEMA = "promo_id bigint, product_id bigint, qty double, day date"
+
+
+def _day(day: str) -> tuple[F.Column, F.Column]:
+    start = F.lit(day).cast("date").cast("timestamp_ntz")
+    return start, F.timestamp_add("DAY", F.lit(1), start)
+
+
+def _latest_values(records: DataFrame, day: str) -> DataFrame:
+    last = latest_per_key(records, ["promo_id", "product_id"], [
         F.col("STAMP").desc(), F.col("plan_qty").desc_nulls_last(), F.col("disabled").desc_nulls_last()])
     value = F.when((F.col("disabled") == 1) | F.col("plan_qty").isNull(), F.lit(0.0)).otherwise(F.col("plan_qty"))
-    return last.select("promo_id", "product_id", value.alias(name))
+    return last.select("promo_id", "product_id", value.alias("qty"), F.lit(day).cast("date").alias("day"))
+
+
+def values_before(promo_products: DataFrame, day: str) -> DataFrame:
+    """The planned volume of every live pair just before ``day``, from its whole history."""
+    return _latest_values(promo_products.where(F.col("scenario_id").isNull() & (F.col("STAMP") < _day(day)[0])), day)
 
 
-def values_after(promo_products: DataFrame, day: str) -> DataFrame:
-    """The planned volume of every live pair at the end of ``day``."""
-    end = F.timestamp_add("DAY", F.lit(1), F.lit(day).cast("date").cast("timestamp_ntz"))
-    return _value_before(promo_products.where(F.col("scenario_id").isNull()), end, "previous_qty")
+def values_changed(promo_products: DataFrame, day: str) -> DataFrame:
+    """The planned volume, at the end of ``day``, of the live pairs with a record of that day; no other record is read."""
+    start, end = _day(day)
+    return _latest_values(promo_products.where(
+        F.col("scenario_id").isNull() & (F.col("STAMP") >= start) & (F.col("STAMP") < end)), day)
+
+
+def daily_difference(changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """Pairs whose planned volume is another than before, with both values; a new pair had none."""
+    before = previous.select("promo_id", "product_id", F.col("qty").alias("_before"))
+    out = changed.join(before, ["promo_id", "product_id"], "left").select(
+        "promo_id", "product_id", F.col("qty").alias("current_qty"), F.coalesce("_before", F.lit(0.0)).alias("previous_qty"))
+    return out.where(F.col("current_qty") != F.col("previous_qty")).withColumn(
+        "difference", F.col("current_qty") - F.col("previous_qty"))
 
 
 def with_new_products(promo_products: DataFrame, new: DataFrame) -> DataFrame:
@@ -304,28 +332,6 @@ def new_products(resolved: DataFrame, ts: str) -> DataFrame:
         F.lit(None).cast("double").alias("correction_qty"), F.lit(0).alias("disabled"), _ts(ts).alias("STAMP"))
 
 
-def daily_difference(promo_products: DataFrame, day: str) -> DataFrame:
-    """Change of planned volume per live pair over ``day``, changed pairs only.
-
-    Only pairs with a record stamped on that day can change, so the
-    history read is limited to those pairs (the day filter reaches the
-    scan).
-    """
-    start = F.lit(day).cast("date").cast("timestamp_ntz")
-    end = F.timestamp_add("DAY", F.lit(1), start)
-    live = promo_products.where(F.col("scenario_id").isNull())
-    touched = live.where((F.col("STAMP") >= start) & (F.col("STAMP") < end)).select(
-        "promo_id", "product_id").distinct()
-    history = live.join(touched, ["promo_id", "product_id"], "left_semi")
-    cur = _value_before(history, end, "current_qty")
-    prev = _value_before(history, start, "previous_qty")
-    out = touched.join(cur, ["promo_id", "product_id"], "left").join(prev, ["promo_id", "product_id"], "left")
-    out = out.select("promo_id", "product_id", F.coalesce("current_qty", F.lit(0.0)).alias("current_qty"),
-                     F.coalesce("previous_qty", F.lit(0.0)).alias("previous_qty"))
-    return out.where(F.col("current_qty") != F.col("previous_qty")).withColumn(
-        "difference", F.col("current_qty") - F.col("previous_qty"))
-
-
 # ------------------------------------------------------------- incidents
 
 

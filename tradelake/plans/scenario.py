@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tradelake.functions.offsets import stamp_to_utc
 from tradelake.operators.latest import latest_per_key
 from tradelake.plans.current import current_promo_products, current_promos, stamp_sql
+from tradelake.plans.product_tree import product_tree
+from tradelake.plans.promo import products_by_rule
 from tradelake.sources.state import write_results
 
 DEFAULT_SHIFT = 1_000_000
@@ -177,12 +179,19 @@ def _tables(promos: DataFrame, products: DataFrame, supports: DataFrame) -> dict
     }
 
 
-def stage_scenario(spark: SparkSession, folder: str, merged: StagedScenario) -> StagedScenario:
-    """Write the merged scenarios as staging tables and read them back; a failed merge stages nothing."""
+def stage_scenario(spark: SparkSession, folder: str, merged: StagedScenario, materials: DataFrame) -> StagedScenario:
+    """Write the merged scenarios as staging tables and read them back; a failed merge stages nothing.
+
+    The staged promotions' products also stand as nodes of the product tree.
+    """
     if not merged.ok:
         return merged
     tables = _tables(merged.rows, merged.promo_products, merged.supports) | {
         "merged_promos": merged.promos, "supports": merged.supports}
+    active = merged.rows.where((F.col("disabled") == 0) & F.col("client_id").isNotNull())
+    pairs = merged.promo_products.where(F.col("disabled") == 0).select("promo_id", "product_id").join(active, "promo_id", "left_semi")
+    pairs = pairs.unionAll(products_by_rule(active, materials)).distinct()
+    write_results(folder, {"product_tree": product_tree(pairs, materials)})
     write_results(folder, tables)
     staged = {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
     # Products without a correction have no row in the table of corrections.

@@ -11,7 +11,9 @@ is not null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -42,13 +44,14 @@ def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", files: in
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str,
-                   multiline: bool = True, corrupt_column: str | None = None) -> DataFrame:
+                   multiline: bool = True, corrupt_column: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Read delimited parts (a folder, a file or a glob) with an explicit schema.
 
     ``multiline`` keeps line breaks inside quoted values; it reads each file
     whole, so parts should stay modest in size. With ``corrupt_column`` the
     schema must hold that string column and rows that do not fit the
-    schema land there instead of failing the read.
+    schema land there instead of failing the read. ``extra`` are further
+    columns, such as the path of a row's file.
     """
     reader = spark.read.options(**_COMMON).option("emptyValue", "").option("multiLine", "true" if multiline else "false")
     reader = reader.option("inferSchema", "false").option("enforceSchema", "false")
@@ -57,14 +60,14 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
         reader = reader.option("columnPruning", "false")  # a value that is not asked for can be unreadable too
     else:
         reader = reader.option("mode", "FAILFAST")
-    return _texts(reader.schema(schema).csv(path), lambda c: F.substring(c, 2, 2**31 - 1), corrupt_column)
+    return _texts(reader.schema(schema).csv(path), lambda c: F.substring(c, 2, 2**31 - 1), corrupt_column, extra=extra)
 
 
-def _texts(df: DataFrame, change, *but: str | None) -> DataFrame:
+def _texts(df: DataFrame, change, *but: str | None, extra: Sequence[Column] = ()) -> DataFrame:
     """``df`` with text that starts with a backslash changed, in all columns but those named."""
     def column(name: str):
         c = F.col(f"`{name}`")
         return F.when(c.startswith("\\"), change(c)).otherwise(c).alias(name)
 
     return df.select(*(column(f.name) if f.dataType == StringType() and f.name not in but else F.col(f"`{f.name}`")
-                       for f in df.schema.fields))
+                       for f in df.schema.fields), *extra)
