@@ -262,7 +262,9 @@ def test_license_notices_need_their_words_in_order_in_one_span(spark):
     assert got[60]["labels"] == got[61]["labels"] == "" and len({r["labels"] for r in got.values()}) == 2
 
 
-def test_whole_licenses_and_many_notices(spark):
+@pytest.mark.parametrize("shared", [licenses.MOST_SHARED, 0])
+def test_whole_licenses_and_many_notices(spark, monkeypatch, shared):
+    monkeypatch.setattr(licenses, "MOST_SHARED", shared)
     whole = licenses.NOTICES[0][1].replace("Software", "Program")
     many = [(f"n{k}", " ".join(f"w{k}x{i}" for i in range(600))) for k in range(200)]
     docs = spark.createDataFrame([(1, f"Copyright 2020\n{whole}"), (2, many[150][1]), (3, "none")], "doc_id long, text string")

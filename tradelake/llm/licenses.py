@@ -23,6 +23,8 @@ from tradelake.llm.license_texts import NOTICES, PHRASES
 from tradelake.llm.text import WORDS, map_texts, repeated
 
 GRAM = 3
+#: Runs of words in all notices up to which they are sent to every task; more are joined by a shuffle.
+MOST_SHARED = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FOUND = ("n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
          "spans array<struct<label:string,start:long,end:long,score:double>>")
@@ -127,6 +129,9 @@ def find_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, not
     # One row for each run of words, so that the join never adds rows.
     table = _grams(table, ["notice"], "words").select("notice", F.posexplode("grams").alias("place", "gram")).groupBy("gram").agg(
         F.collect_list(F.struct("notice", "place")).alias("hits"))
+    # The notices come as arguments, so their size is known: up to some 50 MB every task gets them all.
+    if sum(sizes) <= MOST_SHARED:
+        table = F.broadcast(table)
 
     placed = _grams(docs, [id_column], text).select(id_column, "n_words", "key", F.posexplode_outer("grams").alias("at", "gram"))
     # The first place of a text stays without a match, so that every text has a row; it also counts the copies.
