@@ -128,17 +128,21 @@ class TokenFile:
 
 
 class ChunkIds(dict):
-    """Token ids of the runs of text between white space, for tokenizers that drop white space, as little-endian bytes."""
+    """Token ids of the runs of text between white space, for tokenizers that drop white space, as little-endian bytes.
+
+    Runs and the words in them share one memory of up to ``most`` entries.
+    """
 
     #: White space to Python, but text to the tokenizer.
     ODD = ("\x1c", "\x1d", "\x1e", "\x1f")
 
-    def __init__(self, tokenizer_json: str, most: int = 250_000):
+    def __init__(self, tokenizer_json: str, most: int = 700_000):
         super().__init__()
-        self.words, self.most = WordIds(tokenizer_json, most), most
+        self.words, self.most = WordIds(tokenizer_json, 1), most
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = b"".join(map(self.words.__getitem__, self.words.split(chunk)))
+        words = self.words.split(chunk)
+        ids = self.words[chunk] if words == [chunk] else b"".join(map(self.__getitem__, words))
         if len(self) >= self.most:
             self.clear()
         if len(chunk) <= 64:
