@@ -130,20 +130,24 @@ class TokenFile:
 class ChunkIds(dict):
     """Token ids of the runs of text between white space, for tokenizers that drop white space, as little-endian bytes.
 
-    Runs and the words in them share one memory of up to ``most`` entries.
+    Runs and the words in them share one memory. When it holds ``most`` entries
+    it becomes the older one, from which those that are met again return.
     """
 
     #: White space to Python, but text to the tokenizer.
     ODD = ("\x1c", "\x1d", "\x1e", "\x1f")
 
-    def __init__(self, tokenizer_json: str, most: int = 700_000):
+    def __init__(self, tokenizer_json: str, most: int = 400_000):
         super().__init__()
-        self.words, self.most = WordIds(tokenizer_json, 1), most
+        self.words, self.most, self.older = WordIds(tokenizer_json, 1), most, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        words = self.words.split(chunk)
-        ids = self.words[chunk] if words == [chunk] else b"".join(map(self.__getitem__, words))
+        ids = self.older.get(chunk)
+        if ids is None:
+            words = [chunk] if chunk.isascii() and chunk.isalpha() else self.words.split(chunk)
+            ids = self.words[chunk] if words == [chunk] else b"".join(map(self.__getitem__, words))
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         if len(chunk) <= 64:
             self[chunk] = ids
