@@ -241,7 +241,7 @@ def test_an_open_end_adds_no_weeks_and_bounds_are_exact(spark):
                                    (3, 5, 9, T(2030, 1, 1), T(2031, 1, 1))],
                                   "promo_id long, product_id long, client_id long, start_ts timestamp_ntz, end_ts timestamp_ntz")
     facts = spark.createDataFrame([(9, 5, T(2024, 1, d).date()) for d in range(1, 21)], "client_id long, product_id long, _day date")
-    met = promo._in_period(pairs, facts, facts.agg(F.min("_day"), F.max("_day")))
+    met = promo.in_period(pairs, facts, facts.agg(F.min("_day"), F.max("_day")))
     assert {r["promo_id"]: r["count"] for r in met.groupBy("promo_id").count().collect()} == {1: 18, 2: 2}
 
 

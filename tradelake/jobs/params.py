@@ -44,6 +44,10 @@ NIGHTS = [("night-1", "2024-06-28 22:30:00", None), ("night-2", "2024-09-30 22:3
           ("night-3", "2024-10-31 22:30:00", None)]
 DIFFERENCE_DAY = "2023-03-09"
 
+# How long a file may wait for its status, and an extraction run for its results.
+FILE_LIMIT_MS = 3 * 24 * 3600 * 1000
+RUN_LIMIT_MS = 8000
+
 # Marts.
 ROLLING_START = "2024-01-01"
 ESTIMATE_YEAR = 2024
@@ -55,6 +59,9 @@ BUILD_AFTER = "2024-09-01 00:00:00"
 #: Successive builds of the weekly sell-in mart.
 SELLIN_BUILDS = ["2024-10-01 00:00:00", "2024-10-08 00:00:00", "2024-10-15 12:00:00"]
 
+# Weeks that end before this day are compared with their baseline.
+ACCURACY_BEFORE = "2024-10-01"
+
 # Baseline change sets and derivation coefficients per product category.
 UPSERT_D1 = "2023-06-01 00:00:00"
 UPSERT_D2 = "2024-06-01 00:00:00"

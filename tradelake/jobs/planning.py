@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.jobs import params as P
-from tradelake.plans import baseline, history, marts, product_tree, promo, scenario, sellin_mart
+from tradelake.plans import baseline, history, marts, product_tree, promo, review, scenario, sellin_mart
 from tradelake.plans.current import current_deliveries, current_promo_products, current_promos
 from tradelake.plans.ledger import file_events, file_ledger
 from tradelake.plans.audit_store import audited_build
@@ -528,3 +528,24 @@ def run_hierarchy_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
 def run_client_snapshot_copy(spark: SparkSession, root: str) -> DataFrame:
     tasks = client_snapshot_tasks(_t(spark, root, "ship_to_nodes"), P.SNAPSHOT_TS)
     return fan_out_snapshot(spark, _t(spark, root, "promos"), tasks, f"{new_work_dir(spark, 'snapshots')}/promos")
+
+
+# ------------------------------------------------------------------ reviews
+
+
+def run_scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return review.scenario_comparison(*(_t(spark, root, t) for t in ("promos", "promo_products", "supports")))
+
+
+def run_baseline_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    tables = (_t(spark, root, t) for t in ("baseline_in", "promos", "promo_products", "deliveries", "ship_to_nodes"))
+    return review.baseline_accuracy(*tables, P.ACCURACY_BEFORE)
+
+
+def run_order_service_level(spark: SparkSession, root: str) -> DataFrame:
+    return review.order_service_level(*(_t(spark, root, t) for t in ("order_lines", "deliveries", "ship_to_nodes")))
+
+
+def run_master_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return review.master_data_gaps(*(_t(spark, root, t) for t in (
+        "promos", "promo_products", "supports", "baseline_in", "materials", "ship_to_nodes")))

@@ -108,7 +108,7 @@ def week_number(day: F.Column) -> F.Column:
     return F.floor(F.date_diff(day, F.lit("1970-01-05").cast("date")) / 7)
 
 
-def _in_period(pairs: DataFrame, facts: DataFrame, span: DataFrame) -> DataFrame:
+def in_period(pairs: DataFrame, facts: DataFrame, span: DataFrame) -> DataFrame:
     """Rows of ``facts`` (client_id, product_id, _day, ...) within the dates of each pair of the same client and product.
 
     Pairs are expanded by week, only over the weeks that the one-row ``span``
@@ -131,7 +131,7 @@ def planned_baselines(promos: DataFrame, promo_products: DataFrame, baseline_in:
     base = current_baseline(baseline_in).where(F.col("qty").isNotNull()).select(
         "product_id", "client_id", F.to_date("week_start").alias("_day"), F.col("qty").alias("_qty"))
     span = baseline_in.agg(F.to_date(F.min("week_start")), F.to_date(F.max("week_start")))
-    sums = _in_period(pairs, base, span).groupBy("promo_id", "product_id").agg(F.sum("_qty").alias("_base"))
+    sums = in_period(pairs, base, span).groupBy("promo_id", "product_id").agg(F.sum("_qty").alias("_base"))
     return pairs.join(sums, ["promo_id", "product_id"], "left").withColumn(
         "baseline_qty", F.coalesce("_base", F.lit(0.0))).drop("_base")
 
@@ -164,7 +164,7 @@ def promo_actuals(promos: DataFrame, promo_products: DataFrame, deliveries: Data
              .groupBy("client_id", "product_id", F.to_date("ship_ts").alias("_day"))
              .agg(F.sum("qty").alias("_qty"), F.sum("value").alias("_value")))
     span = deliveries.agg(F.to_date(F.min("ship_ts")), F.to_date(F.max("ship_ts")))
-    hits = _in_period(pairs, daily, span).groupBy("promo_id", "product_id").agg(
+    hits = in_period(pairs, daily, span).groupBy("promo_id", "product_id").agg(
         F.sum("_qty").alias("_qty"), F.sum("_value").alias("_value"))
     return pairs.select("promo_id", "product_id").join(hits, ["promo_id", "product_id"], "left").select(
         "promo_id", "product_id", F.coalesce("_qty", F.lit(0.0)).alias("actual_qty"),
