@@ -63,6 +63,11 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
     return _texts(reader.schema(schema).csv(path), lambda c: F.substring(c, 2, 2**31 - 1), corrupt_column, extra=extra)
 
 
+def delimited_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of a delimited file; none if it is empty."""
+    return spark.read.options(**_COMMON).csv(path).columns
+
+
 def _texts(df: DataFrame, change, *but: str | None, extra: Sequence[Column] = ()) -> DataFrame:
     """``df`` with text that starts with a backslash changed, in all columns but those named."""
     def column(name: str):
