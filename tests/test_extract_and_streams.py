@@ -75,6 +75,27 @@ def test_a_table_that_fails_does_not_stop_the_run(spark, workdir):
     assert [r["Status"] for r in store.run_audit().collect()] == ["FAILURE"] and store.bookmarks().count() == 0
 
 
+def test_the_largest_table_is_extracted_first_in_a_pool_of_its_own(spark, workdir):
+    names = {"a_small": 1, "b_large": 50_000, "c_middle": 5_000, "d_missing": None}
+    for name, rows in names.items():
+        if rows:
+            spark.range(rows).write.parquet(f"{workdir}/{name}")
+    catalog = spark.createDataFrame([("dbo", t, "id", 1, "bigint", 19, 0, dt.date(2024, 1, 1), 0) for t in names],
+                                    "schema_name string, table_name string, field_name string, position int, "
+                                    "field_type string, size int, is_null int, update_date date, scale int")
+    calls = []
+
+    def tables(name):
+        calls.append((name, spark.sparkContext.getLocalProperty("spark.scheduler.pool")))
+        return spark.read.parquet(f"{workdir}/{name}") if names[name] else None
+
+    settings = extract.RunSettings("r1", "job", "source", "2024-01-01 00:00:00", "2024-01-02 00:00:00", "2024-01-02",
+                                   f"{workdir}/raw", f"{workdir}/audit", parallel=1)
+    got = {r["table_name"]: r["rows_landed"] for r in extract.raw_upload_run(spark, tables, catalog, settings).collect()}
+    assert got == {t: rows or 0 for t, rows in names.items()}
+    assert calls[len(names):] == [(t, t) for t in ("b_large", "c_middle", "a_small", "d_missing")]
+
+
 DELIVERY_SCHEMA = ("delivery_id long, line_no int, order_id long, order_line_no int, shipto_id long, product_id long, "
                    "ship_ts timestamp_ntz, qty double, value decimal(38,10), STAMP string")
 

@@ -64,10 +64,11 @@ WITH m AS (SELECT DISTINCT ON (partition, "offset") * FROM bus_messages WHERE to
 p AS (SELECT partition, "offset", json_extract_string(key, '$') AS run_id,
              list_filter(string_split(value, '|'), lambda x: x <> '') AS pieces FROM m WHERE value IS NOT NULL),
 e AS (SELECT partition, "offset", run_id, unnest(pieces) AS piece, unnest(generate_series(1, len(pieces))) AS piece_no FROM p),
-c AS (SELECT *, coalesce(json_valid(piece) AND json_type(piece) = 'OBJECT'
+j AS (SELECT * EXCLUDE (piece), CASE WHEN json_valid(piece) THEN piece END AS piece FROM e),
+c AS (SELECT *, coalesce(json_type(piece) = 'OBJECT'
         AND json_type(piece, '$.Schema') = 'VARCHAR' AND json_type(piece, '$.EntityName') = 'VARCHAR'
         AND json_type(piece, '$.Result') = 'BOOLEAN' AND json_type(piece, '$.Duration') = 'VARCHAR'
-        AND regexp_full_match(json_extract_string(piece, '$.Duration'), '[0-9]+'), false) AS ok FROM e)
+        AND regexp_full_match(json_extract_string(piece, '$.Duration'), '[0-9]+'), false) AS ok FROM j)
 SELECT partition, "offset", CAST(piece_no AS INTEGER) AS piece_no, run_id,
        CASE WHEN ok THEN json_extract_string(piece, '$.Schema') END AS schema_name,
        CASE WHEN ok THEN json_extract_string(piece, '$.EntityName') END AS entity_name,

@@ -134,6 +134,11 @@ def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame
 # ---------------------------------------------------------------- raw upload
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """How large Spark takes the rows to be, from the sizes of the files they come from."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @dataclass(frozen=True)
 class RunSettings:
     run_id: str
@@ -173,16 +178,26 @@ def raw_upload_run(spark: SparkSession, tables: Callable[[str], DataFrame | None
     store.open_entities(settings.run_id, [(e["schema_name"], e["table_name"]) for e in entries],
                         settings.raw_root, settings.fmt)
 
+    def size(e) -> int:
+        try:
+            df = tables(e["table_name"])
+        except Exception:  # extracting it will tell what is wrong
+            return 0
+        return 0 if df is None else planned_bytes(df)
+
     def one(e) -> EntityResult:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", e["table_name"])
         rules = entity_rules(selected, e["schema_name"], e["table_name"])
         return land_entity(spark, lambda: tables(e["table_name"]), rules, e["schema_name"], e["table_name"],
                            e["method"], settings.raw_root, settings.load_date, settings.lo, settings.hi,
                            settings.fmt)
 
-    # Entities are independent Spark jobs; submitting them from a few
-    # threads lets small tables share the cluster instead of queueing.
+    # Entities are independent Spark jobs, submitted from a few threads. The
+    # largest start first, since they take longest; as each has a pool of its own,
+    # a fair scheduler lets the small ones finish beside them.
     with ThreadPoolExecutor(max_workers=max(1, min(settings.parallel, len(entries)))) as pool:
-        results = list(pool.map(one, entries))
+        sizes = dict(zip(entries, pool.map(size, entries)))
+        results = list(pool.map(one, sorted(entries, key=sizes.get, reverse=True)))
     store.close_entities(settings.run_id, results)
     ok = all(r.status == "COMPLETE" for r in results)
     ended = dt.datetime.now(dt.UTC).replace(tzinfo=None)

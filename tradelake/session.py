@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: AQE re-plans joins and
 # coalesces shuffles at run time, skewed join partitions are split, and
-# zone-less timestamps keep their wall clock whatever the cluster zone.
+# zone-less timestamps keep their wall clock whatever the cluster zone. Tables
+# extracted side by side share the executors fairly.
 RECOMMENDED_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
