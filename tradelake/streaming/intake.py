@@ -87,11 +87,3 @@ def taken_baseline(spark: SparkSession, root: str) -> DataFrame:
         rows = spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows")
     return rows.groupBy(*BASELINE_KEY).agg(F.max("latest").alias("latest"), F.count(F.lit(1)).alias("n_files")).select(
         *BASELINE_KEY, "latest.qty", "latest.need_processing", "latest.loaded_ts", "latest.source_name", "n_files")
-
-
-TAKEN_BASELINE_SQL = """
-SELECT b.product_id, b.client_id, b.week_start, b.qty, b.need_processing, b.loaded_ts,
-       replace(b.file_name, '.dat', '.csv') AS source_name, n.n_files
-FROM ({base}) b JOIN (SELECT product_id, client_id, week_start, count(DISTINCT file_name) AS n_files
-                      FROM baseline_in GROUP BY ALL) n USING (product_id, client_id, week_start)
-"""
