@@ -45,3 +45,20 @@ def test_each_file_is_taken_once_in_any_order(spark, workdir):
                      "broken.csv": ("FAILURE", "other columns"), "damaged.csv": ("FAILURE", "1 unreadable rows")}
     assert sorted(n for n in os.listdir(f"{workdir}/archive") if not n.startswith(".")) == sorted(files)
     assert os.path.exists(f"{folder}/notes.txt")
+
+
+def test_many_files_are_read_together(spark, workdir):
+    week, names, made = dt.datetime(2024, 1, 1), [f"f{i:02}" for i in range(12)], []
+    rows = spark.createDataFrame([(n, i, 1, week, 1.0, 1, week) for i, n in enumerate(names)], intake.FILE_SCHEMA)
+    write_delimited(rows.selectExpr("*", "file_name AS part"), f"{workdir}/parts", file_of="part")
+    os.makedirs(f"{workdir}/intake")
+    for arrived in (names[:2], names[2:]):
+        for name in arrived:
+            part = next(p for p in os.listdir(f"{workdir}/parts/part={name}") if p.startswith("part-"))
+            shutil.copy(f"{workdir}/parts/part={name}/{part}", f"{workdir}/intake/{name}.csv")
+        before = spark.sparkContext.emptyRDD().id()
+        intake.baseline_intake_stream(spark, f"{workdir}/intake", f"{workdir}/out", f"{workdir}/archive", f"{workdir}/checkpoint")
+        made.append(spark.sparkContext.emptyRDD().id() - before)
+    assert intake.taken_baseline(spark, f"{workdir}/out").count() == 12
+    # Ten files take about as many datasets as two.
+    assert made[1] < 1.5 * made[0]

@@ -11,6 +11,7 @@ is not null.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +36,19 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
-    """Write ``df`` to the folder ``path`` as delimited parts with a header."""
-    out = _texts(df, lambda c: F.concat(F.lit("\\"), c))
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None,
+                    file_of: str | None = None) -> None:
+    """Write ``df`` to the folder ``path`` as delimited parts with a header.
+
+    With ``file_of``, all rows with the same value of that column go to one
+    part, in the folder ``file_of=value``.
+    """
+    out = _texts(df, lambda c: F.concat(F.lit("\\"), c), file_of)
     out = out if files is None else out.repartition(files)
+    out = out if file_of is None else out.repartition(file_of)
     # An empty string is written as a quoted empty value, unlike null.
-    out.write.mode(mode).options(**_COMMON).option("emptyValue", '""').csv(path)
+    writer = out.write.mode(mode).options(**_COMMON).option("emptyValue", '""')
+    (writer if file_of is None else writer.partitionBy(file_of)).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str,
@@ -63,9 +71,18 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: StructTyp
     return _texts(reader.schema(schema).csv(path), lambda c: F.substring(c, 2, 2**31 - 1), corrupt_column, extra=extra)
 
 
-def delimited_columns(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of a delimited file; none if it is empty."""
-    return spark.read.options(**_COMMON).csv(path).columns
+def source_file() -> Column:
+    """The name of the file that a row was read from, as it is in its folder; Spark gives it URI-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def delimited_columns(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The column names in the header of each delimited file, by file name; empty files are left out."""
+    lines = spark.read.text(paths).where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+        source_file().alias("name"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("name").agg(F.min_by("value", "place").alias("header"))
+    return {r["name"]: next(csv.reader([r["header"]], delimiter=SEPARATOR)) for r in first.collect()}
 
 
 def _texts(df: DataFrame, change, *but: str | None, extra: Sequence[Column] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Continuous intake of baseline files: each is registered, loaded, given an outcome and archived, once.
 
 A stream lists the files that arrive; its checkpoint remembers their names. The
-rows of each file go to a folder of their own, so a batch that is repeated
+rows of each batch of files go to a folder of their own, so a batch that is repeated
 after a failure replaces its own rows, and the baseline is the latest row of
 each key over all files, in whatever order they came.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tradelake.plans.current import BASELINE_KEY
 from tradelake.sources import fs
-from tradelake.sources.delimited import delimited_columns, read_delimited
+from tradelake.sources.delimited import delimited_columns, read_delimited, source_file
 from tradelake.sources.files import INTAKE_MARK
 from tradelake.streaming.changelog import append_batch, read_log
 from tradelake.streaming.jobs import run_to_end
@@ -29,20 +29,28 @@ ROW_SCHEMA = ("product_id bigint, client_id bigint, week_start timestamp_ntz, la
 LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _load(spark: SparkSession, path: str, name: str, target: str) -> str | None:
-    """Write the latest row of each key of a file; what is wrong with the file, if anything, and then no row."""
-    literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+def _load(spark: SparkSession, files: dict[str, str], target: str) -> dict[str, str]:
+    """Write the latest row of each key of each file; what is wrong with files, by name, which then add no row.
+
+    All files, given as paths by name, are read together.
+    """
+    literal = {name: re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for name, path in files.items()}
     schema = StructType.fromDDL(FILE_SCHEMA)
-    if delimited_columns(spark, literal) != schema.names:
-        return "other columns"
-    rows = read_delimited(spark, literal, f"{FILE_SCHEMA}, unread string", corrupt_column="unread")
-    # Only values that are asked for are read, so all are.
-    unread = rows.agg(F.count("unread"), *(F.count(c) for c in schema.names)).first()[0]
-    if unread:
-        return f"{unread} unreadable rows"
-    latest = F.max(F.struct("loaded_ts", "file_name", "qty", "need_processing", F.lit(name).alias("source_name")))
-    rows.groupBy(*BASELINE_KEY).agg(latest.alias("latest")).write.mode("overwrite").parquet(target)
-    return None
+    headers = delimited_columns(spark, list(literal.values()))
+    errors = {name: "other columns" for name in files if headers.get(name) != schema.names}
+
+    def rows() -> DataFrame:
+        return read_delimited(spark, [path for name, path in literal.items() if name not in errors], f"{FILE_SCHEMA}, unread string",
+                              corrupt_column="unread", extra=[source_file().alias("source_name")])
+
+    if len(errors) < len(files):
+        # Only values that are asked for are read, so all are.
+        counts = rows().groupBy("source_name").agg(F.count("unread").alias("unread"), *(F.count(c) for c in schema.names))
+        errors |= {r["source_name"]: f"{r['unread']} unreadable rows" for r in counts.collect() if r["unread"]}
+    if len(errors) < len(files):
+        latest = F.max(F.struct("loaded_ts", "file_name", "qty", "need_processing", "source_name"))
+        rows().groupBy(*BASELINE_KEY, "source_name").agg(latest.alias("latest")).drop("source_name").write.mode("overwrite").parquet(target)
+    return errors
 
 
 def baseline_intake_stream(spark: SparkSession, intake: str, root: str, archive: str, checkpoint: str,
@@ -62,10 +70,9 @@ def baseline_intake_stream(spark: SparkSession, intake: str, root: str, archive:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, f"{root}/registered")
         files = [(r["path"], r["source_name"]) for r in batch.select("path", "source_name").orderBy("path").collect()]
-        errors = [_load(batch.sparkSession, path, name, f"{root}/rows/batch={batch_id}/file={i}")
-                  for i, (path, name) in enumerate(files)]
+        errors = _load(batch.sparkSession, {name: path for path, name in files}, f"{root}/rows/batch={batch_id}")
         fs.copy_files(batch.sparkSession, [(path, f"{archive.rstrip('/')}/{name}") for path, name in files])
-        outcomes = [(name, FAILURE if error else SUCCESS, error) for (_, name), error in zip(files, errors)]
+        outcomes = [(name, FAILURE if name in errors else SUCCESS, errors.get(name)) for _, name in files]
         append_batch(batch.sparkSession.createDataFrame(outcomes, "source_name string, status string, error string"),
                      batch_id, f"{root}/outcomes")
 
@@ -84,6 +91,6 @@ def taken_baseline(spark: SparkSession, root: str) -> DataFrame:
     if not fs.exists(spark, f"{root}/rows"):
         rows = spark.createDataFrame([], ROW_SCHEMA)
     else:
-        rows = spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows")
+        rows = spark.read.schema(ROW_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/rows")
     return rows.groupBy(*BASELINE_KEY).agg(F.max("latest").alias("latest"), F.count(F.lit(1)).alias("n_files")).select(
         *BASELINE_KEY, "latest.qty", "latest.need_processing", "latest.loaded_ts", "latest.source_name", "n_files")
