@@ -144,3 +144,12 @@ def test_intake_and_export_copy_whole_files_and_announce_them(spark, workdir):
     for name in ("a.csv", "b.csv.old"):
         with open(f"{workdir}/in/{name}", "rb") as a, open(f"{workdir}/store/20240102_{name}", "rb") as b:
             assert a.read() == b.read()
+
+
+def test_rows_of_files_with_odd_names_are_counted(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    for i in range(3):
+        with open(f"{workdir}/in/a+b {i}%.csv", "w") as f:
+            f.write("k\n" + "1\n" * (i + 1))
+    got = collect_incoming(spark, f"{workdir}/in", f"{workdir}/landed", "2024-01-02 03:04:05", "h", f"{workdir}/ledger")
+    assert sorted((r["source_name"], r["rows_landed"]) for r in got.collect()) == [(f"a+b {i}%.csv", i + 1) for i in range(3)]
