@@ -10,6 +10,8 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, L
 
 from tradelake.plans import product_tree, sellin_mart
 from tradelake.plans.marts import client_sellin_weekly
+from tradelake.sources.delimited import write_delimited
+from tradelake.sources.lake import consolidate_parts
 from tradelake.sources.raw_history import joined_type, land_with_columns, read_history
 from tradelake.sources.tables import Extract, load_extracts
 
@@ -119,3 +121,19 @@ def test_stored_values_give_the_same_difference_as_the_history(spark, data_root,
         got = planning._difference(spark, products, day, workdir)
         want = promo.daily_difference(promo.values_changed(products, day), promo.values_before(products, day))
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("text", ["x", "line\nbreak", " "])
+def test_compacted_files_are_read_in_pieces_where_rows_keep_to_lines(spark, workdir, text):
+    rows = spark.range(3000).selectExpr("id", f"'{text}' AS s").repartition(6)
+    write_delimited(rows, f"{workdir}/parts")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = consolidate_parts(spark, f"{workdir}/parts/part-*", f"{workdir}/out", 2, rows.schema)
+        pieces = got.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len([n for n in os.listdir(f"{workdir}/out") if n.startswith("part-")]) == 2
+    assert sorted(map(tuple, got.collect())) == [(i, text) for i in range(3000)]
+    assert pieces > 2 if text == "x" else pieces == 2

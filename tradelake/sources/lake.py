@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tradelake.operators.multiset import same_multiset
+from tradelake.session import new_work_dir
 from tradelake.sources import fs
 from tradelake.sources.delimited import read_delimited, write_delimited
 
@@ -210,11 +212,21 @@ def archive_summary(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_parts(spark: SparkSession, src_glob: str, dst: str, files: int, schema: StructType) -> DataFrame:
     """Compact many small delimited parts into ``files`` files; rows unchanged.
 
-    Returns the consolidated rows read back.
+    Each file is written by one task. So that it has few bytes to read, the rows
+    are first sorted and compressed by all tasks. Returns the consolidated rows
+    read back: in pieces, unless a text has line breaks or only white space.
     """
     source = read_delimited(spark, src_glob, schema)
-    write_delimited(source, dst, files=files)
-    return read_delimited(spark, dst, schema)
+    texts = [F.col(f"`{f.name}`").rlike(r"[\r\n]|^[\x00-\x20]+$") for f in source.schema.fields if f.dataType == StringType()]
+    whole = Observation("texts_to_read_whole")
+    found = F.count_if(reduce(Column.__or__, (F.coalesce(t, F.lit(False)) for t in texts), F.lit(False)))
+    staged = new_work_dir(spark, "compact")
+    (source.observe(whole, found.alias("rows")).sortWithinPartitions(*(f"`{c}`" for c in source.columns))
+     .write.option("compression", "zstd").parquet(staged))
+    rows = spark.read.parquet(staged)
+    # Few rows are read in fewer pieces than there are files, so they are dealt out.
+    write_delimited(rows.coalesce(files) if rows.rdd.getNumPartitions() >= files else rows.repartition(files), dst)
+    return read_delimited(spark, dst, schema, multiline=whole.get["rows"] > 0)
 
 
 # ----------------------------------------------------------------- lineage
