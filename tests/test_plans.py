@@ -10,6 +10,7 @@ from tradelake.operators.multiset import same_multiset
 from tradelake.plans import audit, baseline, catalog, extract, marts, promo, scenario
 from tradelake.plans.catalog import ColumnRule
 from tradelake.plans.current import current_promo_products, current_promos
+from tradelake.plans.ledger import LEDGER_SCHEMA
 from tradelake.session import read_table
 from tradelake.sources.lake import archive_summary
 
@@ -310,3 +311,12 @@ def test_derived_baseline_rows_are_cleared(spark, data_root, monkeypatch):
     derived = planning.run_derive_baselines(spark, f"{data_root}/sf0.001")
     assert derived.count() and written["baseline"].agg({"need_processing": "max"}).first()[0] == 0
     assert written["baseline"].count() > derived.count()
+
+
+@pytest.mark.parametrize("plan", [baseline.nightly_splits])
+def test_baseline_rows_are_sorted_only_after_they_are_dealt_out_by_key(spark, plan):
+    rows = spark.createDataFrame([(1, 1, T(2024, 1, 1), 1.0, 1, "f", T(2024, 1, 2))], "product_id long, client_id long, "
+                                 "week_start timestamp_ntz, qty double, need_processing int, file_name string, loaded_ts timestamp_ntz")
+    files = spark.createDataFrame([("f", "BASELINE", "h", T(2024, 1, 1), None, None, True)], LEDGER_SCHEMA)
+    after, before = plan(rows, files)._jdf.queryExecution().sparkPlan().toString().split("Exchange hashpartitioning(product_id")
+    assert "Window" in after and "Window" not in before

@@ -170,6 +170,15 @@ SELECT t.* FROM t ANTI JOIN c USING (product_id, client_id, week_start)
 # ------------------------------------------------------------- nightly
 
 
+def registered_rows(baseline_in: DataFrame, files: DataFrame) -> DataFrame:
+    """The baseline rows of the given files, shuffled once by key.
+
+    Windows over a key then sort within shuffle partitions of a bounded size,
+    not within the parts of the table, of which each can hold many rows.
+    """
+    return baseline_in.select(*BASELINE_COLUMNS).join(files, "file_name").repartition(*BASELINE_KEY)
+
+
 def nightly_baseline(baseline_in: DataFrame, ledger: DataFrame, interface: str = "BASELINE") -> DataFrame:
     """The baseline after applying every pending registered file in order.
 
@@ -214,19 +223,18 @@ def nightly_splits(baseline_in: DataFrame, ledger: DataFrame, interface: str = "
     A file's row is compared with the key's baseline just before that file:
     the latest row of the done files, or of the pending files applied
     earlier. Per key the steps are few (one per file holding the key), so
-    a window over the key orders them.
+    a window over the key orders them: first the done files' rows, the latest
+    last, then the pending files as they are applied.
     """
     from pyspark.sql import Window
 
     files = ledger.where(F.col("interface_name") == interface).select("file_name", "registered_ts", "pending")
-    rows = baseline_in.select(*BASELINE_COLUMNS).join(files, "file_name")
-    per_file = latest_per_key(rows, [*BASELINE_KEY, "file_name"], baseline_order())
-    start = latest_per_key(per_file.where(~F.col("pending")), BASELINE_KEY, baseline_order())
-    steps = start.unionByName(per_file.where(F.col("pending"))).withColumn(
+    per_file = latest_per_key(registered_rows(baseline_in, files), [*BASELINE_KEY, "file_name"], baseline_order())
+    steps = per_file.withColumn(
         "_step", F.struct(F.col("pending").cast("int").alias("p"),
                           F.when(F.col("pending"), F.col("registered_ts")).alias("r"),
                           F.when(F.col("pending"), F.col("file_name")).alias("f")))
-    w = Window.partitionBy(*BASELINE_KEY).orderBy("_step")
+    w = Window.partitionBy(*BASELINE_KEY).orderBy("_step", "loaded_ts", "file_name", "qty", "need_processing")
     steps = steps.withColumn("previous_qty", F.lag("qty").over(w)).withColumn(
         "_seen", F.lag(F.lit(1)).over(w).isNotNull())
     tag = (F.when(~F.col("_seen"), F.lit("NEW"))
