@@ -313,7 +313,7 @@ def test_derived_baseline_rows_are_cleared(spark, data_root, monkeypatch):
     assert written["baseline"].count() > derived.count()
 
 
-@pytest.mark.parametrize("plan", [baseline.nightly_splits])
+@pytest.mark.parametrize("plan", [baseline.nightly_splits, baseline.nightly_baseline])
 def test_baseline_rows_are_sorted_only_after_they_are_dealt_out_by_key(spark, plan):
     rows = spark.createDataFrame([(1, 1, T(2024, 1, 1), 1.0, 1, "f", T(2024, 1, 2))], "product_id long, client_id long, "
                                  "week_start timestamp_ntz, qty double, need_processing int, file_name string, loaded_ts timestamp_ntz")

@@ -191,7 +191,7 @@ def nightly_baseline(baseline_in: DataFrame, ledger: DataFrame, interface: str =
     """
     files = ledger.where(F.col("interface_name") == interface).select(
         "file_name", "registered_ts", "pending")
-    rows = baseline_in.select(*BASELINE_COLUMNS).join(files, "file_name")
+    rows = registered_rows(baseline_in, files)
     rank = F.struct(
         F.col("pending").cast("int").alias("p"),
         F.when(F.col("pending"), F.col("registered_ts")).alias("r"),
