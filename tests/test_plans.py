@@ -320,3 +320,39 @@ def test_baseline_rows_are_sorted_only_after_they_are_dealt_out_by_key(spark, pl
     files = spark.createDataFrame([("f", "BASELINE", "h", T(2024, 1, 1), None, None, True)], LEDGER_SCHEMA)
     after, before = plan(rows, files)._jdf.queryExecution().sparkPlan().toString().split("Exchange hashpartitioning(product_id")
     assert "Window" in after and "Window" not in before
+
+
+@pytest.fixture()
+def one_promotion(spark, data_root, workdir):
+    """Made-up tables: a rule over products 1 to 50 (5 has two sizes), of which its client has a baseline for 3 and 4 and got 6."""
+    day, stamp = T(2024, 1, 10), "2024-01-01 00:00:00.0000000 +00:00"
+    live = {"disabled": 0, "STAMP": stamp}
+    tables = {
+        "promos": [{"promo_id": 1, "client_id": 9, "budget_year": 2024, "start_ts": T(2024, 1, 1), "end_ts": T(2024, 1, 31), "brand": "A",
+                    "size_min": 1, "size_max": 2, "uplift_pct": 50.0, "name": "n", **live}],
+        "promo_products": [{"promo_id": 1, "product_id": i, "disabled": 0, "STAMP": T(2024, 1, 1)} for i in (2, 99)],
+        "materials": [{"product_id": i, "brand": "a " if i % 2 else "A", "size": size, "disabled": 0}
+                      for i, size in [(5, 2), (60, 3), *((i, 1) for i in range(1, 51))]],
+        "baseline_in": [{"file_name": "f", "product_id": i, "client_id": 9, "week_start": week, "qty": 4.0, "loaded_ts": week}
+                        for i, week in ((3, day), (4, T(2024, 6, 3)), (60, day))],
+        "conditions": [{"cond_id": 1, "kind": "PRICE", "product_id": 3, "valid_from": T(2023, 1, 1), "value": 2.0, "loaded_ts": T(2023, 1, 1)}],
+        "incidents": [{"incident_id": 1, "client_id": 9, "kind": "k", "created_ts": T(2024, 6, 1)}],
+        "ship_to_nodes": [{"node_id": 9, "is_client": 1, "disabled": 0}, {"node_id": 7, "parent_id": 9, "is_client": 0, "disabled": 0}],
+        "deliveries": [{"delivery_id": 1, "line_no": 1, "shipto_id": 7, "product_id": 6, "ship_ts": day, "qty": 8.0, "STAMP": stamp}],
+        "supports": [],
+    }
+    for name, rows in tables.items():
+        schema = read_table(spark, f"{data_root}/sf0.001", name).schema
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(f"{workdir}/tables/{name}.parquet")
+    return f"{workdir}/tables"
+
+
+def test_a_night_makes_rows_only_of_new_products_with_a_baseline(spark, one_promotion, workdir):
+    row, = planning.recalculate_night(spark, one_promotion, f"{workdir}/state", "h", planning.P.NIGHT_TS).collect()
+    assert (row["n_products"], row["baseline_qty"], row["incremental_value"]) == (51, 4.0, 4.0)
+    made = {name: spark.read.parquet(f"{workdir}/state/nights/h/{name}") for name in ("new_promo_products", "covered_classes", "product_classes")}
+    assert [r["product_id"] for r in made["new_promo_products"].collect()] == [3]
+    every = promo.resolve_promo_products(*(read_table(spark, one_promotion, t) for t in ("promos", "promo_products", "materials")))
+    assert made["covered_classes"].count() == 2
+    assert same_multiset(made["covered_classes"].join(made["product_classes"], "class_id").select("promo_id", "product_id"),
+                         every.select("promo_id", "product_id"))
