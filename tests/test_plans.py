@@ -356,3 +356,10 @@ def test_a_night_makes_rows_only_of_new_products_with_a_baseline(spark, one_prom
     assert made["covered_classes"].count() == 2
     assert same_multiset(made["covered_classes"].join(made["product_classes"], "class_id").select("promo_id", "product_id"),
                          every.select("promo_id", "product_id"))
+
+
+def test_the_recalculation_makes_rows_only_of_new_products_with_volume(spark, one_promotion, workdir, monkeypatch):
+    monkeypatch.setattr(planning, "new_work_dir", lambda s, purpose: f"{workdir}/{purpose}")
+    row, = planning.run_promo_nightly_recalc(spark, one_promotion).collect()
+    assert (row["plan_baseline_qty"], row["plan_incremental_value"], row["actual_qty"], row["actual_incremental_qty"]) == (4.0, 4.0, 8.0, 4.0)
+    assert sorted(r["product_id"] for r in spark.read.parquet(f"{workdir}/night/new_promo_products").collect()) == [3, 6]
