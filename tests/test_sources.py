@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tradelake.operators.multiset import same_multiset
 from tradelake.sources.delimited import read_delimited, write_delimited
 from tradelake.sources.files import collect_incoming, export_and_announce, fan_out_snapshot
 from tradelake.sources.lake import (
@@ -130,6 +131,31 @@ def test_clients_sharing_a_prefix_share_one_copy(spark, workdir):
     assert sorted(tuple(r) for r in got) == [(1, "P_1", 5, "COMPLETE"), (2, "P_1", 5, "COMPLETE"), (3, "Q_1", 5, "COMPLETE")]
 
 
+def _size(path):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+
+
+def test_snapshots_are_whole_copies_of_one_compressed_extract(spark, workdir):
+    source = spark.range(0, 20000, 1, 6).selectExpr("id", "concat('promotion ', sha1(string(id)), ' of the week') AS name")
+    source.write.parquet(f"{workdir}/plain")
+    names = ["P_1", "Q/1 %:=é_1", "R_1", "S_1"]
+    tasks = spark.createDataFrame(list(enumerate(names)), "client_id long, snapshot string")
+    root = f"{workdir}/copies"
+    got = fan_out_snapshot(spark, source, tasks, root).collect()
+    assert sorted(tuple(r) for r in got) == [(i, n, 20000, "COMPLETE") for i, n in enumerate(names)]
+    copies = spark.read.parquet(root)
+    for name in names:
+        assert same_multiset(copies.where(copies.snapshot == name).drop("snapshot"), source)
+    assert _size(root) < 0.8 * len(names) * _size(f"{workdir}/plain")
+
+
+def test_snapshots_of_a_repeated_run_replace_the_earlier_ones(spark, workdir):
+    for names, rows in ((["P/1", "Q_1"], 5), (["O_1", "P/1", "Q_1"], 3), (["N_1"], 0)):
+        tasks = spark.createDataFrame(list(enumerate(names)), "client_id long, snapshot string")
+        got = fan_out_snapshot(spark, spark.range(rows), tasks, f"{workdir}/copies").collect()
+        assert sorted(tuple(r) for r in got) == [(i, n, rows, "COMPLETE") for i, n in enumerate(names)]
+
+
 def test_intake_and_export_copy_whole_files_and_announce_them(spark, workdir):
     os.makedirs(f"{workdir}/in")
     for name, rows in {"a.csv": ["k\x01v", "1\x01x", "2\x01y"], "b.csv.old": ["k\x01v", "1\x01x"], "c.txt": ["no"]}.items():
